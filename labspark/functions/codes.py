@@ -78,3 +78,8 @@ def base_name(path) -> Column:
 def week_start(c) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", _col(c)).cast("date")
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labspark.functions.codes import region_code, source_name, week_start
+from labspark.functions.codes import region_code, source_name, utc_date, week_start
 from labspark.functions.colors import sql_color_ramp
 from labspark.operators.charts import color_scale, hexbin, index_levels, mean_interval, rank_rows
 from labspark.plans.common import (
@@ -224,18 +224,13 @@ FROM g GROUP BY 1
 """
 
 
-def _utc_date(ts) -> F.Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def late_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: rows, share arriving more than a day late, worst delay and restated
     (site, day) pairs. Exact resends (same report_id) count once."""
     rows = reports(spark, data_dir).select("report_id", "site_id", "report_date", "reported_at", "source").dropDuplicates(
         ["report_id"]
     )
-    rows = rows.withColumn("delay", F.datediff(_utc_date("reported_at"), "report_date")).withColumn(
+    rows = rows.withColumn("delay", F.datediff(utc_date("reported_at"), "report_date")).withColumn(
         "src", source_name("source")
     )
     restated = (
