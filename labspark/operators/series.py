@@ -107,3 +107,41 @@ def first_null_guard(col: str, order_by, by) -> Column:
     """True while no NULL of ``col`` has been seen in the series so far."""
     w = _window(by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.max(F.col(col).isNull().cast("int")).over(w) == 0
+
+
+def holt_forecast(
+    df: DataFrame, by: str, time: str, value: str, horizon: int = 14, alpha: float = 0.5, beta: float = 0.3
+) -> DataFrame:
+    """Extend each series ``horizon`` steps with Holt's linear smoothing.
+
+    ``time`` is a date column with one row per step. Level starts at y0 and trend at
+    y1 - y0; for t = 1..T, level = alpha*y + (1-alpha)*(level + trend) and
+    trend = beta*(level - previous level) + (1-beta)*trend. Forecast h is
+    level + h*trend, dated h days after the last point. Series with fewer than two
+    non-NULL values are left out. The recurrence is a fold (``aggregate``) over each
+    series' ordered values, so it runs in the JVM; each list is one series.
+    """
+    series = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(by)
+        .agg(F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col(value).cast("double").alias("y")))).alias("pts"))
+        .where(F.size("pts") >= 2)
+    )
+    y = F.transform("pts", lambda p: p["y"])
+    init = F.struct(F.element_at(y, 1).alias("level"), (F.element_at(y, 2) - F.element_at(y, 1)).alias("trend"))
+
+    def step(state, yt):
+        level = F.lit(alpha) * yt + F.lit(1 - alpha) * (state["level"] + state["trend"])
+        trend = F.lit(beta) * (level - state["level"]) + F.lit(1 - beta) * state["trend"]
+        return F.struct(level.alias("level"), trend.alias("trend"))
+
+    fitted = series.select(
+        by, F.element_at("pts", -1)["t"].alias("_last"), F.aggregate(F.slice(y, 2, F.size(y) - 1), init, step).alias("_s")
+    )
+    h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
+    return fitted.select(by, "_last", "_s", h).select(
+        by,
+        F.col("horizon").cast("int"),
+        F.date_add("_last", F.col("horizon")).alias(time),
+        (F.col("_s.level") + F.col("horizon") * F.col("_s.trend")).alias("forecast"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from labspark.operators.series import (
     fill_calendar,
+    holt_forecast,
     index_steps,
     rebase_to_first,
     rolling_mean,
@@ -249,38 +250,10 @@ FROM s
 
 
 def region_case_forecast(spark: SparkSession, data_dir: str, horizon: int = 14, alpha: float = 0.5, beta: float = 0.3) -> DataFrame:
-    """Extend each region's daily positives ``horizon`` days with Holt's linear smoothing.
-
-    The recurrence runs as a fold (``aggregate``) over each region's ordered values,
-    a JVM expression over a list bounded by the calendar.
-    """
-    daily = daily_by_region(spark, data_dir, "positives").where(F.col("positives").isNotNull())
-    series = daily.groupBy("region_code").agg(
-        F.array_sort(F.collect_list(F.struct("day", F.col("positives").cast("double").alias("y")))).alias("pts")
-    ).where(F.size("pts") >= 2)
-    y = F.transform("pts", lambda p: p["y"])
-    init = F.struct(
-        F.element_at(y, 1).alias("level"),
-        (F.element_at(y, 2) - F.element_at(y, 1)).alias("trend"),
-    )
-
-    def step(state, yt):
-        level = F.lit(alpha) * yt + F.lit(1 - alpha) * (state["level"] + state["trend"])
-        trend = F.lit(beta) * (level - state["level"]) + F.lit(1 - beta) * state["trend"]
-        return F.struct(level.alias("level"), trend.alias("trend"))
-
-    fitted = series.select(
-        "region_code",
-        F.element_at("pts", -1)["day"].alias("last_day"),
-        F.aggregate(F.slice(y, 2, F.size(y) - 1), init, step).alias("s"),
-    )
-    h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    return fitted.select("region_code", "last_day", "s", h).select(
-        "region_code",
-        F.col("horizon").cast("int"),
-        F.date_add("last_day", F.col("horizon")).alias("day"),
-        (F.col("s.level") + F.col("horizon") * F.col("s.trend")).alias("forecast"),
-    )
+    """Each region's daily positives extended ``horizon`` days with Holt's linear
+    smoothing (days without a value are skipped)."""
+    daily = daily_by_region(spark, data_dir, "positives")
+    return holt_forecast(daily, "region_code", "day", "positives", horizon, alpha, beta)
 
 
 def region_growth_fit(spark: SparkSession, data_dir: str, start: str = "2021-02-01", end: str = "2021-02-28") -> DataFrame:
