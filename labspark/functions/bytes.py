@@ -29,3 +29,17 @@ def first_bad_byte(content) -> Column:
     to Python; valid rows pass a NULL."""
     c = F.col(content) if isinstance(content, str) else content
     return _first_bad_byte(F.when(~F.is_valid_utf8(c.cast("string")), c))
+
+
+def decode_text(content, errors: str = "strict") -> Column:
+    """Bytes as UTF-8 text. ``strict`` fails the query on invalid bytes, ``null``
+    gives NULL for them, and ``replace`` turns each invalid sequence into U+FFFD."""
+    c = F.col(content) if isinstance(content, str) else content
+    if errors == "strict":
+        return F.decode(c, "UTF-8")
+    text = c.cast("string")
+    if errors == "null":
+        return F.when(F.is_valid_utf8(text), text)
+    if errors == "replace":
+        return F.make_valid_utf8(text)
+    raise ValueError(errors)
