@@ -126,10 +126,9 @@ def _is_test_county(code: str = "region_code"):
     return F.col(code).endswith("7") | F.col(code).endswith("9")
 
 
-def region_death_rate_forest(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 0) -> DataFrame:
-    """Random-forest regression of county death rate on profile features; returns
-    feature importances and saves the model and the test RMSE beside the RMSE of
-    predicting the training mean."""
+def fit_death_rate_forest(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 0):
+    """Train the forest on training counties; returns (model, feature names, test
+    metrics row with ``rmse``, ``baseline_rmse`` and ``n_test``)."""
     rows = death_rates(spark, data_dir)
     params = fit_feature_prep(rows, NUMERIC, CATEGORICAL)
     feats = apply_feature_prep(rows, params, NUMERIC, CATEGORICAL, standardize=False).cache()
@@ -138,15 +137,22 @@ def region_death_rate_forest(spark: SparkSession, data_dir: str, trees: int = 10
     model = fit_regressor(train, "features", "y", "forest", numTrees=trees, seed=seed, maxDepth=6)
     pred = predict(model, test, "features")
     mean_y = train.agg(F.avg("y")).first()[0]
-    err = pred.agg(
+    metrics = pred.agg(
         F.sqrt(F.avg((F.col("prediction") - F.col("y")) ** 2)).alias("rmse"),
         F.sqrt(F.avg((F.lit(mean_y) - F.col("y")) ** 2)).alias("baseline_rmse"),
         F.count(F.lit(1)).alias("n_test"),
-    )
+    ).first()
+    return model, feature_names(params, NUMERIC, CATEGORICAL), metrics
+
+
+def region_death_rate_forest(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 0) -> DataFrame:
+    """Random-forest regression of county death rate on profile features; returns
+    feature importances and saves the model and the test RMSE beside the RMSE of
+    predicting the training mean."""
+    model, names, metrics = fit_death_rate_forest(spark, data_dir, trees, seed)
     base = work_path(spark, "region_death_rate_forest", fresh=True)
-    err.write.parquet(f"{base}/metrics")
+    spark.createDataFrame([metrics.asDict()]).write.parquet(f"{base}/metrics")
     model.write().overwrite().save(f"{base}/model")
-    names = feature_names(params, NUMERIC, CATEGORICAL)
     imp = model.featureImportances.toArray()
     return spark.createDataFrame([(n, float(v)) for n, v in zip(names, imp)], "feature string, importance double")
 
