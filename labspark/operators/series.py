@@ -40,11 +40,24 @@ def date_spine(keys: DataFrame, by: str | Sequence[str], start: str | dt.date, p
 
 
 def fill_calendar(facts: DataFrame, by: str | Sequence[str], day: str, start, periods: int) -> DataFrame:
-    """Left-join ``facts`` onto the complete calendar of its keys; days outside the
-    span are dropped and missing days get NULL measures."""
+    """Every key of ``facts`` on every day of the span, with that day's measures (NULL
+    on days without facts); facts outside the span are dropped.
+
+    ``facts`` must hold at most one row per key and day (an aggregate). Each key's
+    facts become one day-to-measures map (bounded by the calendar), and the span is
+    generated from it, so the facts are read once and the output stays partitioned
+    by the key for the windows that follow.
+    """
     by = _list(by)
-    spine = date_spine(facts, by, start, periods, name=day)
-    return spine.join(facts, [*by, day], "left")
+    start = dt.date.fromisoformat(start) if isinstance(start, str) else start
+    end = start + dt.timedelta(days=periods - 1)
+    measures = [c for c in facts.columns if c not in by and c != day]
+    per_key = facts.groupBy(*by).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(day), F.struct(*measures)))).alias("_m")
+    )
+    days = per_key.select(*by, "_m", F.explode(F.sequence(F.lit(start), F.lit(end))).alias(day))
+    hit = F.element_at(F.col("_m"), F.col(day))
+    return days.select(*by, day, *[hit[m].alias(m) for m in measures])
 
 
 def running_total(
