@@ -108,54 +108,75 @@ def facet_series(df: DataFrame, by: str | Sequence[str], x: str, y: str, name: s
     return pts.withColumn(f"n_{name}", F.size(name).cast("int"))
 
 
-def _poisson1(u: Column, kmax: int = 16) -> Column:
-    """Inverse CDF of Poisson(1) at uniform ``u``: the smallest k with CDF(k) > u."""
-    cdf, term = 0.0, math.exp(-1.0)
-    expr = F.lit(kmax)
-    bounds = []
-    for k in range(kmax):
-        cdf += term
-        term /= k + 1
-        bounds.append((k, cdf))
-    for k, c in reversed(bounds):
-        expr = F.when(u < F.lit(c), F.lit(k)).otherwise(expr)
-    return expr
+def _uniform(*cols: Column, salt: int) -> Column:
+    """A uniform draw in (0, 1] from a hash of ``cols``: the same for the same inputs,
+    so recomputed tasks redraw identical values."""
+    h = F.xxhash64(*cols, F.lit(salt))
+    return (F.pmod(h, F.lit(1 << 53)).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
+
+
+def _poisson(lam: Column, u: Column, u2: Column, exact_below: float = 30.0) -> Column:
+    """A Poisson(lam) draw from uniforms ``u`` and ``u2``.
+
+    Up to ``exact_below`` the draw inverts the CDF (the smallest j with CDF(j) >= u),
+    stepping through at most lam + 6*sqrt(lam) + 6 terms; above it, the normal
+    approximation round(lam + sqrt(lam) * z) with z from Box-Muller.
+    """
+    steps = F.ceil(lam + F.lit(6.0) * F.sqrt(lam) + F.lit(6.0)).cast("int")
+    p0 = F.exp(-lam)
+    init = F.struct(p0.alias("p"), p0.alias("c"), F.when(u <= p0, F.lit(0)).otherwise(F.lit(-1)).alias("k"))
+
+    def step(state, j):
+        p = state["p"] * lam / j
+        c = state["c"] + p
+        k = F.when((state["k"] < 0) & (u <= c), j).otherwise(state["k"])
+        return F.struct(p.alias("p"), c.alias("c"), k.alias("k"))
+
+    inverted = F.aggregate(F.sequence(F.lit(1), steps), init, step)["k"]
+    exact = F.when(inverted < 0, steps).otherwise(inverted)
+    z = F.sqrt(F.lit(-2.0) * F.log(u)) * F.cos(F.lit(2.0 * math.pi) * u2)
+    approx = F.greatest(F.lit(0.0), F.round(lam + F.sqrt(lam) * z))
+    return F.when(lam <= F.lit(exact_below), exact.cast("double")).otherwise(approx)
 
 
 def mean_interval(
     df: DataFrame,
     by: str,
     value: str,
-    row_id: Sequence[str],
     level: float = 0.95,
     replicates: int = 1000,
     seed: int = 0,
 ) -> DataFrame:
     """Mean of ``value`` per group with a percentile bootstrap interval.
 
-    Poisson bootstrap: each row gets an independent Poisson(1) weight per replicate,
-    drawn from a hash of its ``row_id`` columns, the replicate and ``seed`` (so reruns
-    and recomputed tasks draw the same weights). Rows are expanded by replicate and
-    summed straight away; the map-side partial aggregate keeps only groups x
-    replicates, so a hot group never lands whole in one task. A group of one row
-    gets a zero-width interval.
+    Poisson bootstrap over the value histogram: rows are first counted per (group,
+    value), which the map-side partial aggregate does before any shuffle. Every row
+    of a cell would get an independent Poisson(1) weight per replicate, and their
+    sum is exactly Poisson(k) for a cell of k rows, so each replicate draws one
+    weight per cell. The work is cells x replicates, not rows x replicates, and a hot
+    group is just more cells. Draws come from hashes of (group, value, replicate,
+    seed), so reruns and recomputed tasks repeat them. A group of one row gets a
+    zero-width interval.
     """
-    base = df.select(by, F.col(value).cast("double").alias("_x"), *[F.col(c) for c in row_id]).where(
-        F.col("_x").isNotNull()
+    x = F.col(value).cast("double")
+    cells = df.select(by, x.alias("_x")).where(F.col("_x").isNotNull()).groupBy(by, "_x").agg(
+        F.count(F.lit(1)).cast("double").alias("_k")
+    )
+    stats = cells.groupBy(by).agg(
+        F.sum("_k").cast("bigint").alias("n"), (F.sum(F.col("_k") * F.col("_x")) / F.sum("_k")).alias("mean")
     )
-    rep = base.select(
-        by, "_x", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_r"), *row_id
+    rep = cells.select(by, "_x", "_k", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_r"))
+    u = _uniform(F.col(by), F.col("_x"), F.col("_r"), F.lit(seed), salt=1)
+    u2 = _uniform(F.col(by), F.col("_x"), F.col("_r"), F.lit(seed), salt=2)
+    w = _poisson(F.col("_k"), u, u2)
+    sums = rep.select(by, "_r", w.alias("_w"), "_x").groupBy(by, "_r").agg(
+        F.sum(F.col("_w") * F.col("_x")).alias("_sx"), F.sum("_w").alias("_sw")
     )
-    h = F.xxhash64(*[F.col(c) for c in row_id], F.col("_r"), F.lit(seed))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double")) / F.lit(float(1 << 53))
-    w = _poisson1(u)
-    sums = rep.groupBy(by, "_r").agg(F.sum(w * F.col("_x")).alias("_sx"), F.sum(w).alias("_sw"))
     reps = sums.where(F.col("_sw") > 0).select(by, (F.col("_sx") / F.col("_sw")).alias("_m"))
     a = (1.0 - level) / 2.0
     ci = reps.groupBy(by).agg(
         F.percentile("_m", F.lit(a)).alias("_lo"), F.percentile("_m", F.lit(1.0 - a)).alias("_hi")
     )
-    stats = base.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("mean"))
     out = stats.join(ci, by, "left")
     return out.select(
         by,

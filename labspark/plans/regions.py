@@ -280,7 +280,7 @@ def mean_interval_bootstrap(spark: SparkSession, data_dir: str, replicates: int
     """Mean daily positives per feed with a 95% Poisson-bootstrap interval."""
     eff = effective(spark, data_dir, "source", "positives").where(F.col("positives").isNotNull())
     eff = eff.withColumn("source", source_name("source"))
-    return mean_interval(eff, "source", "positives", ["site_id", "report_date"], replicates=replicates)
+    return mean_interval(eff, "source", "positives", replicates=replicates)
 
 
 def region_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:

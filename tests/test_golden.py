@@ -220,6 +220,6 @@ def test_hexbin_assigns_nearest_centre(spark):
 
 def test_mean_interval_single_row_group(spark):
     df = spark.createDataFrame([("a", 5.0, 1), ("b", 1.0, 2), ("b", 3.0, 3)], "g string, x double, id int")
-    got = {r.g: r for r in charts.mean_interval(df, "g", "x", ["id"], replicates=200).collect()}
+    got = {r.g: r for r in charts.mean_interval(df, "g", "x", replicates=200).collect()}
     assert got["a"].lo == got["a"].mean == got["a"].hi == 5.0
     assert got["b"].lo <= 2.0 <= got["b"].hi
