@@ -9,13 +9,18 @@ over fact rows.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labspark.functions.colors import YL_OR_RD_4, color_ramp
+from labspark.session import ship_package
 
 
 def _list(x) -> list[str]:
@@ -108,35 +113,44 @@ def facet_series(df: DataFrame, by: str | Sequence[str], x: str, y: str, name: s
     return pts.withColumn(f"n_{name}", F.size(name).cast("int"))
 
 
-def _uniform(*cols: Column, salt: int) -> Column:
-    """A uniform draw in (0, 1] from a hash of ``cols``: the same for the same inputs,
-    so recomputed tasks redraw identical values."""
-    h = F.xxhash64(*cols, F.lit(salt))
-    return (F.pmod(h, F.lit(1 << 53)).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
+def _cell_seed(group, x: float, seed: int) -> list[int]:
+    """A stable seed for one (group, value) cell, the same in every process."""
+    h = hashlib.blake2b(repr((group, float(x))).encode(), digest_size=8).digest()
+    return [seed, int.from_bytes(h, "little")]
 
 
-def _poisson(lam: Column, u: Column, u2: Column, exact_below: float = 30.0) -> Column:
-    """A Poisson(lam) draw from uniforms ``u`` and ``u2``.
+def _bootstrap_partials(batches, by: str, replicates: int, seed: int, flush_groups: int = 4096):
+    """Per task: Poisson(k) weights for every cell and replicate, summed per group.
 
-    Up to ``exact_below`` the draw inverts the CDF (the smallest j with CDF(j) >= u),
-    stepping through at most lam + 6*sqrt(lam) + 6 terms; above it, the normal
-    approximation round(lam + sqrt(lam) * z) with z from Box-Muller.
+    Emits (group, replicate, sum of w*x, sum of w) partials; groups are flushed when
+    more than ``flush_groups`` are held, so memory stays bounded however many cells
+    or groups a task receives.
     """
-    steps = F.ceil(lam + F.lit(6.0) * F.sqrt(lam) + F.lit(6.0)).cast("int")
-    p0 = F.exp(-lam)
-    init = F.struct(p0.alias("p"), p0.alias("c"), F.when(u <= p0, F.lit(0)).otherwise(F.lit(-1)).alias("k"))
-
-    def step(state, j):
-        p = state["p"] * lam / j
-        c = state["c"] + p
-        k = F.when((state["k"] < 0) & (u <= c), j).otherwise(state["k"])
-        return F.struct(p.alias("p"), c.alias("c"), k.alias("k"))
-
-    inverted = F.aggregate(F.sequence(F.lit(1), steps), init, step)["k"]
-    exact = F.when(inverted < 0, steps).otherwise(inverted)
-    z = F.sqrt(F.lit(-2.0) * F.log(u)) * F.cos(F.lit(2.0 * math.pi) * u2)
-    approx = F.greatest(F.lit(0.0), F.round(lam + F.sqrt(lam) * z))
-    return F.when(lam <= F.lit(exact_below), exact.cast("double")).otherwise(approx)
+    acc: dict = {}
+    reps = np.arange(replicates, dtype=np.int32)
+
+    def flush():
+        frames = [
+            pd.DataFrame({by: [g] * replicates, "_r": reps, "_sx": sx, "_sw": sw}) for g, (sx, sw) in acc.items()
+        ]
+        acc.clear()
+        return pd.concat(frames, ignore_index=True) if frames else None
+
+    for pdf in batches:
+        for g, x, k in zip(pdf[by], pdf["_x"], pdf["_k"]):
+            w = np.random.default_rng(_cell_seed(g, x, seed)).poisson(float(k), replicates).astype(np.float64)
+            if g not in acc:
+                if len(acc) >= flush_groups:
+                    out = flush()
+                    if out is not None:
+                        yield out
+                acc[g] = (np.zeros(replicates), np.zeros(replicates))
+            sx, sw = acc[g]
+            sx += w * x
+            sw += w
+    out = flush()
+    if out is not None:
+        yield out
 
 
 def mean_interval(
@@ -150,28 +164,37 @@ def mean_interval(
     """Mean of ``value`` per group with a percentile bootstrap interval.
 
     Poisson bootstrap over the value histogram: rows are first counted per (group,
-    value), which the map-side partial aggregate does before any shuffle. Every row
-    of a cell would get an independent Poisson(1) weight per replicate, and their
-    sum is exactly Poisson(k) for a cell of k rows, so each replicate draws one
-    weight per cell. The work is cells x replicates, not rows x replicates, and a hot
-    group is just more cells. Draws come from hashes of (group, value, replicate,
-    seed), so reruns and recomputed tasks repeat them. A group of one row gets a
-    zero-width interval.
+    value) cell, which the map-side partial aggregate does before any shuffle. Each
+    row would get an independent Poisson(1) weight per replicate; their sum over a
+    cell of k rows is exactly Poisson(k), so one draw per cell and replicate
+    replaces k draws. The draws run in NumPy on the executors (``mapInPandas`` over
+    the cells), seeded per cell so recomputed tasks repeat them, and each task sums
+    them per group before the shuffle. Work is cells x replicates, not rows x
+    replicates, and a hot group is just more cells spread over tasks. A group of
+    one row gets a zero-width interval.
     """
+    ship_package(df.sparkSession)
     x = F.col(value).cast("double")
-    cells = df.select(by, x.alias("_x")).where(F.col("_x").isNotNull()).groupBy(by, "_x").agg(
-        F.count(F.lit(1)).cast("double").alias("_k")
+    cells = df.select(F.col(by), x.alias("_x")).where(F.col("_x").isNotNull()).groupBy(by, "_x").agg(
+        F.count(F.lit(1)).alias("_k")
     )
     stats = cells.groupBy(by).agg(
         F.sum("_k").cast("bigint").alias("n"), (F.sum(F.col("_k") * F.col("_x")) / F.sum("_k")).alias("mean")
     )
-    rep = cells.select(by, "_x", "_k", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_r"))
-    u = _uniform(F.col(by), F.col("_x"), F.col("_r"), F.lit(seed), salt=1)
-    u2 = _uniform(F.col(by), F.col("_x"), F.col("_r"), F.lit(seed), salt=2)
-    w = _poisson(F.col("_k"), u, u2)
-    sums = rep.select(by, "_r", w.alias("_w"), "_x").groupBy(by, "_r").agg(
-        F.sum(F.col("_w") * F.col("_x")).alias("_sx"), F.sum("_w").alias("_sw")
+    out_schema = T.StructType(
+        [
+            df.schema[by],
+            T.StructField("_r", T.IntegerType()),
+            T.StructField("_sx", T.DoubleType()),
+            T.StructField("_sw", T.DoubleType()),
+        ]
     )
+
+    def run(batches):
+        return _bootstrap_partials(batches, by, replicates, seed)
+
+    partials = cells.mapInPandas(run, out_schema)
+    sums = partials.groupBy(by, "_r").agg(F.sum("_sx").alias("_sx"), F.sum("_sw").alias("_sw"))
     reps = sums.where(F.col("_sw") > 0).select(by, (F.col("_sx") / F.col("_sw")).alias("_m"))
     a = (1.0 - level) / 2.0
     ci = reps.groupBy(by).agg(
