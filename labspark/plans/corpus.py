@@ -77,10 +77,23 @@ def article_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_from_blobs(upload_folder(spark, data_dir))
 
 
+def upload_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads seen as a folder, with byte length and SHA-256 computed before the
+    latest-per-path step, so only digests (not file bytes) are shuffled."""
+    f = uploads(spark, data_dir).select(
+        F.col("source_path").alias("path"),
+        "uploaded_at",
+        "upload_id",
+        F.length("content").cast("bigint").alias("length"),
+        F.sha2("content", 256).alias("sha256"),
+    )
+    return latest_by_key(f, ["path"], ["uploaded_at", "upload_id"], cols=["length", "sha256"])
+
+
 def blob_listing(spark: SparkSession, data_dir: str, glob: str = "*.json") -> DataFrame:
     """Whole files whose name matches ``glob`` (case-sensitive): path, length, SHA-256."""
-    files = upload_folder(spark, data_dir).where(match_name("path", glob))
-    return files.select("path", "length", F.sha2("content", 256).alias("sha256"), "upload_id")
+    files = upload_digests(spark, data_dir).where(match_name("path", glob))
+    return files.select("path", "length", "sha256", "upload_id")
 
 
 BLOB_LISTING_SQL = """
@@ -93,7 +106,7 @@ FROM f WHERE regexp_matches(source_path, '/?[^/]*\\.json$')
 
 def object_listing(spark: SparkSession, data_dir: str, prefix: str = "/shared/incoming/", recursive: bool = True) -> DataFrame:
     """Files under a path prefix with raw base names and sizes."""
-    return listing(upload_folder(spark, data_dir), prefix, recursive)
+    return listing(upload_digests(spark, data_dir), prefix, recursive)
 
 
 OBJECT_LISTING_SQL = """
@@ -192,8 +205,12 @@ ARTICLE_COLUMNS = ["archive_path", "member_name", "member_index", "paper_id", "t
 
 
 def latest_archives(arch: DataFrame) -> DataFrame:
-    """One archive per path: the latest fetch (time, then id)."""
-    return latest_by_key(arch, ["archive_path"], ["fetched_at", "archive_id"], cols=["content"])
+    """One archive per path: the latest fetch (time, then id). The winners are chosen
+    on ids alone and the archive rows kept by a semi-join, so archive bytes never
+    pass through the aggregate (and are not shuffled when the id list is small
+    enough to broadcast)."""
+    winners = latest_by_key(arch.select("archive_path", "fetched_at", "archive_id"), ["archive_path"], ["fetched_at", "archive_id"], cols=[])
+    return arch.join(winners.select("archive_id"), "archive_id", "left_semi")
 
 
 def ingest_archives(arch: DataFrame, table_uri: str, quarantine_uri: str) -> DataFrame:
@@ -323,8 +340,10 @@ WHERE rn = 1
 def object_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object table (latest put per key) without the keys that removal requests
     name exactly; published as a new version."""
-    puts = latest_puts(uploads(spark, data_dir), cols=["content"])
-    current = puts.select("object_key", "upload_id", F.length("content").cast("bigint").alias("size_bytes"))
+    sized = uploads(spark, data_dir).select(
+        "source_path", "uploaded_at", "upload_id", F.length("content").cast("bigint").alias("size_bytes")
+    )
+    current = latest_puts(sized, cols=["size_bytes"]).select("object_key", "upload_id", "size_bytes")
     kept = remove_objects(current, table(spark, data_dir, "object_removals"))
     return publish_objects(kept, work_path(spark, "object_remove", fresh=True))
 
