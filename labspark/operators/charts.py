@@ -80,6 +80,17 @@ def index_levels(df: DataFrame, col: str, wrap: int | None = None, name: str = "
     return df.join(levels, col, "left")
 
 
+def scatter_table(df: DataFrame, x: str, y: str, hue: str, size: str, sizes: tuple[float, float] = (40.0, 400.0), keep: Sequence[str] = ()) -> DataFrame:
+    """The table behind a scatter plot: rows missing any of x, y, hue or size are
+    omitted, hue levels are numbered (``hue_index``) and size is rescaled onto
+    ``sizes``."""
+    pts = df.dropna(subset=[x, y, hue, size]).select(
+        *keep, F.col(x).alias("x"), F.col(y).alias("y"), F.col(hue).alias("hue"), F.col(size).alias("_size")
+    )
+    pts = index_levels(pts, "hue", name="hue_index")
+    return scale_linear(pts, "_size", sizes[0], sizes[1], name="size").drop("_size")
+
+
 def category_means(df: DataFrame, by: str, measures: Sequence[str], order_by: str | None = None) -> DataFrame:
     """Mean of each measure per category, with ``position`` 1 for the largest
     ``order_by`` mean (NULL category last on ties)."""

@@ -116,12 +116,6 @@ def index_steps(df: DataFrame, order_by, by, name: str = "step") -> DataFrame:
     return df.withColumn(name, (F.row_number().over(_window(by, order_by)) - 1).cast("int"))
 
 
-def first_null_guard(col: str, order_by, by) -> Column:
-    """True while no NULL of ``col`` has been seen in the series so far."""
-    w = _window(by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.max(F.col(col).isNull().cast("int")).over(w) == 0
-
-
 def holt_forecast(
     df: DataFrame, by: str, time: str, value: str, horizon: int = 14, alpha: float = 0.5, beta: float = 0.3
 ) -> DataFrame:

@@ -9,9 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, Word2VecModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +24,7 @@ from labspark.operators.text import (
     similar_words as nearest_words,
     tfidf,
     top_k,
+    topic_model,
     train_word2vec,
     word_counts,
     word_vectors,
@@ -115,25 +114,9 @@ def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_topics(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 0, top_terms: int = 10) -> DataFrame:
     """An 8-topic LDA on word counts; per-article topic weights, plus a side table of
     each topic's heaviest terms written under the shared folder."""
-    toks = article_tokens(spark, data_dir).select("paper_id", "tokens")
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", minDF=2.0, maxDF=0.5, vocabSize=1 << 16).fit(toks)
-    counts = cv.transform(toks)
-    lda = LDA(k=k, seed=seed, maxIter=20, featuresCol="counts", topicDistributionCol="dist", optimizer="online")
-    model = lda.fit(counts)
-    dist = model.transform(counts).select("paper_id", vector_to_array("dist").alias("w"))
-    total = F.aggregate("w", F.lit(0.0), lambda a, v: a + v)
-    weights = F.when(total > 0, F.transform("w", lambda v: v / total)).otherwise(
-        F.array_repeat(F.lit(1.0 / k), k)
-    )
-    out = dist.select("paper_id", weights.alias("weights"))
-    out = out.withColumn("top_topic", (F.array_position("weights", F.array_max("weights")) - 1).cast("int"))
-    vocab = spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
-    topics = model.describeTopics(top_terms).select(
-        "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "t")
-    ).select("topic", (F.col("pos") + 1).alias("rank"), F.col("t.termIndices").alias("term_index"), F.col("t.termWeights").alias("weight"))
-    topics = topics.join(vocab, "term_index").select("topic", "rank", "term", "weight")
-    topics.write.mode("overwrite").parquet(work_path(spark, "article_topics", fresh=True) + "/top_terms")
-    return out
+    weights, terms = topic_model(article_tokens(spark, data_dir), "paper_id", "tokens", k, seed, top_terms=top_terms)
+    terms.write.mode("overwrite").parquet(work_path(spark, "article_topics", fresh=True) + "/top_terms")
+    return weights
 
 
 def word_frequencies(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
