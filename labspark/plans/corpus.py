@@ -374,3 +374,17 @@ e AS (SELECT object_key, uploaded_at AS t, 0 AS phase, upload_id AS id, content,
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY object_key ORDER BY t DESC, phase DESC, id DESC) AS rn FROM e) WHERE rn = 1)
 SELECT object_key, content, CAST(octet_length(content) AS BIGINT) AS size_bytes, id AS last_upload_id FROM l WHERE is_put
 """
+
+
+def article_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per paper among parsable uploads: how many uploads carry it, how many distinct
+    contents (by SHA-256) and the first and last upload time, to watch feed churn."""
+    f = uploads(spark, data_dir).select("upload_id", "uploaded_at", "content")
+    parsed = parse_articles(f.withColumn("sha256", F.sha2("content", 256)), keep=["uploaded_at", "sha256"])
+    ok = parsed.where("parse_ok")
+    return ok.groupBy("paper_id").agg(
+        F.count(F.lit(1)).alias("n_uploads"),
+        F.countDistinct("sha256").alias("n_contents"),
+        F.min("uploaded_at").alias("first_upload"),
+        F.max("uploaded_at").alias("last_upload"),
+    )

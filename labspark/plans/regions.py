@@ -386,3 +386,46 @@ a AS (SELECT urban_class, avg(pos_rate) AS mean_pos_rate, avg(death_rate) AS mea
       FROM r GROUP BY 1)
 SELECT *, CAST(row_number() OVER (ORDER BY mean_pos_rate DESC NULLS LAST, urban_class NULLS LAST) AS INTEGER) AS position FROM a
 """
+
+
+def region_case_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per positive case per region over all effective reports, with the totals
+    behind it; NULL when a region has no positives."""
+    eff = effective_by_region(spark, data_dir, "positives", "deaths")
+    tot = eff.groupBy("region_code").agg(
+        F.coalesce(F.sum("positives"), F.lit(0)).cast("bigint").alias("positives"),
+        F.coalesce(F.sum("deaths"), F.lit(0)).cast("bigint").alias("deaths"),
+        F.count(F.lit(1)).alias("n_reports"),
+    )
+    return tot.withColumn("fatality", F.when(F.col("positives") > 0, F.col("deaths") / F.col("positives")))
+
+
+CASE_FATALITY_SQL = f"""
+WITH {SQL_EFFECTIVE},
+t AS (SELECT {sql_code('region_code')} AS region_code, CAST(coalesce(sum(positives), 0) AS BIGINT) AS positives,
+             CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths, count(*) AS n_reports
+      FROM eff WHERE region_code IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN positives > 0 THEN deaths / positives END AS fatality FROM t
+"""
+
+
+def region_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly positives per region beside the previous calendar week's, with the
+    change ratio (NULL when the previous week had none or no reports). The window
+    runs per region over at most one row per week."""
+    weekly = region_weekly_summary(spark, data_dir).select("region_code", "week_start", "positives")
+    w = Window.partitionBy("region_code").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev = F.when(F.date_add(prev_week, 7) == F.col("week_start"), F.lag("positives").over(w))
+    out = weekly.withColumn("prev_positives", prev)
+    return out.withColumn(
+        "change", F.when(F.col("prev_positives") != 0, F.col("positives") / F.col("prev_positives") - 1.0)
+    )
+
+
+WEEK_OVER_WEEK_SQL = "WITH weekly AS (" + WEEKLY_SUMMARY_SQL + """),
+x AS (SELECT region_code, week_start, positives,
+        CASE WHEN lag(week_start) OVER w + INTERVAL 7 DAY = week_start THEN lag(positives) OVER w END AS prev_positives
+      FROM weekly WINDOW w AS (PARTITION BY region_code ORDER BY week_start))
+SELECT *, CASE WHEN prev_positives <> 0 THEN positives / prev_positives - 1.0 END AS change FROM x
+"""

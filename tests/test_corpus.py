@@ -158,3 +158,20 @@ def test_object_key_names(spark, scale):
         p = r["source_path"]
         want.append((r["upload_id"], brute.key_of(p), p.rsplit("/", 1)[0] if "/" in p else ""))
     assert rows_of(corpus.object_key_names(spark, d)) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_article_revisions(spark, scale):
+    d = data_dir(scale)
+    per = {}
+    for r in brute.rows(d, "article_files"):
+        art = brute.article(r["content"])
+        if art is None:
+            continue
+        per.setdefault(art["paper_id"], []).append((r["uploaded_at"], brute.sha(r["content"])))
+    want = [
+        (pid, len(v), len({h for _, h in v}), min(t for t, _ in v).replace(tzinfo=None), max(t for t, _ in v).replace(tzinfo=None))
+        for pid, v in per.items()
+    ]
+    got = [(a, b, c, e.replace(tzinfo=None), f.replace(tzinfo=None)) for a, b, c, e, f in rows_of(corpus.article_revisions(spark, d))]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
