@@ -65,11 +65,23 @@ def word2vec_model(spark: SparkSession, data_dir: str) -> Word2VecModel:
     p = jvm.org.apache.hadoop.fs.Path(path + "/metadata/_SUCCESS")
     if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
         return Word2VecModel.load(path)
-    model = train_word2vec(article_tokens(spark, data_dir), "tokens")
+    toks = article_tokens(spark, data_dir)
+    model = train_word2vec(toks, "tokens", partitions=word2vec_partitions(toks))
     model.write().overwrite().save(path)
     return model
 
 
+def word2vec_partitions(toks: DataFrame, tokens_per_partition: int = 20_000_000, most: int = 256) -> int:
+    """Training partitions for a corpus: one per ``tokens_per_partition`` tokens.
+
+    One partition repeats bit for bit for a seed and suits small corpora; a large
+    corpus is trained in parallel (MLlib averages the partitions' updates), with a
+    count fixed by the corpus so reruns on the same corpus repeat.
+    """
+    total = toks.agg(F.sum("n_tokens")).first()[0] or 0
+    return int(max(1, min(most, -(-total // tokens_per_partition))))
+
+
 def article_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 100-dimensional vector per vocabulary word, with its corpus count."""
     model = word2vec_model(spark, data_dir)
