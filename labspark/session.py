@@ -54,15 +54,18 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``labspark`` importable on executors (once per SparkContext).
+    """Make ``labspark`` importable by local-mode Python workers (once per context).
 
     Python steps (``mapInPandas``, pandas UDFs, ``applyInPandas``) refer to helpers of
-    this package, so executors must be able to import it whatever their working
-    folder is.
+    this package, so workers must be able to import it whatever their working folder
+    is. In local mode the package is zipped and added with ``addPyFile``. On a
+    cluster the package is expected on the executors already (installed, or passed
+    with ``--py-files`` / ``spark.submit.pyFiles``), so nothing is written to a
+    machine-local folder there.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     with _LOCK:
         if key in _SHIPPED:
