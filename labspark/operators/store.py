@@ -112,3 +112,22 @@ def publish_objects(df: DataFrame, table_uri: str) -> DataFrame:
     """Publish an object table as a new complete version and return it."""
     publish_version(df, table_uri)
     return read_snapshot(df.sparkSession, table_uri)
+
+
+def folder_uploads(files: DataFrame, run_id) -> DataFrame:
+    """Files of a folder (``read_blobs`` shape) as uploads of one run: source_path,
+    content, an upload id from the path, and the run as the batch."""
+    return files.select(
+        F.col("path").alias("source_path"),
+        "content",
+        F.xxhash64("path").alias("upload_id"),
+        F.lit(run_id).cast("bigint").alias("drop_id"),
+    )
+
+
+def ingest_folder(spark: SparkSession, source_uri: str, table_uri: str, run_id: int = 0) -> DataFrame:
+    """Add-if-absent from a folder of files: keys are base names, a key already stored
+    is skipped, and within the folder the greatest path wins. Returns the rows added."""
+    from labspark.sources.files import read_blobs
+
+    return ingest_new(spark, folder_uploads(read_blobs(spark, source_uri), run_id), table_uri)

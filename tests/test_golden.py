@@ -223,3 +223,29 @@ def test_mean_interval_single_row_group(spark):
     got = {r.g: r for r in charts.mean_interval(df, "g", "x", replicates=200).collect()}
     assert got["a"].lo == got["a"].mean == got["a"].hi == 5.0
     assert got["b"].lo <= 2.0 <= got["b"].hi
+
+
+def test_folder_ingest_batch_and_stream(spark, scratch_dir):
+    from labspark.streaming.ingest import ingest_folder_stream
+
+    src = os.path.join(scratch_dir, "src")
+    os.makedirs(os.path.join(src, "x"))
+    os.makedirs(os.path.join(src, "y"))
+    ckpt, table_uri = os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "objects")
+
+    def put(rel, data):
+        with open(os.path.join(src, rel), "wb") as f:
+            f.write(data)
+
+    put("x/1.txt", b"one")
+    assert ingest_folder_stream(spark, src, table_uri, ckpt).count() == 1
+    put("y/2.txt", b"two")
+    assert ingest_folder_stream(spark, src, table_uri, ckpt).count() == 2
+    put("x/1.txt", b"one, rewritten")
+    out = ingest_folder_stream(spark, src, table_uri, ckpt)
+    assert out.count() == 2
+    assert {bytes(r.content) for r in out.collect()} == {b"one", b"two"}
+    batch_uri = os.path.join(scratch_dir, "batch")
+    store.ingest_folder(spark, src, batch_uri)
+    store.ingest_folder(spark, src, batch_uri)
+    assert spark.read.parquet(batch_uri).count() == 2
