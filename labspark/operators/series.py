@@ -60,14 +60,69 @@ def fill_calendar(facts: DataFrame, by: str | Sequence[str], day: str, start, pe
     return days.select(*by, day, *[hit[m].alias(m) for m in measures])
 
 
+def global_prefix(df: DataFrame, cols: Sequence[str], order_by, buckets: int = 64) -> DataFrame:
+    """Whole-table running statistics in ``order_by`` order without a single-partition
+    window.
+
+    Rows are range-partitioned into ``buckets`` contiguous ranges; each bucket computes
+    its local running values, the bucket totals (one row per bucket) become exclusive
+    prefix offsets, and a broadcast join adds them back. Adds ``_idx`` (0-based row
+    position) and, per column, ``_gs_<c>`` (running sum, NULLs as 0), ``_gc_<c>``
+    (running count of values) and ``_gn_<c>`` (running count of NULLs).
+    """
+    order_by = _list(order_by)
+    ranged = df.repartitionByRange(buckets, *order_by).withColumn("_b", F.spark_partition_id())
+    local_w = Window.partitionBy("_b").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_i", F.count(F.lit(1)).over(local_w))
+    totals_aggs = [F.count(F.lit(1)).alias("_t_rows")]
+    for c in cols:
+        local = (
+            local.withColumn(f"_ls_{c}", F.sum(F.coalesce(F.col(c), F.lit(0))).over(local_w))
+            .withColumn(f"_lc_{c}", F.count(c).over(local_w))
+            .withColumn(f"_ln_{c}", F.sum(F.col(c).isNull().cast("long")).over(local_w))
+        )
+        totals_aggs += [
+            F.sum(F.coalesce(F.col(c), F.lit(0))).alias(f"_t_s_{c}"),
+            F.count(c).alias(f"_t_c_{c}"),
+            F.sum(F.col(c).isNull().cast("long")).alias(f"_t_n_{c}"),
+        ]
+    totals = ranged.groupBy("_b").agg(*totals_aggs)
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_b",
+        F.coalesce(F.sum("_t_rows").over(before), F.lit(0)).alias("_o_rows"),
+        *[
+            F.coalesce(F.sum(f"_t_{k}_{c}").over(before), F.lit(0)).alias(f"_o{k}_{c}")
+            for c in cols
+            for k in ("s", "c", "n")
+        ],
+    )
+    out = local.join(F.broadcast(offsets), "_b").withColumn("_idx", F.col("_i") + F.col("_o_rows") - 1)
+    for c in cols:
+        for k in ("s", "c", "n"):
+            out = out.withColumn(f"_g{k}_{c}", F.col(f"_l{k}_{c}") + F.col(f"_o{k}_{c}"))
+    local_cols = [f"_l{k}_{c}" for c in cols for k in ("s", "c", "n")]
+    offset_cols = [f"_o{k}_{c}" for c in cols for k in ("s", "c", "n")]
+    return out.drop("_b", "_i", "_o_rows", *local_cols, *offset_cols)
+
+
 def running_total(
-    df: DataFrame, cols: str | Sequence[str], order_by, by=(), skip_nulls: bool = False, suffix: str = "_cum"
+    df: DataFrame, cols: str | Sequence[str], order_by, by=(), skip_nulls: bool = False, suffix: str = "_cum", buckets: int = 64
 ) -> DataFrame:
     """Running sum of each column in ``order_by`` order within ``by``.
 
     Like NumPy's ``cumsum``, the strict form stays NULL from the first NULL onward;
     with ``skip_nulls`` NULLs are passed over (NULL only before the first value).
+    Without ``by`` the whole table is one series; it is computed over range buckets
+    (:func:`global_prefix`) instead of one partition.
     """
+    if not _list(by):
+        cols = _list(cols)
+        out = global_prefix(df, cols, order_by, buckets)
+        for c in cols:
+            value = F.when(F.col(f"_gc_{c}") > 0, F.col(f"_gs_{c}")) if skip_nulls else F.when(F.col(f"_gn_{c}") == 0, F.col(f"_gs_{c}"))
+            out = out.withColumn(f"{c}{suffix}", value)
+        return out.drop("_idx", *[f"_g{k}_{c}" for c in cols for k in ("s", "c", "n")])
     w = _window(by, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = df
     for c in _list(cols):
@@ -89,6 +144,8 @@ def rolling_mean(
     missing days first (``fill_calendar``) when rows should be days.
     """
     need = n if min_periods is None else min_periods
+    if not _list(by):
+        return _rolling_mean_whole(df, _list(cols), order_by, n, need, suffix)
     w = _window(by, order_by).rowsBetween(1 - n, Window.currentRow)
     out = df
     for c in _list(cols):
@@ -96,6 +153,23 @@ def rolling_mean(
     return out
 
 
+def _rolling_mean_whole(df: DataFrame, cols: list[str], order_by, n: int, need: int, suffix: str, buckets: int = 64) -> DataFrame:
+    """Trailing mean over a whole table as a difference of global prefix sums: the sum
+    and count of the last ``n`` rows are S(i) - S(i - n) and C(i) - C(i - n), with the
+    earlier prefix joined on the row position (a unique key, so no skew)."""
+    pre = global_prefix(df, cols, order_by, buckets)
+    lagged = pre.select(
+        (F.col("_idx") + n).alias("_idx"), *[F.col(f"_g{k}_{c}").alias(f"_p{k}_{c}") for c in cols for k in ("s", "c")]
+    )
+    out = pre.join(lagged, "_idx", "left")
+    for c in cols:
+        s = F.col(f"_gs_{c}") - F.coalesce(F.col(f"_ps_{c}"), F.lit(0))
+        k = F.col(f"_gc_{c}") - F.coalesce(F.col(f"_pc_{c}"), F.lit(0))
+        out = out.withColumn(f"{c}{suffix}", F.when(k >= need, s / k))
+    extra = ["_idx"] + [f"_g{k}_{c}" for c in cols for k in ("s", "c", "n")] + [f"_p{k}_{c}" for c in cols for k in ("s", "c")]
+    return out.drop(*extra)
+
+
 def trailing_sum(df: DataFrame, cols, order_by, by=(), n: int = 7, suffix: str = "_sum") -> DataFrame:
     """Sum over the row and the ``n - 1`` rows before it, NULLs counted as 0."""
     w = _window(by, order_by).rowsBetween(1 - n, Window.currentRow)
