@@ -249,3 +249,15 @@ def test_folder_ingest_batch_and_stream(spark, scratch_dir):
     store.ingest_folder(spark, src, batch_uri)
     store.ingest_folder(spark, src, batch_uri)
     assert spark.read.parquet(batch_uri).count() == 2
+
+
+def test_unpack_by_path_equals_unpack_by_bytes(spark, scratch_dir):
+    blob = _tar([("d", None), ("d/1.json", b'{"a": 1}'), ("d/e", b""), ("d/bad", b"\xff\xfe")])
+    with open(os.path.join(scratch_dir, "a.tar.gz"), "wb") as f:
+        f.write(blob)
+    listed = files.list_files(spark, scratch_dir)
+    by_path = archives.unpack_archive_paths(listed, keep=["path"]).drop("path")
+    by_bytes = archives.unpack_archives(spark.createDataFrame([(bytearray(blob),)], "content binary"), [])
+    assert rows_of(by_path) == rows_of(by_bytes)
+    missing = spark.createDataFrame([(os.path.join(scratch_dir, "nope.tar.gz"),)], "path string")
+    assert archives.unpack_archive_paths(missing).first().kind == "error"
