@@ -280,8 +280,9 @@ def article_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("route").cast("int").alias("n_routes"),
     )
     out = win.select("paper_id", "w.route", "w.origin", "w.title", "w.n_body_paragraphs", "n_routes", "w.sha256")
-    publish_version(out, work_path(spark, "article_catalog", fresh=True))
-    return out
+    uri = work_path(spark, "article_catalog", fresh=True)
+    publish_version(out, uri)
+    return read_snapshot(spark, uri)
 
 
 def new_object_keys(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01T00:00:00Z") -> DataFrame:
