@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,10 @@ from pyspark.sql import types as T
 
 
 def as_vector(df: DataFrame, col: str, name: str = "_vec") -> DataFrame:
+    """The feature column as an MLlib vector: array<double> columns are converted,
+    vector columns (for example sparse TF-IDF) are used as they are."""
+    if isinstance(df.schema[col].dataType, VectorUDT):
+        return df.withColumn(name, F.col(col))
     return df.withColumn(name, array_to_vector(col))
 
 

@@ -134,7 +134,9 @@ def fit_death_rate_forest(spark: SparkSession, data_dir: str, trees: int = 100,
     feats = apply_feature_prep(rows, params, NUMERIC, CATEGORICAL, standardize=False).cache()
     train = feats.where(~_is_test_county())
     test = feats.where(_is_test_county())
-    model = fit_regressor(train, "features", "y", "forest", numTrees=trees, seed=seed, maxDepth=6)
+    # County death rates have a long upper tail (small populations), so trees stay
+    # shallow with at least ten counties per leaf to predict better than the mean.
+    model = fit_regressor(train, "features", "y", "forest", numTrees=trees, seed=seed, maxDepth=3, minInstancesPerNode=10)
     pred = predict(model, test, "features")
     mean_y = train.agg(F.avg("y")).first()[0]
     metrics = pred.agg(
@@ -164,11 +166,11 @@ def labeled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_features(df: DataFrame, fit_on: DataFrame) -> DataFrame:
+    """Hashed term counts weighted by IDF fitted on ``fit_on``, kept as a sparse
+    vector (``features``): the hashed space is large, so it is never made dense."""
     tf = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=1 << 18)
-    idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=1).fit(tf.transform(fit_on))
-    from pyspark.ml.functions import vector_to_array
-
-    return idf.transform(tf.transform(df)).withColumn("features", vector_to_array("_tfidf")).drop("_tf", "_tfidf")
+    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=1).fit(tf.transform(fit_on))
+    return idf.transform(tf.transform(df)).drop("_tf")
 
 
 def article_relevance_classifier(spark: SparkSession, data_dir: str, reg_param: float = 0.01) -> DataFrame:

@@ -75,10 +75,11 @@ def test_death_rate_regression_matches_lstsq(spark):
         assert got[term].n == len(rows)
 
 
-def test_forest_importances_and_rmse(spark):
-    imp = models.region_death_rate_forest(spark, data_dir(SCALE)).collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forest_importances_and_rmse(spark, scale):
+    imp = models.region_death_rate_forest(spark, data_dir(scale)).collect()
     assert all(r.importance >= 0 for r in imp) and abs(sum(r.importance for r in imp) - 1) < 1e-6
-    _, _, metrics = models.fit_death_rate_forest(spark, data_dir(SCALE))
+    _, _, metrics = models.fit_death_rate_forest(spark, data_dir(scale))
     assert metrics.n_test > 0 and metrics.rmse <= metrics.baseline_rmse
 
 
@@ -126,13 +127,14 @@ def test_relevance_roc_brute(spark):
     assert rows_of(models.relevance_roc(spark, data_dir(SCALE))) == sorted(want, key=repr)
 
 
-def test_relevance_classifier_outputs(spark):
-    got = models.article_relevance_classifier(spark, data_dir(SCALE)).toPandas()
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_relevance_classifier_outputs(spark, scale):
+    got = models.article_relevance_classifier(spark, data_dir(scale)).toPandas()
     assert got["score"].between(0, 1).all()
     assert ((got["score"] >= 0.5).astype(int) == got["prediction"]).all()
     assert (got["is_test"] == got["paper_id"].str[-1].isin(["e", "f"])).all()
     test = got[got["is_test"]]
-    if (test["label"] == 1).sum() >= 50 and (test["label"] == 0).sum() >= 50:
+    if (test["label"] == 1).sum() >= 10 and (test["label"] == 0).sum() >= 10:
         pos = test.loc[test["label"] == 1, "score"].to_numpy()
         neg = test.loc[test["label"] == 0, "score"].to_numpy()
         auc = (np.sum(pos[:, None] > neg[None, :]) + 0.5 * np.sum(pos[:, None] == neg[None, :])) / (len(pos) * len(neg))
