@@ -173,20 +173,31 @@ def auc(df: DataFrame, label: str, score: str) -> float:
     return ev.evaluate(df.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label)))
 
 
-def cross_validate(df: DataFrame, features: str, label: str, reg_params: Sequence[float], folds: int = 3, key: str | None = None, seed: int = 0) -> DataFrame:
-    """k-fold cross-validation of a logistic regression over ``reg_params``; folds come
-    from a hash of ``key`` so they are stable across runs. Returns the mean ROC AUC
-    per setting."""
-    data = as_vector(df, features).withColumn(label, F.col(label).cast("double"))
-    fold = F.pmod(F.xxhash64(F.col(key) if key else F.monotonically_increasing_id(), F.lit(seed)), F.lit(folds)).cast("int")
-    data = data.withColumn("_fold", fold)
-    lr = LogisticRegression(featuresCol="_vec", labelCol=label)
-    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
+def cross_validate(
+    df: DataFrame,
+    estimator,
+    grid: list,
+    label: str,
+    folds: int = 3,
+    key: str | None = None,
+    seed: int = 0,
+    parallelism: int = 4,
+) -> list[float]:
+    """k-fold cross-validation of ``estimator`` (a model or a whole ``Pipeline``, so
+    feature stages are refitted on each training part) over ``grid``; folds come from
+    a hash of ``key``, so they are stable across runs. Settings are fitted
+    ``parallelism`` at a time. Returns the mean ROC AUC per grid entry."""
+    data = df.withColumn(label, F.col(label).cast("double"))
+    fold_key = F.col(key) if key else F.monotonically_increasing_id()
+    data = data.withColumn("_fold", F.pmod(F.xxhash64(fold_key, F.lit(seed)), F.lit(folds)).cast("int")).cache()
     ev = BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC")
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=ev, foldCol="_fold", numFolds=folds)
-    model = cv.fit(data)
-    rows = [(float(p), float(m), folds) for p, m in zip(reg_params, model.avgMetrics)]
-    return df.sparkSession.createDataFrame(rows, "reg_param double, mean_auc double, folds int")
+    cv = CrossValidator(
+        estimator=estimator, estimatorParamMaps=grid, evaluator=ev, foldCol="_fold", numFolds=folds,
+        parallelism=parallelism,
+    )
+    metrics = [float(m) for m in cv.fit(data).avgMetrics]
+    data.unpersist()
+    return metrics
 
 
 def score_model(df: DataFrame, features: Sequence[str], make_predict_fn: Callable, batch_size: int = 1024, return_type=T.DoubleType()) -> Column:

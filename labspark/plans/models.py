@@ -7,7 +7,10 @@ saved under the session's shared folder for reuse.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,12 +168,19 @@ def labeled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_tokens(spark, data_dir).join(labels.select("paper_id", F.col("relevant").cast("int").alias("label")), "paper_id")
 
 
+def text_feature_stages(vocab_size: int = 1 << 16) -> list:
+    """Term counts over a vocabulary of terms in at least two articles, weighted by
+    IDF, as a sparse vector ``features`` (never made dense)."""
+    return [
+        CountVectorizer(inputCol="tokens", outputCol="_tf", minDF=2.0, vocabSize=vocab_size),
+        IDF(inputCol="_tf", outputCol="features"),
+    ]
+
+
 def _text_features(df: DataFrame, fit_on: DataFrame) -> DataFrame:
-    """Hashed term counts weighted by IDF fitted on ``fit_on``, kept as a sparse
-    vector (``features``): the hashed space is large, so it is never made dense."""
-    tf = HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=1 << 18)
-    idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=1).fit(tf.transform(fit_on))
-    return idf.transform(tf.transform(df)).drop("_tf")
+    """Text features fitted on ``fit_on`` (the training articles) and applied to ``df``."""
+    model = Pipeline(stages=text_feature_stages()).fit(fit_on)
+    return model.transform(df).drop("_tf")
 
 
 def article_relevance_classifier(spark: SparkSession, data_dir: str, reg_param: float = 0.01) -> DataFrame:
@@ -179,10 +189,10 @@ def article_relevance_classifier(spark: SparkSession, data_dir: str, reg_param:
     Saves the model and the test ROC AUC."""
     rows = labeled_articles(spark, data_dir).withColumn(
         "is_test", F.col("paper_id").endswith("e") | F.col("paper_id").endswith("f")
-    )
+    ).cache()
     train = rows.where(~F.col("is_test"))
     feats = _text_features(rows, train).cache()
-    model = fit_classifier(feats.where(~F.col("is_test")), "features", "label", "logistic", regParam=reg_param)
+    model = fit_classifier(feats.where(~F.col("is_test")), "features", "label", "logistic", regParam=reg_param, maxIter=50)
     scored = predict(model, feats, "features").select(
         "paper_id", "label", "score", (F.col("score") >= 0.5).cast("int").alias("prediction"), "is_test"
     ).cache()
@@ -195,11 +205,15 @@ def article_relevance_classifier(spark: SparkSession, data_dir: str, reg_param:
 
 
 def classifier_cross_validation(spark: SparkSession, data_dir: str, reg_params=(0.0, 0.001, 0.01, 0.1, 1.0), folds: int = 3) -> DataFrame:
-    """Mean ROC AUC per regularization setting over hashed k folds of the labeled
-    articles."""
-    rows = labeled_articles(spark, data_dir)
-    feats = _text_features(rows, rows).cache()
-    return cross_validate(feats, "features", "label", reg_params, folds, key="paper_id")
+    """Mean ROC AUC per regularization setting over k folds of the labeled articles
+    (folds by a hash of paper_id). Vocabulary and IDF are refitted inside each fold."""
+    rows = labeled_articles(spark, data_dir).select("paper_id", "tokens", F.col("label").cast("double").alias("label")).cache()
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    pipeline = Pipeline(stages=[*text_feature_stages(), lr])
+    grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
+    metrics = cross_validate(rows, pipeline, grid, "label", folds, key="paper_id")
+    out = [(float(p), m, folds) for p, m in zip(reg_params, metrics)]
+    return spark.createDataFrame(out, "reg_param double, mean_auc double, folds int")
 
 
 def keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
