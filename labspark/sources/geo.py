@@ -47,18 +47,22 @@ def read_geojson(spark: SparkSession, uri: str) -> DataFrame:
     )
 
 
-def polygons(geometry_type, coordinates) -> Column:
-    """Coordinates text of a Polygon or MultiPolygon as a list of polygons."""
-    gt = F.col(geometry_type) if isinstance(geometry_type, str) else geometry_type
+def polygons(coordinates) -> Column:
+    """Coordinates text of a Polygon or MultiPolygon as a list of polygons.
+
+    The nesting depth of the text decides (four opening brackets for a
+    MultiPolygon, three for a Polygon), so a missing or wrong type label does not
+    lose the outline."""
     c = F.col(coordinates) if isinstance(coordinates, str) else coordinates
-    text = F.when(gt == "Polygon", F.concat(F.lit("["), c, F.lit("]"))).otherwise(c)
+    multi = c.rlike(r"^\s*\[\s*\[\s*\[\s*\[")
+    text = F.when(multi, c).otherwise(F.concat(F.lit("["), c, F.lit("]")))
     return F.from_json(text, POLYGONS)
 
 
 def parse_polygons(df: DataFrame, geometry_type: str = "geometry_type", coordinates: str = "coordinates") -> DataFrame:
     """Add ``polygons``, ``n_polygons``, ``n_points`` and the bounding box; rows without
     coordinates are dropped."""
-    out = df.where(F.col(coordinates).isNotNull()).withColumn("polygons", polygons(geometry_type, coordinates))
+    out = df.where(F.col(coordinates).isNotNull()).withColumn("polygons", polygons(coordinates))
     pts = F.flatten(F.flatten("polygons"))
     lon = F.transform(pts, lambda p: p[0])
     lat = F.transform(pts, lambda p: p[1])
