@@ -208,10 +208,10 @@ def classifier_cross_validation(spark: SparkSession, data_dir: str, reg_params=(
     """Mean ROC AUC per regularization setting over k folds of the labeled articles
     (folds by a hash of paper_id). Vocabulary and IDF are refitted inside each fold."""
     rows = labeled_articles(spark, data_dir).select("paper_id", "tokens", F.col("label").cast("double").alias("label")).cache()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, tol=1e-4)
     pipeline = Pipeline(stages=[*text_feature_stages(), lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_params)).build()
-    metrics = cross_validate(rows, pipeline, grid, "label", folds, key="paper_id")
+    metrics = cross_validate(rows, pipeline, grid, "label", folds, key="paper_id", parallelism=len(grid))
     out = [(float(p), m, folds) for p, m in zip(reg_params, metrics)]
     return spark.createDataFrame(out, "reg_param double, mean_auc double, folds int")
 
