@@ -189,16 +189,27 @@ def failure_reason(content: str = "content") -> F.Column:
     )
 
 
+ARCHIVE_ARTICLE_FIELDS = ["parse_ok", "paper_id", "title", "n_authors", "n_body_paragraphs", "size_bytes", "reason"]
+
+
 def archive_articles(archive_rows: DataFrame) -> DataFrame:
     """Parse the regular '*.json' members of archives (one row per archive and member
-    name, the last entry of a repeated name), with ``ok`` and a failure reason."""
+    name, the last entry of a repeated name), with ``parse_ok``, the main fields,
+    ``size_bytes`` and a failure reason.
+
+    Members are parsed where they are unpacked and only the parsed fields go through
+    the last-entry-per-name aggregate, so member bytes are never shuffled."""
     members = regular_members(unpack_archives(archive_rows, ["archive_path"]))
     members = members.where(_is_json_name("name")).select(
         "archive_path", F.col("name").alias("member_name"), "member_index", "content"
     )
-    members = latest_by_key(members, ["archive_path", "member_name"], ["member_index"], cols=["content"])
     parsed = parse_articles(members, keep=["archive_path", "member_name", "member_index", "content"])
-    return parsed.withColumn("reason", F.when(~F.col("parse_ok"), failure_reason("content")))
+    parsed = parsed.select(
+        "archive_path", "member_name", "member_index", "parse_ok", "paper_id", "title", "n_authors",
+        "n_body_paragraphs", F.length("content").cast("bigint").alias("size_bytes"),
+        F.when(~F.col("parse_ok"), failure_reason("content")).alias("reason"),
+    )
+    return latest_by_key(parsed, ["archive_path", "member_name"], ["member_index"], cols=ARCHIVE_ARTICLE_FIELDS)
 
 
 ARTICLE_COLUMNS = ["archive_path", "member_name", "member_index", "paper_id", "title", "n_authors", "n_body_paragraphs", "size_bytes"]
@@ -217,7 +228,7 @@ def ingest_archives(arch: DataFrame, table_uri: str, quarantine_uri: str) -> Dat
     """Unpack, decode and parse the latest fetch of every archive path; publish the
     article table and the quarantine of failed '.json' members as new versions.
     Rerunning over the same archives publishes the same rows."""
-    rows = archive_articles(latest_archives(arch)).withColumn("size_bytes", F.length("content").cast("bigint"))
+    rows = archive_articles(latest_archives(arch))
     good = rows.where("parse_ok").select(*ARTICLE_COLUMNS)
     bad = rows.where(~F.col("parse_ok")).select("archive_path", "member_name", "reason")
     publish_version(bad, quarantine_uri)
