@@ -24,6 +24,7 @@ from labspark.operators.series import (
 from labspark.operators.reshape import wide_to_long
 from labspark.plans.common import (
     SPAN_DAYS,
+    SPAN_END,
     SPAN_START,
     SQL_EFFECTIVE,
     daily_by_region,
@@ -250,9 +251,11 @@ FROM s
 
 
 def region_case_forecast(spark: SparkSession, data_dir: str, horizon: int = 14, alpha: float = 0.5, beta: float = 0.3) -> DataFrame:
-    """Each region's daily positives extended ``horizon`` days with Holt's linear
-    smoothing (days without a value are skipped)."""
-    daily = daily_by_region(spark, data_dir, "positives")
+    """Each region's daily positives over the span extended ``horizon`` days with
+    Holt's linear smoothing (days without a value are skipped)."""
+    daily = daily_by_region(spark, data_dir, "positives").where(
+        F.col("day").between(F.lit(SPAN_START), F.lit(SPAN_END))
+    )
     return holt_forecast(daily, "region_code", "day", "positives", horizon, alpha, beta)
 
 
