@@ -52,7 +52,7 @@ def region_features(spark: SparkSession, data_dir: str, standardize: bool = True
     p = profiles(spark, data_dir)
     params = fit_feature_prep(p, NUMERIC, CATEGORICAL).cache()
     if save:
-        params.write.mode("overwrite").parquet(work_path(spark, "region_feature_params", fresh=True))
+        params.write.parquet(work_path(spark, "region_feature_params", fresh=True))
     return apply_feature_prep(p, params, NUMERIC, CATEGORICAL, standardize=standardize), params
 
 
@@ -96,7 +96,7 @@ def region_clusters(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     centroids are saved."""
     rows, _ = region_features(spark, data_dir)
     model, out = cluster(rows.select("region_code", "features").cache(), "features", k, seed)
-    model.write().overwrite().save(work_path(spark, "region_clusters", fresh=True))
+    model.save(work_path(spark, "region_clusters", fresh=True))
     return out.select("region_code", "cluster", "distance")
 
 
@@ -157,7 +157,7 @@ def region_death_rate_forest(spark: SparkSession, data_dir: str, trees: int = 10
     model, names, metrics = fit_death_rate_forest(spark, data_dir, trees, seed)
     base = work_path(spark, "region_death_rate_forest", fresh=True)
     spark.createDataFrame([metrics.asDict()]).write.parquet(f"{base}/metrics")
-    model.write().overwrite().save(f"{base}/model")
+    model.save(f"{base}/model")
     imp = model.featureImportances.toArray()
     return spark.createDataFrame([(n, float(v)) for n, v in zip(names, imp)], "feature string, importance double")
 
@@ -197,7 +197,7 @@ def article_relevance_classifier(spark: SparkSession, data_dir: str, reg_param:
         "paper_id", "label", "score", (F.col("score") >= 0.5).cast("int").alias("prediction"), "is_test"
     ).cache()
     base = work_path(spark, "article_relevance", fresh=True)
-    model.write().overwrite().save(f"{base}/model")
+    model.save(f"{base}/model")
     test = scored.where("is_test")
     if test.select("label").distinct().count() == 2:
         spark.createDataFrame([(auc(test, "label", "score"),)], "test_auc double").write.parquet(f"{base}/metrics")

@@ -8,6 +8,7 @@ of Unicode letters computed by a JVM regular expression.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,31 @@ def _model_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "word2vec", tag)
 
 
+def _saved_models(spark: SparkSession, folder: str) -> list[str]:
+    """Complete saved models under ``folder`` (those whose metadata was committed)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "metadata/_SUCCESS")):
+            out.append(st.getPath().toString())
+    return sorted(out)
+
+
 def word2vec_model(spark: SparkSession, data_dir: str) -> Word2VecModel:
     """The corpus embedding (100 dimensions, window 5, min count 5, seed 0); trained
-    once and saved under the shared folder for reuse."""
-    path = _model_path(spark, data_dir)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/metadata/_SUCCESS")
-    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-        return Word2VecModel.load(path)
+    once and saved under the shared folder for reuse. A save that did not finish is
+    ignored and a new one is written beside it."""
+    folder = _model_path(spark, data_dir)
+    saved = _saved_models(spark, folder)
+    if saved:
+        return Word2VecModel.load(saved[-1])
     toks = article_tokens(spark, data_dir)
     model = train_word2vec(toks, "tokens", partitions=word2vec_partitions(toks))
-    model.write().overwrite().save(path)
+    model.save(f"{folder}/model-{uuid.uuid4().hex}")
     return model
 
 
@@ -127,7 +142,7 @@ def article_topics(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 0
     """An 8-topic LDA on word counts; per-article topic weights, plus a side table of
     each topic's heaviest terms written under the shared folder."""
     weights, terms = topic_model(article_tokens(spark, data_dir), "paper_id", "tokens", k, seed, top_terms=top_terms)
-    terms.write.mode("overwrite").parquet(work_path(spark, "article_topics", fresh=True) + "/top_terms")
+    terms.write.parquet(work_path(spark, "article_topics", fresh=True) + "/top_terms")
     return weights
 
 
