@@ -168,6 +168,13 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it new to ``df``."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = "_" + name
+    return name
+
+
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = "n_pseudonyms") -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced by pseudonyms.
 
@@ -177,13 +184,13 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     text stays null. ``count_col`` names a column for the number of replaced values; None
     leaves it out. Rows keep their order and number, and nothing is shuffled."""
     text = F.col(text_col)
-    worth_a_look = text.rlike("[0-9@]")
-    found = docs.withColumn("_found", F.when(worth_a_look, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
-    found = found.withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda m: pseudonym(m, key))))
+    found, new = free_name(docs, "found"), free_name(docs, "new")
+    out = docs.withColumn(found, F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))))
+    out = out.withColumn(new, F.when(F.size(found) > 0, F.transform(found, lambda m: pseudonym(m, key))))
     between = F.split(text, ANY, -1)
-    joined = F.array_join(F.flatten(F.zip_with(between, F.col("_new"), lambda g, p: F.array(g, F.coalesce(p, F.lit(""))))), "")
-    changed = F.size(F.filter(F.arrays_zip("_found", "_new"), lambda x: x["_found"] != x["_new"]))
-    out = found.withColumn(text_col, F.when(F.col("_new").isNotNull(), joined).otherwise(text))
+    joined = F.array_join(F.flatten(F.zip_with(between, F.col(new), lambda g, p: F.array(g, F.coalesce(p, F.lit(""))))), "")
+    changed = F.size(F.filter(F.zip_with(F.col(found), F.col(new), lambda a, b: a != b), lambda x: x))
+    columns = {text_col: F.when(F.col(new).isNotNull(), joined).otherwise(text)}
     if count_col:
-        out = out.withColumn(count_col, F.when(F.col("_new").isNotNull(), changed).otherwise(F.lit(0)))
-    return out.drop("_found", "_new")
+        columns[count_col] = F.when(F.col(new).isNotNull(), changed).otherwise(F.lit(0))
+    return out.withColumns(columns).drop(found, new)
