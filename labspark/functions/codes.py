@@ -16,6 +16,10 @@ MISSING_TOKENS = [
 ]
 
 
+# A decimal number as text. Java's parser would also take '12d', '0x1p3', 'NAN' and 'Infinity'.
+DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -37,10 +41,8 @@ def source_name(c) -> Column:
 
 def parse_number(c) -> Column:
     """A CSV text value read as a double: NULL for missing tokens and for non-numbers."""
-    raw = _col(c)
-    return F.when(raw.isNull() | raw.isin(MISSING_TOKENS), F.lit(None).cast("double")).otherwise(
-        F.trim(raw).try_cast("double")
-    )
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def is_bad_number(c) -> Column:
@@ -49,14 +51,15 @@ def is_bad_number(c) -> Column:
     return (
         raw.isNotNull()
         & ~raw.isin(MISSING_TOKENS)
-        & F.trim(raw).try_cast("double").isNull()
+        & ~F.trim(raw).rlike(DECIMAL_NUMBER)
     )
 
 
 def decode_escapes(c) -> Column:
-    """Decode %XX escapes as UTF-8, leaving '+' and malformed escapes untouched."""
+    """Decode %XX escapes as UTF-8, leaving '+' and stray '%' signs untouched."""
     raw = _col(c)
-    return F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw)
+    plain = F.replace(F.regexp_replace(raw, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.try_url_decode(plain), raw)
 
 
 def object_key(path) -> Column:

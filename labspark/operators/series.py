@@ -11,9 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labspark.session import ship_package, work_path
+
 
 def _list(x) -> list[str]:
     if x is None:
@@ -64,7 +67,8 @@ def global_prefix(df: DataFrame, cols: Sequence[str], order_by, buckets: int = 6
     """Whole-table running statistics in ``order_by`` order without a single-partition
     window.
 
-    Rows are range-partitioned into ``buckets`` contiguous ranges; each bucket computes
+    Rows are range-partitioned into ``buckets`` contiguous ranges and written to the shared
+    folder once, because planning the ranges again could cut them elsewhere; each bucket computes
     its local running values, the bucket totals (one row per bucket) become exclusive
     prefix offsets, and a broadcast join adds them back. Adds ``_idx`` (0-based row
     position) and, per column, ``_gs_<c>`` (running sum, NULLs as 0), ``_gc_<c>``
@@ -72,6 +76,9 @@ def global_prefix(df: DataFrame, cols: Sequence[str], order_by, buckets: int = 6
     """
     order_by = _list(order_by)
     ranged = df.repartitionByRange(buckets, *order_by).withColumn("_b", F.spark_partition_id())
+    path = work_path(df.sparkSession, "ranges", fresh=True)
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     local_w = Window.partitionBy("_b").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_i", F.count(F.lit(1)).over(local_w))
     totals_aggs = [F.count(F.lit(1)).alias("_t_rows")]
@@ -170,6 +177,47 @@ def _rolling_mean_whole(df: DataFrame, cols: list[str], order_by, n: int, need:
     return out.drop(*extra)
 
 
+def forecast_errors(days: Sequence[int], values: Sequence[float], horizon: int, alpha: float, beta: float) -> list[tuple[int, int, float, float, float]]:
+    """Errors of Holt forecasts of one series from each of its days on.
+
+    ``days`` are ascending day numbers. From the second value on, each is a cutoff, and the forecast
+    ``h`` days ahead is compared with that day's value, if it has one. Returns
+    (h, comparisons, mean error, mean absolute error, root mean squared error)."""
+    if len(days) < 2:
+        return []
+    seen = dict(zip(days, values))
+    errors: dict[int, list[float]] = {}
+    level, trend = values[0], values[1] - values[0]
+    for day, y in zip(days[1:], values[1:]):
+        before = level
+        level = alpha * y + (1 - alpha) * (level + trend)
+        trend = beta * (level - before) + (1 - beta) * trend
+        for h in range(1, horizon + 1):
+            if day + h in seen:
+                errors.setdefault(h, []).append(level + h * trend - seen[day + h])
+    mean = lambda x: sum(x) / len(x)
+    return [(h, len(e), mean(e), mean([abs(x) for x in e]), mean([x * x for x in e]) ** 0.5) for h, e in sorted(errors.items())]
+
+
+def backtest_forecast(
+    df: DataFrame, by: str, time: str, value: str, horizon: int = 14, alpha: float = 0.5, beta: float = 0.3
+) -> DataFrame:
+    """How far :func:`holt_forecast` was off at every past cutoff: per series and horizon ``n``,
+    ``mean_error``, ``mean_abs_error`` and ``rmse``. A group is one series of daily values."""
+    ship_package(df.sparkSession)
+
+    def errors(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("day")
+        found = forecast_errors(frame["day"].tolist(), frame["value"].tolist(), horizon, alpha, beta)
+        out = pd.DataFrame(found, columns=["horizon", "n", "mean_error", "mean_abs_error", "rmse"])
+        out.insert(0, by, frame[by].iloc[0])
+        return out
+
+    kind = df.schema[by].dataType.simpleString()
+    points = df.where(F.col(value).isNotNull()).select(by, F.unix_date(time).alias("day"), F.col(value).cast("double").alias("value"))
+    return points.groupBy(by).applyInPandas(errors, f"{by} {kind}, horizon int, n long, mean_error double, mean_abs_error double, rmse double")
+
+
 def trailing_sum(df: DataFrame, cols, order_by, by=(), n: int = 7, suffix: str = "_sum") -> DataFrame:
     """Sum over the row and the ``n - 1`` rows before it, NULLs counted as 0."""
     w = _window(by, order_by).rowsBetween(1 - n, Window.currentRow)

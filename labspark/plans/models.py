@@ -7,9 +7,10 @@ saved under the session's shared folder for reuse.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,8 +133,8 @@ def _is_test_county(code: str = "region_code"):
 def fit_death_rate_forest(spark: SparkSession, data_dir: str, trees: int = 100, seed: int = 0):
     """Train the forest on training counties; returns (model, feature names, test
     metrics row with ``rmse``, ``baseline_rmse`` and ``n_test``)."""
-    rows = death_rates(spark, data_dir)
-    params = fit_feature_prep(rows, NUMERIC, CATEGORICAL)
+    rows = death_rates(spark, data_dir).dropna(subset=["median_age", "pct_over_65", "median_income"])
+    params = fit_feature_prep(rows.where(~_is_test_county()), NUMERIC, CATEGORICAL)
     feats = apply_feature_prep(rows, params, NUMERIC, CATEGORICAL, standardize=False).cache()
     train = feats.where(~_is_test_county())
     test = feats.where(_is_test_county())
@@ -168,32 +169,24 @@ def labeled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return article_tokens(spark, data_dir).join(labels.select("paper_id", F.col("relevant").cast("int").alias("label")), "paper_id")
 
 
-def text_feature_stages(vocab_size: int = 1 << 16) -> list:
-    """Term counts over a vocabulary of terms in at least two articles, weighted by
-    IDF, as a sparse vector ``features`` (never made dense)."""
-    return [
-        CountVectorizer(inputCol="tokens", outputCol="_tf", minDF=2.0, vocabSize=vocab_size),
-        IDF(inputCol="_tf", outputCol="features"),
-    ]
-
-
-def _text_features(df: DataFrame, fit_on: DataFrame) -> DataFrame:
-    """Text features fitted on ``fit_on`` (the training articles) and applied to ``df``."""
-    model = Pipeline(stages=text_feature_stages()).fit(fit_on)
-    return model.transform(df).drop("_tf")
+def text_feature_stages(width: int = 1 << 17) -> list:
+    """Term counts hashed to ``width`` columns, so that no term is dropped, weighted by IDF, as a
+    sparse vector ``features`` (never made dense)."""
+    return [HashingTF(inputCol="tokens", outputCol="_tf", numFeatures=width), IDF(inputCol="_tf", outputCol="features")]
 
 
 def article_relevance_classifier(spark: SparkSession, data_dir: str, reg_param: float = 0.01) -> DataFrame:
     """Logistic regression on TF-IDF of article tokens, trained on papers whose id
     does not end in 'e' or 'f'; every labeled paper gets a relevance probability.
-    Saves the model and the test ROC AUC."""
+    Saves the whole fitted pipeline, which scores any table with ``tokens``, and the test ROC AUC."""
     rows = labeled_articles(spark, data_dir).withColumn(
         "is_test", F.col("paper_id").endswith("e") | F.col("paper_id").endswith("f")
     ).cache()
     train = rows.where(~F.col("is_test"))
-    feats = _text_features(rows, train).cache()
-    model = fit_classifier(feats.where(~F.col("is_test")), "features", "label", "logistic", regParam=reg_param, maxIter=50)
-    scored = predict(model, feats, "features").select(
+    features = Pipeline(stages=text_feature_stages()).fit(train)
+    classifier = fit_classifier(features.transform(train), "features", "label", "logistic", regParam=reg_param, maxIter=50)
+    model = PipelineModel(stages=[*features.stages, classifier.setFeaturesCol("features")])
+    scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1]).select(
         "paper_id", "label", "score", (F.col("score") >= 0.5).cast("int").alias("prediction"), "is_test"
     ).cache()
     base = work_path(spark, "article_relevance", fresh=True)
@@ -206,7 +199,7 @@ def article_relevance_classifier(spark: SparkSession, data_dir: str, reg_param:
 
 def classifier_cross_validation(spark: SparkSession, data_dir: str, reg_params=(0.0, 0.001, 0.01, 0.1, 1.0), folds: int = 3) -> DataFrame:
     """Mean ROC AUC per regularization setting over k folds of the labeled articles
-    (folds by a hash of paper_id). Vocabulary and IDF are refitted inside each fold."""
+    (folds by a hash of paper_id). The IDF is refitted inside each fold."""
     rows = labeled_articles(spark, data_dir).select("paper_id", "tokens", F.col("label").cast("double").alias("label")).cache()
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, tol=1e-4)
     pipeline = Pipeline(stages=[*text_feature_stages(), lr])

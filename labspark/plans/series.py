@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labspark.operators.series import (
+    backtest_forecast,
     fill_calendar,
     holt_forecast,
     index_steps,
@@ -259,6 +260,15 @@ def region_case_forecast(spark: SparkSession, data_dir: str, horizon: int = 14,
     return holt_forecast(daily, "region_code", "day", "positives", horizon, alpha, beta)
 
 
+def region_case_forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 14, alpha: float = 0.5, beta: float = 0.3) -> DataFrame:
+    """Errors of :func:`region_case_forecast` per region and horizon, forecasting from every past
+    day and comparing with the positives observed after it."""
+    daily = daily_by_region(spark, data_dir, "positives").where(
+        F.col("day").between(F.lit(SPAN_START), F.lit(SPAN_END))
+    )
+    return backtest_forecast(daily, "region_code", "day", "positives", horizon, alpha, beta)
+
+
 def region_growth_fit(spark: SparkSession, data_dir: str, start: str = "2021-02-01", end: str = "2021-02-28") -> DataFrame:
     """Growth rate and doubling time per region: least-squares line of ln(1 + mean_7d)
     on days since ``start`` over the smoothed series."""

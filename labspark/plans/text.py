@@ -33,18 +33,20 @@ from labspark.operators.text import (
 from labspark.session import table, work_path
 
 
-def articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest parsable upload per paper: paper_id, uploaded_at, fields, text, tokens."""
+TEXT_FIELDS = ("title", "authors", "abstract_texts", "body_texts")
+
+
+def latest_articles(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> DataFrame:
+    """Latest parsable upload per paper: paper_id, uploaded_at and only the named fields."""
     files = table(spark, data_dir, "article_files").select("upload_id", "uploaded_at", "content")
     parsed = parse_articles(files, keep=["upload_id", "uploaded_at"]).where("parse_ok")
-    latest = latest_by_key(
-        parsed,
-        ["paper_id"],
-        ["uploaded_at", "upload_id"],
-        cols=["title", "authors", "abstract_texts", "body_texts"],
-    )
-    text = article_text()
-    return latest.withColumn("text", text).withColumn("tokens", tokenize("text"))
+    return latest_by_key(parsed, ["paper_id"], ["uploaded_at", "upload_id"], cols=list(fields))
+
+
+def articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest parsable upload per paper: paper_id, uploaded_at, fields, text, tokens."""
+    latest = latest_articles(spark, data_dir, TEXT_FIELDS)
+    return latest.withColumn("text", article_text()).withColumn("tokens", tokenize("text"))
 
 
 def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,10 @@ def article_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Where models of the corpus as it is now are saved: new uploads lead to another folder."""
+    uploads = table(spark, data_dir, "article_files")
+    state = uploads.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("upload_id", "uploaded_at", "size_bytes"))).first()
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{state[0]}|{state[1]}".encode()).hexdigest()[:12]
     return work_path(spark, "word2vec", tag)
 
 
@@ -74,34 +79,25 @@ def _saved_models(spark: SparkSession, folder: str) -> list[str]:
 
 def word2vec_model(spark: SparkSession, data_dir: str) -> Word2VecModel:
     """The corpus embedding (100 dimensions, window 5, min count 5, seed 0); trained
-    once and saved under the shared folder for reuse. A save that did not finish is
-    ignored and a new one is written beside it."""
+    once for each state of the corpus and saved under the shared folder for reuse. A save
+    that did not finish is ignored and a new one is written beside it."""
     folder = _model_path(spark, data_dir)
     saved = _saved_models(spark, folder)
     if saved:
         return Word2VecModel.load(saved[-1])
-    toks = article_tokens(spark, data_dir)
-    model = train_word2vec(toks, "tokens", partitions=word2vec_partitions(toks))
+    model = train_word2vec(article_tokens(spark, data_dir).orderBy("paper_id"), "tokens")
     model.save(f"{folder}/model-{uuid.uuid4().hex}")
     return model
 
 
-def word2vec_partitions(toks: DataFrame, tokens_per_partition: int = 20_000_000, most: int = 256) -> int:
-    """Training partitions for a corpus: one per ``tokens_per_partition`` tokens.
-
-    One partition repeats bit for bit for a seed and suits small corpora; a large
-    corpus is trained in parallel (MLlib averages the partitions' updates), with a
-    count fixed by the corpus so reruns on the same corpus repeat.
-    """
-    total = toks.agg(F.sum("n_tokens")).first()[0] or 0
-    return int(max(1, min(most, -(-total // tokens_per_partition))))
-
-
 def article_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One 100-dimensional vector per vocabulary word, with its corpus count."""
+    """One 100-dimensional vector per vocabulary word, with its corpus count; the table is also
+    kept under the shared folder."""
     model = word2vec_model(spark, data_dir)
     counts = word_counts(article_tokens(spark, data_dir), "paper_id", "tokens").select(F.col("token").alias("word"), "n")
-    return word_vectors(model).join(counts, "word").select("word", "n", "vector")
+    path = work_path(spark, "word_vectors", fresh=True)
+    word_vectors(model).join(counts, "word").select("word", "n", "vector").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def default_probes(spark: SparkSession, data_dir: str, n: int = 5, min_length: int = 6) -> DataFrame:
@@ -113,8 +109,6 @@ def default_probes(spark: SparkSession, data_dir: str, n: int = 5, min_length: i
 
 def similar_words(spark: SparkSession, data_dir: str, probes: list[str] | None = None, k: int = 10) -> DataFrame:
     """The ``k`` nearest vocabulary words by cosine to each probe word."""
-    if probes is not None and len(probes) > 10_000:
-        raise ValueError("probe list too large to broadcast")
     vec = word_vectors(word2vec_model(spark, data_dir))
     p = (
         spark.createDataFrame([(w,) for w in probes], "probe string")
@@ -139,11 +133,13 @@ def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_topics(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 0, top_terms: int = 10) -> DataFrame:
-    """An 8-topic LDA on word counts; per-article topic weights, plus a side table of
-    each topic's heaviest terms written under the shared folder."""
+    """An 8-topic LDA on word counts: per-article topic weights, written under the shared folder
+    beside a table of each topic's heaviest terms."""
     weights, terms = topic_model(article_tokens(spark, data_dir), "paper_id", "tokens", k, seed, top_terms=top_terms)
-    terms.write.parquet(work_path(spark, "article_topics", fresh=True) + "/top_terms")
-    return weights
+    base = work_path(spark, "article_topics", fresh=True)
+    terms.write.parquet(f"{base}/top_terms")
+    weights.write.parquet(f"{base}/weights")
+    return spark.read.parquet(f"{base}/weights")
 
 
 def word_frequencies(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
@@ -159,13 +155,8 @@ def distinct_words_estimate(spark: SparkSession, data_dir: str, lg_k: int = 14)
     month sketches instead of rescanning tokens.
     """
     a = articles(spark, data_dir).select(F.date_format(utc_date("uploaded_at"), "yyyy-MM").alias("month"), "tokens")
-    months = a.select("month", F.explode("tokens").alias("t")).groupBy("month").agg(
-        F.hll_sketch_agg("t", lg_k).alias("sk")
-    )
-    counts = a.groupBy("month").agg(F.count(F.lit(1)).alias("n_articles"))
-    per = counts.join(months, "month", "left")
-    per = per.select(
-        "month", "n_articles", "sk"
+    per = a.select("month", F.posexplode_outer("tokens").alias("i", "t")).groupBy("month").agg(
+        F.count_if(F.coalesce("i", F.lit(0)) == 0).alias("n_articles"), F.hll_sketch_agg("t", lg_k).alias("sk")
     )
     total = per.agg(
         F.lit("all").alias("month"), F.sum("n_articles").cast("bigint").alias("n_articles"),
@@ -211,7 +202,7 @@ def article_summary_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def author_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles and distinct affiliation countries per normalized author name."""
-    a = articles(spark, data_dir).select("paper_id", F.explode("authors").alias("au"))
+    a = latest_articles(spark, data_dir, ("authors",)).select("paper_id", F.explode("authors").alias("au"))
     name = F.trim(F.concat_ws(" ", F.lower(F.trim("au.first")), F.lower(F.trim("au.last"))))
     rows = a.select("paper_id", name.alias("author"), F.col("au.affiliation.location.country").alias("country"))
     return rows.where(F.col("author") != "").groupBy("author").agg(

@@ -30,9 +30,11 @@ def read_blobs(spark: SparkSession, uri: str, glob: str | None = None, recursive
 
 def list_files(spark: SparkSession, uri: str, prefix: str | None = None, recursive: bool = True) -> DataFrame:
     """Paths, base names and sizes under ``uri``; the file bytes are never read
-    (``content`` is pruned from the scan)."""
+    (``content`` is pruned from the scan). ``prefix`` is compared with the path below ``uri``."""
     files = read_blobs(spark, uri, recursive=recursive).select("path", "length")
-    return listing(files, prefix, recursive=True)
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    return listing(files, f"{root.rstrip('/')}/{prefix.lstrip('/')}" if prefix else None, recursive=True)
 
 
 def as_file_table(df: DataFrame, path: str, content: str, modified: str, tie_break: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labspark.functions.codes import MISSING_TOKENS
+from labspark.functions.codes import MISSING_TOKENS, parse_number
 
 
 def read_csv(
@@ -33,9 +33,11 @@ def read_csv(
         return F.when(v.isin(list(na_values)), F.lit(None)).otherwise(v)
 
     if schema is not None:
-        return raw.select(*[clean(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        decimals = (T.DoubleType, T.FloatType)
+        typed = lambda f: parse_number(clean(f.name)) if isinstance(f.dataType, decimals) else clean(f.name)
+        return raw.select(*[typed(f).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     return raw.select(
-        *[(F.trim(clean(c)).try_cast("double") if c in numeric else clean(c)).alias(c) for c in raw.columns]
+        *[(parse_number(clean(c)) if c in numeric else clean(c)).alias(c) for c in raw.columns]
     )
 
 

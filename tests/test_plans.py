@@ -57,8 +57,8 @@ def test_rolling_mean_reads_reports_once_with_pruned_columns(spark):
 def test_no_single_partition_window_over_reports(spark):
     for job in (series.region_rolling_positives, series.site_rebased_positives, series.report_step_index, regions.region_reporting_gaps):
         plan = _plan(job(spark, data_dir("sf0.01")))
-        for window in re.findall(r"Window \[[^\n]*", plan):
-            assert "partitionspecification" not in window.lower() or "[]" not in window
+        windows = re.findall(r"^\(\d+\) Window.*?\nArguments: (.*)$", plan, re.M | re.S)
+        assert "SinglePartition" not in plan, windows
 
 
 def test_region_polygons_match_python(spark):
