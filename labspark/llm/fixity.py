@@ -75,7 +75,7 @@ def hash_tree(records: DataFrame, depth: int) -> list[DataFrame]:
     Level i > 0 has one row ``archive, at, sha256`` for each range of RANGE_BYTES * FAN_OUT^(i-1)
     bytes with a record starting in it; ``at`` is the range's number. A hash covers at most
     FAN_OUT ranges, or the records that start within RANGE_BYTES, in order of offset."""
-    levels = [stored(records, "records")]
+    levels = [records]
     below, at = levels[0].withColumnRenamed("start", "at"), F.floor(F.col("at") / RANGE_BYTES)
     for _ in range(depth):
         joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "sha256"))), lambda x: F.concat_ws(":", x["at"], F.hex(x["sha256"]))), ";")
@@ -91,11 +91,12 @@ def compare_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     Returns ``archive, start, status, length_left, length_right``: status is 'changed', or
     'missing' or 'added' for a record that only the left or only the right one has at that offset. Equal
     replicas, and two empty ones, give no row. Rows without archive name are compared with each other."""
+    left, right = (stored(r.withColumn("archive", F.coalesce("archive", F.lit(""))), "records") for r in (left, right))
     farthest = left.select("start").union(right.select("start")).agg(F.max("start")).first()[0] or 0
     depth, width = 1, RANGE_BYTES
     while farthest >= width:
         depth, width = depth + 1, width * FAN_OUT
-    trees = [hash_tree(r.withColumn("archive", F.coalesce("archive", F.lit(""))), depth) for r in (left, right)]
+    trees = [hash_tree(r, depth) for r in (left, right)]
     suspects = None
     for level in range(depth, -1, -1):
         a, b = (t[level].withColumnRenamed("start", "at") for t in trees)
