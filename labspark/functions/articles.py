@@ -57,6 +57,14 @@ def article_fields(v) -> dict[str, Column]:
         "abstract_texts": F.transform(abstract, lambda p: p["text"]),
         "body_texts": F.transform(body, lambda p: p["text"]),
         "n_body_paragraphs": F.coalesce(F.array_size(body), F.lit(0)).cast("int"),
+        "references": F.transform(
+            F.map_values(bib),
+            lambda r: F.struct(
+                F.try_variant_get(r, "$.title", "string").alias("title"),
+                F.try_variant_get(r, "$.year", "int").alias("year"),
+                F.try_variant_get(r, "$.venue", "string").alias("venue"),
+            ),
+        ),
         "n_bib_entries": F.coalesce(F.size(F.map_keys(bib)), F.lit(0)).cast("int"),
     }
 

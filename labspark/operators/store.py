@@ -47,16 +47,17 @@ def ingest_new(spark: SparkSession, uploads: DataFrame, table_uri: str, batch: s
     uploads again adds nothing. Returns the rows appended.
     """
     keyed = uploads if "object_key" in uploads.columns else with_object_key(uploads)
+    existing = _read_or_none(spark, table_uri)
+    if existing is not None:
+        keyed = missing_keys(keyed, existing)  # before the contents are shuffled
     picks = first_arrivals(keyed, batch)
-    rows = picks.select(
+    new = picks.select(
         "object_key",
         "content",
         F.length("content").cast("bigint").alias("size_bytes"),
         "source_path",
         F.col(batch).alias(f"first_{batch}"),
     )
-    existing = _read_or_none(spark, table_uri)
-    new = rows if existing is None else missing_keys(rows, existing)
     new.write.mode("append").parquet(table_uri)
     return new
 

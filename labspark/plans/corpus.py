@@ -195,19 +195,20 @@ ARCHIVE_ARTICLE_FIELDS = ["parse_ok", "paper_id", "title", "n_authors", "n_body_
 def archive_articles(archive_rows: DataFrame) -> DataFrame:
     """Parse the regular '*.json' members of archives (one row per archive and member
     name, the last entry of a repeated name), with ``parse_ok``, the main fields,
-    ``size_bytes`` and a failure reason.
+    ``size_bytes`` and a failure reason. An archive that cannot be read to its end also
+    gives a failed row without a member name.
 
     Members are parsed where they are unpacked and only the parsed fields go through
     the last-entry-per-name aggregate, so member bytes are never shuffled."""
-    members = regular_members(unpack_archives(archive_rows, ["archive_path"]))
-    members = members.where(_is_json_name("name")).select(
-        "archive_path", F.col("name").alias("member_name"), "member_index", "content"
+    members = unpack_archives(archive_rows, ["archive_path"])
+    members = members.where((F.col("is_file") & _is_json_name("name")) | (F.col("kind") == "error")).select(
+        "archive_path", F.col("name").alias("member_name"), "member_index", "content", "error"
     )
-    parsed = parse_articles(members, keep=["archive_path", "member_name", "member_index", "content"])
+    parsed = parse_articles(members, keep=["archive_path", "member_name", "member_index", "content", "error"])
     parsed = parsed.select(
         "archive_path", "member_name", "member_index", "parse_ok", "paper_id", "title", "n_authors",
         "n_body_paragraphs", F.length("content").cast("bigint").alias("size_bytes"),
-        F.when(~F.col("parse_ok"), failure_reason("content")).alias("reason"),
+        F.when(~F.col("parse_ok"), F.coalesce("error", failure_reason("content"))).alias("reason"),
     )
     return latest_by_key(parsed, ["archive_path", "member_name"], ["member_index"], cols=ARCHIVE_ARTICLE_FIELDS)
 
@@ -224,22 +225,28 @@ def latest_archives(arch: DataFrame) -> DataFrame:
     return arch.join(winners.select("archive_id"), "archive_id", "left_semi")
 
 
-def ingest_archives(arch: DataFrame, table_uri: str, quarantine_uri: str) -> DataFrame:
-    """Unpack, decode and parse the latest fetch of every archive path; publish the
-    article table and the quarantine of failed '.json' members as new versions.
+def stored_articles(members: DataFrame) -> DataFrame:
+    """The article table among written archive members."""
+    return members.where("parse_ok").select(*ARTICLE_COLUMNS)
+
+
+def quarantined_members(members: DataFrame) -> DataFrame:
+    """The quarantine among written archive members: what failed, and why."""
+    return members.where(~F.col("parse_ok")).select("archive_path", "member_name", "reason")
+
+
+def ingest_archives(arch: DataFrame, table_uri: str) -> DataFrame:
+    """Unpack, decode and parse the latest fetch of every archive path and publish the
+    outcome of every member as a new version. Each archive is unpacked once;
+    :func:`stored_articles` and :func:`quarantined_members` read the two parts.
     Rerunning over the same archives publishes the same rows."""
-    rows = archive_articles(latest_archives(arch))
-    good = rows.where("parse_ok").select(*ARTICLE_COLUMNS)
-    bad = rows.where(~F.col("parse_ok")).select("archive_path", "member_name", "reason")
-    publish_version(bad, quarantine_uri)
-    publish_version(good, table_uri)
+    publish_version(archive_articles(latest_archives(arch)), table_uri)
     return read_snapshot(arch.sparkSession, table_uri)
 
 
 def archive_corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Article table from every archive; unreadable '.json' members are quarantined."""
-    base = work_path(spark, "archive_corpus", fresh=True)
-    return ingest_archives(archives(spark, data_dir), f"{base}/articles", f"{base}/quarantine")
+    """Article table from every archive; unreadable archives and '.json' members are quarantined."""
+    return stored_articles(ingest_archives(archives(spark, data_dir), work_path(spark, "archive_corpus", fresh=True)))
 
 
 def article_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,12 +322,11 @@ WHERE object_key NOT IN (SELECT object_key FROM f WHERE uploaded_at < TIMESTAMPT
 
 
 def file_corpus_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Object table built by add-if-absent runs over the upload drops; a second run
-    over the same drops adds nothing."""
+    """Object table built by an add-if-absent run over the upload drops; another run
+    over the same drops would add nothing."""
     target = work_path(spark, "file_corpus", fresh=True)
     files = uploads(spark, data_dir).select("upload_id", "drop_id", "source_path", "content")
     ingest_new(spark, files, target)
-    ingest_new(spark, files, target)
     return spark.read.parquet(target)
 
 

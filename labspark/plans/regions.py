@@ -227,22 +227,19 @@ FROM g GROUP BY 1
 def late_report_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: rows, share arriving more than a day late, worst delay and restated
     (site, day) pairs. Exact resends (same report_id) count once."""
-    rows = reports(spark, data_dir).select("report_id", "site_id", "report_date", "reported_at", "source").dropDuplicates(
-        ["report_id"]
+    pair = ["site_id", "report_date"]
+    rows = reports(spark, data_dir).select("report_id", *pair, "reported_at", "source").repartition(*pair)
+    rows = rows.dropDuplicates([*pair, "report_id"]).withColumn("delay", F.datediff(utc_date("reported_at"), "report_date"))
+    # everything up to here and the next two steps stay within the pair's partition
+    per_pair = rows.groupBy(*pair, source_name("source").alias("source")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("delay") > 1, 1)).alias("late"), F.max("delay").alias("delay")
     )
-    rows = rows.withColumn("delay", F.datediff(utc_date("reported_at"), "report_date")).withColumn(
-        "src", source_name("source")
-    )
-    restated = (
-        rows.groupBy("site_id", "report_date").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).drop("k")
-    )
-    flagged = rows.join(restated.withColumn("restated", F.lit(True)), ["site_id", "report_date"], "left")
-    pair = F.when(F.col("restated"), F.struct("site_id", "report_date"))
-    out = flagged.groupBy(F.col("src").alias("source")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("delay") > 1, 1)).alias("n_late"),
+    per_pair = per_pair.withColumn("restated", F.sum("n").over(Window.partitionBy(*pair)) > 1)
+    out = per_pair.groupBy("source").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum("late").alias("n_late"),
         F.max("delay").cast("int").alias("max_delay_days"),
-        F.countDistinct(pair).alias("n_restated"),
+        F.count(F.when(F.col("restated"), 1)).alias("n_restated"),
     )
     return out.select(
         "source", "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("share_late"), "max_delay_days", "n_restated"

@@ -136,13 +136,16 @@ UPSERT_COLUMNS = ["site_id", "report_date", "report_id", "reported_at", "region_
 
 def site_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge report batches into a table keyed by (site_id, report_date) where a later
-    (reported_at, report_id) replaces the stored row. The whole table is one batch
-    here; the merge gives the same table however the rows are batched."""
+    (reported_at, report_id) replaces the stored row: one batch per quarter of delivery,
+    in order. The merge gives the same table however the rows are batched."""
     target = work_path(spark, "site_report_upsert", fresh=True)
-    batch = reports(spark, data_dir).select(*UPSERT_COLUMNS)
+    rows = reports(spark, data_dir).select(*UPSERT_COLUMNS)
     month = F.date_format("report_date", "yyyy-MM")
-    merge_latest(spark, target, batch, list(EFFECTIVE_REPORT_KEY), list(EFFECTIVE_REPORT_ORDER), month)
-    return read_merged(spark, target, batch.schema).select(*UPSERT_COLUMNS)
+    quarter = F.date_trunc("quarter", "reported_at")
+    for (start,) in sorted(rows.select(quarter).distinct().collect()):
+        batch = rows.where(quarter == F.lit(start))
+        merge_latest(spark, target, batch, list(EFFECTIVE_REPORT_KEY), list(EFFECTIVE_REPORT_ORDER), month)
+    return read_merged(spark, target, rows.schema).select(*UPSERT_COLUMNS)
 
 
 UPSERT_SQL = """

@@ -8,10 +8,13 @@ aggregate is bounded by regions x days, not by the number of reports.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labspark.functions.codes import region_code, utc_date
+from labspark.operators.latest import effective_reports
 from labspark.operators.series import (
     backtest_forecast,
     fill_calendar,
@@ -31,6 +34,7 @@ from labspark.plans.common import (
     daily_by_region,
     effective,
     effective_by_region,
+    reports,
     sql_code,
 )
 
@@ -304,3 +308,99 @@ SELECT region_code, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
   CASE WHEN regr_slope(y, x) > 0 THEN ln(2) / regr_slope(y, x) END AS doubling_days
 FROM pts GROUP BY region_code HAVING count(*) >= 2 AND count(DISTINCT x) >= 2
 """
+
+
+# Relative infectiousness 1 to 14 days after infection, before it is scaled to sum to 1.
+INFECTIOUSNESS = [s * math.exp(-s / 2.5) for s in range(1, 15)]
+
+
+def region_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective reproduction number per region and day, from the eighth day of the span.
+
+    New cases of a week are compared with the infection pressure of the cases before them;
+    the estimate is the mean (and ``r_sd`` the standard deviation) under a gamma prior with
+    shape 1 and mean 5, so a region without cases stays at 5."""
+    daily = daily_by_region(spark, data_dir, "positives").select("region_code", "day", "positives")
+    full = fill_calendar(daily, "region_code", "day", SPAN_START, SPAN_DAYS)
+    full = full.withColumn("cases", F.greatest(F.coalesce("positives", F.lit(0)), F.lit(0)))
+    by_day = Window.partitionBy("region_code").orderBy("day")
+    week = by_day.rowsBetween(-6, Window.currentRow)
+    scale = sum(INFECTIOUSNESS)
+    pressure = sum(F.lag("cases", s, 0).over(by_day) * F.lit(w / scale) for s, w in enumerate(INFECTIOUSNESS, 1))
+    sums = full.withColumn("pressure", pressure).select(
+        "region_code", "day", F.sum("cases").over(week).alias("cases_7d"), F.sum("pressure").over(week).alias("pressure_7d")
+    )
+    rate = F.col("pressure_7d") + 0.2
+    return sums.where(F.col("day") >= F.lit(SPAN_START + dt.timedelta(days=7))).select(
+        "*", ((F.col("cases_7d") + 1) / rate).alias("r"), (F.sqrt(F.col("cases_7d") + 1) / rate).alias("r_sd")
+    )
+
+
+REPRODUCTION_SQL = f"""
+WITH {SQL_EFFECTIVE},
+daily AS (
+  SELECT {sql_code('region_code')} AS region_code, report_date AS day, sum(positives) AS p
+  FROM eff WHERE region_code IS NOT NULL GROUP BY 1, 2),
+c AS (
+  SELECT r.region_code, CAST(d AS DATE) AS day, CAST(greatest(coalesce(daily.p, 0), 0) AS BIGINT) AS cases
+  FROM (SELECT DISTINCT region_code FROM daily) r
+  CROSS JOIN generate_series(DATE '2020-03-01', DATE '2021-02-28', INTERVAL 1 DAY) t(d)
+  LEFT JOIN daily ON daily.region_code = r.region_code AND daily.day = CAST(d AS DATE)),
+w AS (SELECT s, s * exp(-s / 2.5) / sum(s * exp(-s / 2.5)) OVER () AS weight FROM range(1, 15) t(s)),
+p AS (
+  SELECT c.region_code, c.day + CAST(w.s AS INTEGER) AS day, sum(w.weight * c.cases) AS pressure
+  FROM c, w GROUP BY 1, 2),
+x AS (
+  SELECT c.region_code, c.day, CAST(sum(cases) OVER k AS BIGINT) AS cases_7d, sum(coalesce(pressure, 0)) OVER k AS pressure_7d
+  FROM c LEFT JOIN p USING (region_code, day)
+  WINDOW k AS (PARTITION BY c.region_code ORDER BY c.day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT *, (1 + cases_7d) / (0.2 + pressure_7d) AS r, sqrt(1 + cases_7d) / (0.2 + pressure_7d) AS r_sd
+FROM x WHERE day >= DATE '2020-03-08'
+"""
+
+
+NOWCAST_DAYS = 45
+
+
+def region_nowcast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2021, 3, 1)) -> DataFrame:
+    """Expected final positives of the 45 days before ``as_of`` (00:00 UTC) per region.
+
+    Older site days show which share of reports has arrived after how many days; what is known
+    of a recent day is divided by the share for its age. Old and recent days are read apart, so
+    each report goes through one aggregate only."""
+    start = dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)
+    rows = reports(spark, data_dir).where(F.col("reported_at") < F.lit(start))
+    first_recent = F.lit(as_of - dt.timedelta(days=NOWCAST_DAYS))
+
+    old = rows.where(F.col("report_date") < first_recent).groupBy("site_id", "report_date").agg(F.min("reported_at").alias("first"))
+    delay = F.datediff(utc_date("first"), "report_date")
+    shares = old.agg(F.array(*[F.avg((delay <= age).cast("int")) for age in range(NOWCAST_DAYS)]).alias("shares"))
+    shares = shares.select(F.posexplode("shares").alias("age", "completeness"))
+
+    recent = rows.where((F.col("report_date") >= first_recent) & (F.col("report_date") < F.lit(as_of)))
+    latest = effective_reports(recent, ["region_code", "positives"]).withColumn("region_code", region_code("region_code"))
+    known = latest.where(F.col("region_code").isNotNull()).groupBy("region_code", F.col("report_date").alias("day")).agg(
+        F.sum("positives").alias("known_positives")
+    )
+    known = known.withColumn("age", F.datediff(F.lit(as_of), "day") - 1)
+    return known.join(F.broadcast(shares), "age").select(
+        "region_code", "day", "known_positives", "completeness",
+        F.when(F.col("completeness") > 0, F.col("known_positives") / F.col("completeness")).alias("estimate"),
+    )
+
+
+NOWCAST_SQL = f"""
+WITH pairs AS (
+  SELECT site_id, report_date, region_code, positives, DATE '2021-03-01' - report_date - 1 AS age,
+         CAST(min(reported_at) OVER (PARTITION BY site_id, report_date) AT TIME ZONE 'UTC' AS DATE) - report_date AS delay
+  FROM site_reports WHERE reported_at < TIMESTAMPTZ '2021-03-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY site_id, report_date ORDER BY reported_at DESC, report_id DESC) = 1),
+shares AS (
+  SELECT a AS age, (SELECT avg(CASE WHEN delay <= a THEN 1.0 ELSE 0.0 END) FROM pairs WHERE age >= 45) AS completeness
+  FROM range(0, 45) t(a)),
+known AS (
+  SELECT {sql_code('region_code')} AS region_code, report_date AS day, age, CAST(sum(positives) AS BIGINT) AS known_positives
+  FROM pairs WHERE region_code IS NOT NULL GROUP BY 1, 2, 3)
+SELECT region_code, day, known_positives, completeness, known_positives / nullif(completeness, 0) AS estimate
+FROM known JOIN shares USING (age)
+"""

@@ -208,3 +208,19 @@ def author_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where(F.col("author") != "").groupBy("author").agg(
         F.countDistinct("paper_id").alias("n_articles"), F.countDistinct("country").alias("n_countries")
     )
+
+
+def cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works in the articles' reference lists and how many articles cite each.
+
+    Titles are compared by their words and numbers, so case, punctuation and spacing do not
+    split a work; references without a title are left out."""
+    refs = latest_articles(spark, data_dir, ("references",)).select("paper_id", F.explode("references").alias("r"))
+    words = F.regexp_extract_all(F.lower("r.title"), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    refs = refs.select("paper_id", F.array_join(words, " ").alias("work"), "r.year", F.lower(F.trim("r.venue")).alias("venue"))
+    return refs.where(F.col("work") != "").groupBy("work").agg(
+        F.countDistinct("paper_id").alias("n_articles"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.countDistinct("venue").alias("n_venues"),
+    )

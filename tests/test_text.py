@@ -94,3 +94,25 @@ def test_author_article_counts(spark, scale):
                 countries[name].add(c)
     want = [(n, len(p), len(countries[n])) for n, p in papers.items()]
     assert rows_of(text.author_article_counts(spark, data_dir(scale))) == sorted(want, key=repr)
+
+
+def test_cited_works_match_python(spark):
+    import unicodedata
+
+    from labspark.plans import text
+
+    d = data_dir("sf0.01")
+    works: dict[str, list] = {}
+    for paper, (doc, _) in brute.latest_articles(d).items():
+        for ref in (doc.get("bib_entries") or {}).values():
+            title = (ref.get("title") or "").lower()
+            kept = "".join(c if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd" else " " for c in title)
+            if kept.split():
+                works.setdefault(" ".join(kept.split()), []).append((paper, ref.get("year"), ref.get("venue")))
+    want = {}
+    for work, refs in works.items():
+        years = [int(y) for _, y, _ in refs if y is not None]
+        venues = {v.strip(" ").lower() for _, _, v in refs if v is not None}
+        want[work] = (len({p for p, _, _ in refs}), min(years, default=None), max(years, default=None), len(venues))
+    got = {r.work: (r.n_articles, r.first_year, r.last_year, r.n_venues) for r in text.cited_works(spark, d).collect()}
+    assert got and got == want
