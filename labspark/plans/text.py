@@ -128,8 +128,13 @@ def article_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term frequency times inverse document frequency per (article, term)."""
-    return tfidf(article_tokens(spark, data_dir), "paper_id", "tokens")
+    """Term frequency times inverse document frequency per (article, term).
+
+    Term, document and article counts each read the tokens, so these are written first and
+    the articles parsed once."""
+    tokens = work_path(spark, "article_tokens", fresh=True)
+    article_tokens(spark, data_dir).write.parquet(tokens)
+    return tfidf(spark.read.parquet(tokens), "paper_id", "tokens")
 
 
 def article_topics(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 0, top_terms: int = 10) -> DataFrame:

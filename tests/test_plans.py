@@ -9,6 +9,8 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
@@ -54,11 +56,27 @@ def test_rolling_mean_reads_reports_once_with_pruned_columns(spark):
     assert "note" not in schema and "age_band_counts" not in schema and "tests" not in schema
 
 
+def _single_partition(df) -> bool:
+    return "SinglePartition" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_single_partition_window_over_reports(spark):
+    whole = spark.range(0, 10, 1, 4).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert _single_partition(whole)
     for job in (series.region_rolling_positives, series.site_rebased_positives, series.report_step_index, regions.region_reporting_gaps):
-        plan = _plan(job(spark, data_dir("sf0.01")))
-        windows = re.findall(r"^\(\d+\) Window.*?\nArguments: (.*)$", plan, re.M | re.S)
-        assert "SinglePartition" not in plan, windows
+        assert not _single_partition(job(spark, data_dir("sf0.01")))
+
+
+def _scans(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan parquet")
+
+
+def test_inputs_are_read_once(spark):
+    d = data_dir("sf0.01")
+    assert _scans(indicators.indicator_wide(spark, d)) == 1
+    late = regions.late_report_profile(spark, d)
+    assert _scans(late) == 1
+    assert late._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
 
 
 def test_region_polygons_match_python(spark):

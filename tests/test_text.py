@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -97,13 +98,9 @@ def test_author_article_counts(spark, scale):
 
 
 def test_cited_works_match_python(spark):
-    import unicodedata
-
-    from labspark.plans import text
-
     d = data_dir("sf0.01")
     works: dict[str, list] = {}
-    for paper, (doc, _) in brute.latest_articles(d).items():
+    for paper, (_, doc) in brute.latest_articles(d).items():
         for ref in (doc.get("bib_entries") or {}).values():
             title = (ref.get("title") or "").lower()
             kept = "".join(c if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd" else " " for c in title)
