@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labspark.functions.articles import is_article, parse_articles, parse_json, utf8_text
+from labspark.functions.articles import article_text, is_article, parse_articles, parse_json, utf8_text
 from labspark.functions.bytes import first_bad_byte
 from labspark.functions.codes import folder_of, object_key
 from labspark.operators.latest import latest_by_key
@@ -266,6 +266,7 @@ def article_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         "title",
         "n_body_paragraphs",
         F.sha2("content", 256).alias("sha256"),
+        article_text().alias("text"),
     )
     arch = archives(spark, data_dir)
     members = regular_members(unpack_archives(arch, ["archive_id", "archive_path", "fetched_at"]))
@@ -284,6 +285,7 @@ def article_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         "title",
         "n_body_paragraphs",
         F.sha2("content", 256).alias("sha256"),
+        article_text().alias("text"),
     )
     return files.unionByName(from_arch)
 

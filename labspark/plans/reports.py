@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from labspark.functions.codes import region_code, source_name
 from labspark.operators.latest import EFFECTIVE_REPORT_KEY, EFFECTIVE_REPORT_ORDER, latest_by_key
+from labspark.operators.geo import locate_points
 from labspark.plans.common import counties, reports
 from labspark.session import table, work_path
 from labspark.sources.geo import parse_polygons
@@ -21,6 +22,18 @@ MEASURES = ["tests", "positives", "deaths", "hospitalized"]
 ISSUES = ["late", "negative_count", "positives_exceed_tests", "unknown_region", "unknown_site"]
 
 
+def site_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counties whose outlines hold each site, beside the region code that the site gives."""
+    regions = table(spark, data_dir, "regions").where(F.col("kind") == "county")
+    outlines = parse_polygons(regions.select("region_code", "geometry_type", "coordinates"))
+    sites = table(spark, data_dir, "sites").select(
+        "site_id", region_code("region_code").alias("given_code"), "longitude", "latitude"
+    )
+    return locate_points(sites, outlines).select(
+        "site_id", "given_code", "located_codes", F.array_contains("located_codes", F.col("given_code")).alias("agrees")
+    )
+
+
 def region_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region outlines as uniform polygon lists with bounding boxes."""
     regions = table(spark, data_dir, "regions").select("region_code", "geometry_type", "coordinates", "properties")

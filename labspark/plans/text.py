@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from labspark.functions.articles import article_text, parse_articles, tokenize
 from labspark.functions.codes import utc_date
 from labspark.operators.latest import latest_by_key
+from labspark.operators.search import search, write_search_index
 from labspark.operators.text import (
     embed_documents,
     known_counts,
@@ -30,6 +31,7 @@ from labspark.operators.text import (
     word_counts,
     word_vectors,
 )
+from labspark.plans.corpus import article_candidates
 from labspark.session import table, work_path
 
 
@@ -229,3 +231,17 @@ def cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("year").alias("last_year"),
         F.countDistinct("venue").alias("n_venues"),
     )
+
+
+QUESTIONS = ("incubation period of the virus", "Vaccine efficacy and safety", "mask transmission risk")
+
+
+def article_search(spark: SparkSession, data_dir: str, questions: tuple[str, ...] = QUESTIONS, k: int = 20) -> DataFrame:
+    """Index the newest text of every paper from both delivery routes and answer ``questions``
+    with the ``k`` best-matching papers each. The index stays under the shared folder."""
+    docs = latest_by_key(
+        article_candidates(spark, data_dir), ["paper_id"], ["time", "route_pref", "id", "pos"], cols=["title", "text"]
+    )
+    index = work_path(spark, "article_search", fresh=True)
+    write_search_index(docs, index)
+    return search(spark, index, questions, k)

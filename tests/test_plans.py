@@ -120,3 +120,31 @@ def test_region_trajectories_match_sql(spark):
     for code, pts in want.items():
         assert [(p.day, p.positives) for p in got[code].points] == sorted(pts)
         assert got[code].n_points == len(pts)
+
+
+def test_points_are_located_in_outlines(spark):
+    from labspark.operators.geo import locate_points
+    from labspark.sources.geo import parse_polygons
+
+    # made-up outlines: a square with a hole, and a triangle over its right half
+    square = "[[[0,0],[4,0],[4,4],[0,4],[0,0]],[[1,1],[2,1],[2,2],[1,2],[1,1]]]"
+    triangle = "[[[[2,0],[6,0],[2,4],[2,0]]]]"
+    outlines = spark.createDataFrame([("a", "Polygon", square), ("b", None, triangle)], "region_code string, geometry_type string, coordinates string")
+    cases = {
+        (0.5, 0.5): ["a"], (1.5, 1.5): [], (1.0, 1.5): ["a"], (3.0, 1.0): ["a", "b"], (3.0, 3.0): ["a", "b"], (3.5, 3.5): ["a"],
+        (4.0, 4.0): ["a"], (5.0, 0.0): ["b"], (5.0, 2.0): [], (-9.0, 1.0): [], (None, 1.0): None,
+    }
+    points = spark.createDataFrame([(x, y) for x, y in cases], "longitude double, latitude double")
+    got = {(r.longitude, r.latitude): r.located_codes for r in locate_points(points, parse_polygons(outlines)).collect()}
+    assert got == cases
+
+
+def test_every_site_is_looked_up(spark):
+    d = data_dir("sf0.01")
+    got = {r.site_id: r for r in reports.site_region_lookup(spark, d).collect()}
+    assert got.keys() == {s["site_id"] for s in brute.rows(d, "sites")}
+    boxes = {r.region_code: r for r in reports.region_polygons(spark, d).collect()}
+    for s in brute.rows(d, "sites"):
+        for code in got[s["site_id"]].located_codes or []:
+            b = boxes[code]
+            assert b.min_lon <= s["longitude"] <= b.max_lon and b.min_lat <= s["latitude"] <= b.max_lat

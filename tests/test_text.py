@@ -113,3 +113,29 @@ def test_cited_works_match_python(spark):
         want[work] = (len({p for p, _, _ in refs}), min(years, default=None), max(years, default=None), len(venues))
     got = {r.work: (r.n_articles, r.first_year, r.last_year, r.n_venues) for r in text.cited_works(spark, d).collect()}
     assert got and got == want
+
+
+def test_search_ranks_like_python(spark, scratch_dir):
+    from labspark.operators.search import search, write_search_index
+
+    texts = {p: brute.article_text(d) for p, (_, d) in brute.latest_articles(data_dir("sf0.001")).items()}
+    docs = {p: brute.tokens(t) for p, t in texts.items()}
+    common = [w for w, _ in Counter(w for t in docs.values() for w in set(t)).most_common(60)]
+    questions = [" ".join(common[-3:]).upper(), common[0], "zzzz"]
+    rows = [(p, None, t) for p, t in texts.items()]
+    write_search_index(spark.createDataFrame(rows, "paper_id string, title string, text string"), f"{scratch_dir}/index")
+    got = {(r["question"], r["rank"]): (r["paper_id"], round(r["score"], 9)) for r in search(spark, f"{scratch_dir}/index", questions, 5).collect()}
+
+    mean = sum(map(len, docs.values())) / len(docs)
+    want = {}
+    for q in questions:
+        scores = {}
+        for term in set(brute.tokens(q)):
+            df = sum(term in t for t in docs.values())
+            for p, t in docs.items():
+                if tf := t.count(term):
+                    weight = math.log(1 + (len(docs) - df + 0.5) / (df + 0.5))
+                    scores[p] = scores.get(p, 0) + weight * 2.2 * tf / (tf + 0.3 + 0.9 * len(t) / mean)
+        for rank, (p, score) in enumerate(sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:5], 1):
+            want[q, rank] = (p, round(score, 9))
+    assert len(want) == 10 and got == want
