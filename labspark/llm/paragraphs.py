@@ -4,17 +4,22 @@ Signatures are cut into bands, so many that two paragraphs at the similarity thr
 one. Paragraphs that share a band form candidate groups; only their texts are read again, and
 inside a group word shingles are compared exactly. Equal paragraphs are one row until the end, and
 links are kept as spanning forests, so a passage in a third of all documents is no burden.
+
+A passage can also stand in the middle of paragraphs that are otherwise different. Runs of words
+inside paragraphs are therefore compared too. They start where a shingle's hash is the smallest of its
+neighbourhood, so copies of a passage have the same runs wherever they stand.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labspark.llm.common import stored, texts
@@ -22,6 +27,7 @@ from labspark.llm.components import connected_components, merge_labels
 from labspark.session import ship_package
 
 SHINGLE = 5
+RUN = 40  # words, a multiple of SHINGLE
 
 
 def tuned_bands(threshold: float, rows: int = 4, recall: float = 0.999) -> int:
@@ -30,11 +36,33 @@ def tuned_bands(threshold: float, rows: int = 4, recall: float = 0.999) -> int:
 
 
 def shingle_hashes(words: list[str]) -> np.ndarray:
-    """Distinct hashes of the word shingles; all words are one shingle if they are fewer."""
+    """Hashes of the word shingles in order; all words are one shingle if they are fewer."""
     import xxhash
 
     parts = zip(*(words[i:] for i in range(SHINGLE))) if len(words) >= SHINGLE else [words]
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, map(" ".join, parts)), np.uint64))
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(" ".join, parts)), np.uint64)
+
+
+def word_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and keys of runs of RUN words, given a paragraph's shingle hashes in order.
+
+    Any ``min_words + 1`` words in a row hold at least one whole run, chosen by these words alone.
+    Equal runs of one paragraph count once."""
+    starts = len(hashes) + SHINGLE - RUN
+    reach = min(max(min_words + 2 - RUN, 1), starts)
+    nearby = np.lib.stride_tricks.sliding_window_view(hashes[:starts], reach)
+    first = np.unique(nearby.argmin(1) + np.arange(len(nearby)))
+    keys = np.zeros(len(first), np.uint64)
+    for i in range(0, RUN, SHINGLE):
+        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes[first + i]
+    keys, at = np.unique(keys, return_index=True)
+    return first[at], keys
+
+
+def word_bounds(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``line`` starts and ends, in code points."""
+    bounds = np.array([m.span() for m in re.finditer(r"\S+", line)])
+    return bounds[:, 0], bounds[:, 1]
 
 
 def band_keys(hashes: np.ndarray, multipliers: np.ndarray, rows: int) -> np.ndarray:
@@ -67,7 +95,8 @@ def similar_links(sets: list[np.ndarray], cut: int | None, threshold: float) ->
 
 def paragraph_signatures(docs: DataFrame, min_words: int, threshold: float, rows: int = 4) -> DataFrame:
     """``doc_id, paragraph, start, length, digest, bands`` for each line of at least ``min_words``
-    words. ``start`` and ``length`` count code points; equal digests mean equal lower-cased words."""
+    words, and the keys, starts and lengths of its runs of words. Starts and lengths count code
+    points; equal digests mean equal lower-cased words."""
     ship_package(docs.sparkSession)
     draws = np.random.default_rng(7).integers(1, 2**63, tuned_bands(threshold, rows) * rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -81,18 +110,25 @@ def paragraph_signatures(docs: DataFrame, min_words: int, threshold: float, rows
                 for i, line in enumerate(text.as_py().split("\n")):
                     words = line.lower().split()
                     if len(words) >= min_words:
-                        keys = band_keys(shingle_hashes(words), draws, rows).view(np.int64)
-                        out.append((doc_id, i, start, len(line), xxhash.xxh3_128_hexdigest(" ".join(words)), keys))
+                        hashes = shingle_hashes(words)
+                        keys = band_keys(np.unique(hashes), draws, rows).view(np.int64)
+                        first, runs = word_runs(hashes, min_words)
+                        begins, ends = word_bounds(line)
+                        begins, ends = begins[first], ends[first + RUN - 1]
+                        digest = xxhash.xxh3_128_digest(" ".join(words))
+                        out.append((doc_id, i, start, len(line), digest, keys, runs.view(np.int64), start + begins, ends - begins))
                     start += len(line) + 1
-            columns = list(zip(*out)) or [[]] * 6
+            columns = list(zip(*out)) or [[]] * len(names)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
     docs = texts(docs)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "paragraph", "start", "length", "digest", "bands"]
-    kinds = [pa.string() if kind == "string" else pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string(), pa.list_(pa.int64())]
+    names = ["doc_id", "paragraph", "start", "length", "digest", "bands", "runs", "run_starts", "run_lengths"]
+    kinds = [pa.string() if kind == "string" else pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 4]
     return docs.withColumn("doc_id", F.col("doc_id").cast("string" if kind == "string" else "long")).mapInArrow(
-        run, f"doc_id {'string' if kind == 'string' else 'long'}, paragraph int, start long, length long, digest string, bands array<long>"
+        run,
+        f"doc_id {'string' if kind == 'string' else 'long'}, paragraph int, start long, length long, "
+        "digest binary, bands array<long>, runs array<long>, run_starts array<long>, run_lengths array<long>",
     )
 
 
@@ -110,7 +146,7 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, threshold: float, b
     own = F.pmod(F.xxhash64("digest"), F.col("parts"))
     several = F.transform(
         F.sequence(F.lit(0), F.col("parts") - 1),
-        lambda o: F.struct(F.concat_ws("-", "component", F.least(o, own), F.greatest(o, own)).alias("task"), (own > o).alias("right")),
+        lambda o: F.struct(F.concat_ws("-", F.hex("component"), F.least(o, own), F.greatest(o, own)).alias("task"), (own > o).alias("right")),
     )
     alone = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(lots)).cast("string").alias("task"), F.lit(False).alias("right")))
     tasks = groups.join(sizes, "component").select(
@@ -127,7 +163,7 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, threshold: float, b
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["component", "right"], kind="stable")
         names, found = frame["digest"].to_numpy(), []
-        sets = [shingle_hashes(line.lower().split()) for line in frame["line"]]
+        sets = [np.unique(shingle_hashes(line.lower().split())) for line in frame["line"]]
         edges = np.flatnonzero(np.diff(pd.factorize(frame["component"])[0], prepend=-1, append=-1))
         right = frame["right"].to_numpy(bool)
         for x, y in zip(edges, edges[1:]):
@@ -136,18 +172,54 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, threshold: float, b
             found.append(pd.DataFrame({"a": names[x + a], "b": names[x + b]}))
         return pd.concat(found)
 
-    links = tasks.join(lines, "digest").groupBy("task").applyInPandas(compare, "a string, b string")
+    links = tasks.join(lines, "digest").groupBy("task").applyInPandas(compare, "a binary, b binary")
     return connected_components(links)
 
 
-def repeated_paragraphs(docs: DataFrame, min_words: int = 50, threshold: float = 0.8) -> DataFrame:
-    """Every line of at least ``min_words`` words that another line repeats, exactly or nearly:
+def repeated_runs(found: DataFrame, removed: DataFrame) -> DataFrame:
+    """Passages that different documents share inside paragraphs which are not in ``removed``
+    (``doc_id, paragraph``), with the columns of repeated_passages().
+
+    ``found`` has the rows of paragraph_signatures(). Overlapping runs are one passage."""
+    runs = found.select("doc_id", "paragraph", F.explode(F.arrays_zip("runs", "run_starts", "run_lengths")).alias("r")).select(
+        F.col("r.runs").alias("run"), "doc_id", "paragraph", F.col("r.run_starts").alias("start"), F.col("r.run_lengths").alias("length")
+    )
+    several = F.min("doc_id") != F.max("doc_id")
+    shared = runs.groupBy("run").agg(several.alias("several")).where("several").select("run")
+    runs = stored(runs.join(shared, "run").join(removed, ["doc_id", "paragraph"], "left_anti"), "runs")
+    first = runs.groupBy("run").agg(
+        F.min(F.struct("doc_id", "paragraph")).alias("keep"), F.count(F.lit(1)).alias("group_size"), several.alias("several")
+    )
+    kept = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("paragraph") == F.col("keep.paragraph"))
+    met = runs.join(first.where("several"), "run").withColumn("kept", kept).withColumn("end", F.col("start") + F.col("length"))
+    line = Window.partitionBy("doc_id", "paragraph", "kept").orderBy("start", "end")
+    before = F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    met = met.withColumn("fresh", F.when(F.col("start") <= before, 0).otherwise(1)).withColumn("passage", F.sum("fresh").over(line))
+    return (
+        met.groupBy("doc_id", "paragraph", "kept", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("keep").alias("keep"), F.max("group_size").alias("group_size"))
+        .select(
+            "doc_id", "paragraph", "start", (F.col("end") - F.col("start")).alias("length"),
+            F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.paragraph").alias("keep_paragraph"), "group_size", "kept",
+        )
+    )
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0.8) -> DataFrame:
+    """Every passage of more than ``min_words`` words that repeats, exactly or nearly:
     ``doc_id, paragraph, start, length, keep_doc_id, keep_paragraph, group_size, kept``.
 
-    Lines are similar from a Jaccard similarity of ``threshold`` of their five-word shingles,
-    lower-cased; groups are connected over similar lines. The first line by (doc_id, paragraph)
-    of a group is kept, the others are for removal. Documents without repeats do not appear. Null texts
-    count as empty, rows with a null id are left out, and other columns are ignored."""
+    Whole lines of ``min_words`` words or more are similar from a Jaccard similarity of ``threshold`` of
+    their five-word shingles, lower-cased; groups are connected over similar lines. The first line by
+    (doc_id, paragraph) of a group is kept, the others are for removal. In lines that stay, words
+    that another document has in the same order are a passage of their own: each of more than
+    ``min_words`` words is found, shorter ones from RUN words on may be. Its span is made of whole runs, so
+    some words at either end can be missing. ``start`` and ``length`` count code points of the text.
+
+    Documents without repeats do not appear. Null texts count as empty, rows with a null id
+    are left out, and other columns are ignored."""
+    if min_words < RUN:
+        raise ValueError(f"min_words must be {RUN} or more")
     docs = docs.where(F.col("doc_id").isNotNull())
     found = stored(paragraph_signatures(docs, min_words, threshold), "paragraphs")
     at = F.struct("doc_id", "paragraph", "start", "length")
@@ -160,8 +232,10 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 50, threshold: float =
     groups = stored(groups, "groups")
     kept = groups.groupBy("component").agg(F.min("first").alias("keep"), F.sum("n").alias("group_size")).where("group_size > 1")
     removal = groups.join(kept, "component").select("digest", "keep", "group_size")
-    return found.join(removal, "digest").select(
+    lines = found.drop("bands", "runs", "run_starts", "run_lengths").join(removal, "digest").select(
         "doc_id", "paragraph", "start", "length",
         F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.paragraph").alias("keep_paragraph"), "group_size",
         ((F.col("doc_id") == F.col("keep.doc_id")) & (F.col("paragraph") == F.col("keep.paragraph"))).alias("kept"),
     )
+    lines = stored(lines, "repeated")
+    return lines.unionByName(repeated_runs(found, lines.where("NOT kept").select("doc_id", "paragraph")))

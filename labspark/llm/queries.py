@@ -86,5 +86,5 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paragraph of 50 words or more that repeats, exactly or nearly, with the one to keep."""
-    return paragraphs.repeated_paragraphs(table(spark, data_dir, "documents"))
+    """Every passage of more than 50 words that repeats, exactly or nearly, with the one to keep."""
+    return paragraphs.repeated_passages(table(spark, data_dir, "documents"))

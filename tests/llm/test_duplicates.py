@@ -73,17 +73,41 @@ def test_repeated_paragraphs_find_every_similar_pair(spark):
                 passage[draw.randrange(60)] = "edit"
             own.insert(draw.randrange(2), passage)
         rows.append((i, "\n".join(" ".join(w) for w in own)))
-        lines += [(i, j, paragraphs.shingle_hashes(w)) for j, w in enumerate(own) if len(w) >= 50]
+        lines += [(i, j, np.unique(paragraphs.shingle_hashes(w))) for j, w in enumerate(own) if len(w) >= 50]
     pairs = [(a, b) for a, x in enumerate(lines) for b, y in enumerate(lines) if a < b and len(np.intersect1d(x[2], y[2])) >= 0.8 * len(np.union1d(x[2], y[2]))]
     label = merge_labels(np.arange(len(lines)), *np.array(pairs).T)
     counts = np.bincount(label)
     wanted = {lines[i][:2]: lines[label[i]][:2] for i in range(len(lines)) if counts[label[i]] > 1}
-    found = paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r["doc_id"], r["paragraph"]): (r["keep_doc_id"], r["keep_paragraph"]) for r in found} == wanted
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     texts = dict(rows)
+    inside = [r for r in found if r["length"] < len(texts[r["doc_id"]].split("\n")[r["paragraph"]])]
+    found = [r for r in found if r not in inside]
+    assert {(r["doc_id"], r["paragraph"]): (r["keep_doc_id"], r["keep_paragraph"]) for r in found} == wanted
     assert all(texts[r["doc_id"]][r["start"] :][: r["length"]] == texts[r["doc_id"]].split("\n")[r["paragraph"]] for r in found)
 
 
+def test_passages_inside_other_paragraphs_are_found(spark):
+    draw = random.Random(8)
+    line = lambda n: [f"W{draw.randrange(5000)}" for _ in range(n)]
+    passages = [line(n) for n in (51, 51, 51, 52, 55, 60, 80, 140)]
+    texts, planted = {}, {}
+    for i in range(80):
+        text = line(draw.randrange(60, 300))
+        if i % 2:
+            planted[i] = i // 2 % len(passages)
+            at = draw.randrange(len(text))
+            text[at:at] = passages[planted[i]]
+        texts[i] = "short line\n" + draw.choice([" ", "  ", "\t"]).join(text)
+    found = paragraphs.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found} == set(planted)
+    for r in found:
+        words = texts[r["doc_id"]][r["start"] :][: r["length"]].split()
+        passage = passages[planted[r["doc_id"]]]
+        assert len(words) >= paragraphs.RUN and " ".join(words) in " ".join(passage)
+        assert r["keep_doc_id"] == min(i for i, p in planted.items() if p == planted[r["doc_id"]])
+        assert r["kept"] == (r["doc_id"] == r["keep_doc_id"]) and r["group_size"] == 5 and r["paragraph"] == 1
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     draw = random.Random(6)
     base = [f"w{i}" for i in range(80)]

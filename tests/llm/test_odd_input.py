@@ -55,6 +55,6 @@ def test_empty_table(spark, name):
 
 
 def test_paragraphs_of_empty_and_odd_tables(spark):
-    assert paragraphs.repeated_paragraphs(documents(spark, [])).collect() == []
-    found = paragraphs.repeated_paragraphs(documents(spark, [*TEXTS, "word " * 60_000]))
+    assert paragraphs.repeated_passages(documents(spark, [])).collect() == []
+    found = paragraphs.repeated_passages(documents(spark, [*TEXTS, "word " * 60_000]))
     assert sorted((r["doc_id"], r["kept"]) for r in found.collect()) == [(5, True), (9, False)]
