@@ -21,7 +21,6 @@ from labspark.operators.latest import latest_by_key
 from labspark.operators.search import search, write_search_index
 from labspark.operators.text import (
     embed_documents,
-    known_counts,
     map_documents,
     similar_words as nearest_words,
     tfidf,
@@ -122,11 +121,8 @@ def similar_words(spark: SparkSession, data_dir: str, probes: list[str] | None =
 
 def article_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article as the mean of its word vectors (unknown words count in the mean)."""
-    model = word2vec_model(spark, data_dir)
-    toks = article_tokens(spark, data_dir)
-    emb = embed_documents(toks.select("paper_id", "tokens"), "tokens", model)
-    known = known_counts(toks, "paper_id", "tokens", word_vectors(model))
-    return emb.join(known, "paper_id").select("paper_id", "n_known", "vector")
+    vectors = word_vectors(word2vec_model(spark, data_dir))
+    return embed_documents(article_tokens(spark, data_dir), "paper_id", "tokens", vectors)
 
 
 def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,25 +182,30 @@ SUMMARY_TYPE = T.StructType(
 )
 
 
-def article_size_stats(tokens, abstract, body, text) -> dict:
+def article_size_stats(tokens, n_paragraphs: int, n_chars: int) -> dict:
     """Size statistics of one article (the per-article function of
     :func:`article_summary_map`)."""
-    toks = list(tokens) if tokens is not None else []
-    longest = min(toks, key=lambda t: (-len(t), t)) if toks else None
-    n_par = (len(abstract) if abstract is not None else 0) + (len(body) if body is not None else 0)
+    distinct = set(tokens)
     return {
-        "n_tokens": len(toks),
-        "n_distinct": len(set(toks)),
-        "longest": longest,
-        "n_paragraphs": n_par,
-        "n_chars": len(text) if text is not None else 0,
+        "n_tokens": len(tokens),
+        "n_distinct": len(distinct),
+        "longest": min(distinct, key=lambda t: (-len(t), t), default=None),
+        "n_paragraphs": n_paragraphs,
+        "n_chars": n_chars,
     }
 
 
 def article_summary_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A per-article Python function applied to every article, keeping its key."""
-    a = articles(spark, data_dir)
-    return map_documents(a, ["tokens", "abstract_texts", "body_texts", "text"], article_size_stats, SUMMARY_TYPE, ["paper_id"])
+    """A per-article Python function applied to every article, keeping its key. Only the
+    tokens go to Python; what Spark can count, it counts."""
+    count = lambda paragraphs: F.coalesce(F.size(paragraphs), F.lit(0))
+    a = articles(spark, data_dir).select(
+        "paper_id",
+        F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"),
+        (count("abstract_texts") + count("body_texts")).alias("n_paragraphs"),
+        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
+    )
+    return map_documents(a, ["tokens", "n_paragraphs", "n_chars"], article_size_stats, SUMMARY_TYPE, ["paper_id"])
 
 
 def author_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,12 @@ import math
 import unicodedata
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import brute
 from conftest import data_dir, rows_of
+from labspark.operators.text import embed_documents
 from labspark.plans import text
 
 SCALES = ["sf0.01", "odd"]
@@ -139,3 +141,17 @@ def test_search_ranks_like_python(spark, scratch_dir):
         for rank, (p, score) in enumerate(sorted(scores.items(), key=lambda s: (-s[1], s[0]))[:5], 1):
             want[q, rank] = (p, round(score, 9))
     assert len(want) == 10 and got == want
+
+
+def test_document_vectors_are_means_over_all_tokens(spark):
+    vectors = {"virus": [1.0, -2.0, 0.5], "mask": [0.25, 4.0, 0.0]}
+    docs = {"a": ["virus", "mask", "virus", "other"], "b": ["other"], "c": [], "d": ["mask"] * 3}
+    found = embed_documents(
+        spark.createDataFrame(list(docs.items()), "id string, tokens array<string>"), "id", "tokens",
+        spark.createDataFrame(list(vectors.items()), "word string, vector array<double>"),
+    ).collect()
+    assert len(found) == len(docs)
+    for r in found:
+        known = [vectors[t] for t in docs[r["id"]] if t in vectors]
+        want = np.sum([[0.0] * 3, *known], axis=0) / max(len(docs[r["id"]]), 1)
+        assert r["n_known"] == len(known) and np.allclose(r["vector"], want)
