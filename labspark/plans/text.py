@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from labspark.functions.articles import article_text, parse_articles, tokenize
 from labspark.functions.codes import utc_date
 from labspark.operators.latest import latest_by_key
+from labspark.operators.network import collaboration_rank
 from labspark.operators.search import search, write_search_index
 from labspark.operators.text import (
     embed_documents,
@@ -208,12 +209,22 @@ def article_summary_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_documents(a, ["tokens", "n_paragraphs", "n_chars"], article_size_stats, SUMMARY_TYPE, ["paper_id"])
 
 
-def author_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles and distinct affiliation countries per normalized author name."""
+def article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``paper_id, author, country`` for each named author of each article."""
     a = latest_articles(spark, data_dir, ("authors",)).select("paper_id", F.explode("authors").alias("au"))
     name = F.trim(F.concat_ws(" ", F.lower(F.trim("au.first")), F.lower(F.trim("au.last"))))
-    rows = a.select("paper_id", name.alias("author"), F.col("au.affiliation.location.country").alias("country"))
-    return rows.where(F.col("author") != "").groupBy("author").agg(
+    return a.select("paper_id", name.alias("author"), F.col("au.affiliation.location.country").alias("country")).where(F.col("author") != "")
+
+
+def author_collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors by their standing in the co-author network: number of co-authors and PageRank."""
+    ranks = collaboration_rank(article_authors(spark, data_dir), "paper_id", "author")
+    return ranks.withColumnRenamed("n_linked", "n_coauthors")
+
+
+def author_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles and distinct affiliation countries per normalized author name."""
+    return article_authors(spark, data_dir).groupBy("author").agg(
         F.countDistinct("paper_id").alias("n_articles"), F.countDistinct("country").alias("n_countries")
     )
 

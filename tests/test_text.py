@@ -155,3 +155,24 @@ def test_document_vectors_are_means_over_all_tokens(spark):
         known = [vectors[t] for t in docs[r["id"]] if t in vectors]
         want = np.sum([[0.0] * 3, *known], axis=0) / max(len(docs[r["id"]]), 1)
         assert r["n_known"] == len(known) and np.allclose(r["vector"], want)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_author_collaboration_rank_solves_its_equation(spark, scale):
+    papers: dict[str, set] = {}
+    for r in text.article_authors(spark, data_dir(scale)).collect():
+        papers.setdefault(r["paper_id"], set()).add(r["author"])
+    names = sorted(set().union(*papers.values()))
+    at = {n: i for i, n in enumerate(names)}
+    links = np.zeros((len(names), len(names)))
+    for authors in papers.values():
+        own = [at[a] for a in authors]
+        links[np.ix_(own, own)] += 1
+    np.fill_diagonal(links, 0)
+    weight = links.sum(0)
+    step = np.where(weight > 0, links / np.maximum(weight, 1), 1 / len(names))
+    want = np.linalg.solve(np.eye(len(names)) - 0.85 * step, np.full(len(names), 0.15 / len(names)))
+    found = {r["author"]: r for r in text.author_collaboration_rank(spark, data_dir(scale)).collect()}
+    assert sorted(found) == names
+    assert [found[n]["n_coauthors"] for n in names] == (links > 0).sum(0).tolist()
+    assert np.allclose([found[n]["score"] for n in names], want, rtol=0.001, atol=0)
