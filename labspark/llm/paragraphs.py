@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from labspark.session import ship_package
 
 SHINGLE = 5
 RUN = 40  # words, a multiple of SHINGLE
+RUN_PARTS = np.arange(0, RUN, SHINGLE)
+RUN_FACTORS = np.random.default_rng(11).integers(1, 2**63, len(RUN_PARTS), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def tuned_bands(threshold: float, rows: int = 4, recall: float = 0.999) -> int:
@@ -50,17 +53,21 @@ def word_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarra
     Equal runs of one paragraph count once."""
     starts = len(hashes) + SHINGLE - RUN
     reach = min(max(min_words + 2 - RUN, 1), starts)
-    nearby = np.lib.stride_tricks.sliding_window_view(hashes[:starts], reach)
-    first = np.unique(nearby.argmin(1) + np.arange(len(nearby)))
-    keys = np.zeros(len(first), np.uint64)
-    for i in range(0, RUN, SHINGLE):
-        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + hashes[first + i]
+    # a run starts where a hash is the least of some stretch of `reach` starts
+    least = np.zeros(starts + reach - 1, np.uint64)
+    least[reach - 1 : starts] = reduce(np.minimum, (hashes[i : starts - reach + 1 + i] for i in range(reach)))
+    first = np.flatnonzero(hashes[:starts] == reduce(np.maximum, (least[i : i + starts] for i in range(reach))))
+    keys = (hashes[first[:, None] + RUN_PARTS] * RUN_FACTORS).sum(1, np.uint64)
     keys, at = np.unique(keys, return_index=True)
     return first[at], keys
 
 
 def word_bounds(line: str) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of ``line`` starts and ends, in code points."""
+    sizes = np.fromiter(map(len, line.split()), np.int64)
+    ends = np.cumsum(sizes + 1) - 1
+    if ends[-1] == len(line):  # one character between words and none around them
+        return ends - sizes, ends
     bounds = np.array([m.span() for m in re.finditer(r"\S+", line)])
     return bounds[:, 0], bounds[:, 1]
 
