@@ -5,15 +5,15 @@ one. Paragraphs that share a band form candidate groups; only their texts are re
 inside a group word shingles are compared exactly. Equal paragraphs are one row until the end, and
 links are kept as spanning forests, so a passage in a third of all documents is no burden.
 
-A passage can also stand in the middle of paragraphs that are otherwise different. Runs of words
-inside paragraphs are therefore compared too. They start where a shingle's hash is the smallest of its
-neighbourhood, so copies of a passage have the same runs wherever they stand.
+A passage can also stand in the middle of paragraphs that are otherwise different, or go over several
+short lines. Runs of words are therefore compared too, over the whole text and across its line breaks. They
+start where a shingle's hash is the smallest of its neighbourhood, so copies of a passage have the
+same runs wherever they stand and however their lines are wrapped.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -31,6 +31,7 @@ SHINGLE = 5
 RUN = 40  # words, a multiple of SHINGLE
 RUN_PARTS = np.arange(0, RUN, SHINGLE)
 RUN_FACTORS = np.random.default_rng(11).integers(1, 2**63, len(RUN_PARTS), np.uint64) * np.uint64(2) + np.uint64(1)
+SPACE = np.array([chr(i).isspace() for i in range(0x3002)])  # no white space comes after U+3000
 
 
 def tuned_bands(threshold: float, rows: int = 4, recall: float = 0.999) -> int:
@@ -47,10 +48,10 @@ def shingle_hashes(words: list[str]) -> np.ndarray:
 
 
 def word_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and keys of runs of RUN words, given a paragraph's shingle hashes in order.
+    """First words and keys of runs of RUN words, given a text's shingle hashes in order.
 
     Any ``min_words + 1`` words in a row hold at least one whole run, chosen by these words alone.
-    Equal runs of one paragraph count once."""
+    Equal runs of one text count once."""
     starts = len(hashes) + SHINGLE - RUN
     reach = min(max(min_words + 2 - RUN, 1), starts)
     # a run starts where a hash is the least of some stretch of `reach` starts
@@ -62,14 +63,13 @@ def word_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarra
     return first[at], keys
 
 
-def word_bounds(line: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word of ``line`` starts and ends, in code points."""
-    sizes = np.fromiter(map(len, line.split()), np.int64)
-    ends = np.cumsum(sizes + 1) - 1
-    if ends[-1] == len(line):  # one character between words and none around them
-        return ends - sizes, ends
-    bounds = np.array([m.span() for m in re.finditer(r"\S+", line)])
-    return bounds[:, 0], bounds[:, 1]
+def word_bounds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of ``text`` starts and ends, and where its line breaks are, in code points."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = ~SPACE[np.minimum(codes, len(SPACE) - 1)]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2], np.flatnonzero(codes == ord("\n"))
 
 
 def band_keys(hashes: np.ndarray, multipliers: np.ndarray, rows: int) -> np.ndarray:
@@ -101,9 +101,10 @@ def similar_links(sets: list[np.ndarray], cut: int | None, threshold: float) ->
 
 
 def paragraph_signatures(docs: DataFrame, min_words: int, threshold: float, rows: int = 4) -> DataFrame:
-    """``doc_id, paragraph, start, length, digest, bands`` for each line of at least ``min_words``
-    words, and the keys, starts and lengths of its runs of words. Starts and lengths count code
-    points; equal digests mean equal lower-cased words."""
+    """``doc_id, paragraph, start, length, word, words, digest, bands`` for each line of at least
+    ``min_words`` words, and one row without these columns for each text of as many words: the keys of its runs, their
+    first words, the lines these are in, and where runs start and end. Starts, lengths and ends count
+    code points of the text, ``word`` is the line's first word; equal digests mean equal lower-cased words."""
     ship_package(docs.sparkSession)
     draws = np.random.default_rng(7).integers(1, 2**63, tuned_bands(threshold, rows) * rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -113,29 +114,36 @@ def paragraph_signatures(docs: DataFrame, min_words: int, threshold: float, rows
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                start = 0
-                for i, line in enumerate(text.as_py().split("\n")):
-                    words = line.lower().split()
-                    if len(words) >= min_words:
-                        hashes = shingle_hashes(words)
-                        keys = band_keys(np.unique(hashes), draws, rows).view(np.int64)
-                        first, runs = word_runs(hashes, min_words)
-                        begins, ends = word_bounds(line)
-                        begins, ends = begins[first], ends[first + RUN - 1]
-                        digest = xxhash.xxh3_128_digest(" ".join(words))
-                        out.append((doc_id, i, start, len(line), digest, keys, runs.view(np.int64), start + begins, ends - begins))
-                    start += len(line) + 1
+                text = text.as_py()
+                words = text.lower().split()
+                if len(words) < min_words:
+                    continue
+                hashes = shingle_hashes(words)
+                begins, ends, breaks = word_bounds(text)
+                lines = np.concatenate([[0], breaks + 1, [len(text) + 1]])
+                first = np.searchsorted(begins, lines)
+                for i in np.flatnonzero(np.diff(first) >= min_words):
+                    a, b = first[i], first[i + 1]
+                    keys = band_keys(np.unique(hashes[a : b - SHINGLE + 1]), draws, rows).view(np.int64)
+                    digest = xxhash.xxh3_128_digest(" ".join(words[a:b]))
+                    out.append((doc_id, i, lines[i], lines[i + 1] - 1 - lines[i], a, b - a, digest, keys, *[None] * 5))
+                at, runs = word_runs(hashes, min_words)
+                places = at, np.searchsorted(breaks, begins[at]), begins[at], ends[at + RUN - 1]
+                out.append((doc_id, *[None] * 7, runs.view(np.int64), *(p.astype(np.int32) for p in places)))
             columns = list(zip(*out)) or [[]] * len(names)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
     docs = texts(docs)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "paragraph", "start", "length", "digest", "bands", "runs", "run_starts", "run_lengths"]
-    kinds = [pa.string() if kind == "string" else pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 4]
-    return docs.withColumn("doc_id", F.col("doc_id").cast("string" if kind == "string" else "long")).mapInArrow(
+    kind = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "long"
+    names = ["doc_id", "paragraph", "start", "length", "word", "words", "digest", "bands", "runs", "run_words", "run_paragraphs", "run_starts", "run_ends"]
+    kinds = [
+        pa.string() if kind == "string" else pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(),
+        *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 4,
+    ]
+    return docs.withColumn("doc_id", F.col("doc_id").cast(kind)).mapInArrow(
         run,
-        f"doc_id {'string' if kind == 'string' else 'long'}, paragraph int, start long, length long, "
-        "digest binary, bands array<long>, runs array<long>, run_starts array<long>, run_lengths array<long>",
+        f"doc_id {kind}, paragraph int, start long, length long, word int, words int, digest binary, bands array<long>, "
+        "runs array<long>, run_words array<int>, run_paragraphs array<int>, run_starts array<int>, run_ends array<int>",
     )
 
 
@@ -183,28 +191,55 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, threshold: float, b
     return connected_components(links)
 
 
+def outside_lines(runs: DataFrame, removed: DataFrame) -> DataFrame:
+    """``runs`` without what lies in the lines ``removed``; runs that have no words left are left out.
+
+    A removed line has at least as many words as a run, so it covers the run's beginning, its end or all of it."""
+    line = F.struct(
+        "paragraph", "start", (F.col("start") + F.col("length")).alias("end"), "word", (F.col("word") + F.col("words")).alias("next_word")
+    )
+    rows = runs.unionByName(removed.select("doc_id", "word", line.alias("line")), allowMissingColumns=True)
+    text, so_far = Window.partitionBy("doc_id"), (Window.unboundedPreceding, Window.currentRow)
+    latest = F.last("line", ignorenulls=True)
+    rows = rows.withColumn("above", latest.over(text.orderBy("word", F.col("run").isNotNull()).rowsBetween(*so_far)))
+    rows = rows.withColumn("below", latest.over(text.orderBy(F.desc("word"), F.col("run").isNull()).rowsBetween(*so_far)))
+    begun, cut = F.col("above.next_word") > F.col("word"), F.col("below.word") < F.col("word") + RUN
+    left = F.when(begun, F.col("above.next_word")).otherwise(F.col("word"))
+    right = F.when(cut, F.col("below.word")).otherwise(F.col("word") + RUN)
+    return rows.where(F.col("run").isNotNull() & (left < right)).select(
+        "run", "doc_id", "word",
+        F.when(begun, F.col("above.paragraph") + 1).otherwise(F.col("paragraph")).alias("paragraph"),
+        F.when(begun, F.col("above.end") + 1).otherwise(F.col("start")).alias("start"),
+        F.when(cut, F.col("below.start") - 1).otherwise(F.col("end")).alias("end"),
+    )
+
+
 def repeated_runs(found: DataFrame, removed: DataFrame) -> DataFrame:
-    """Passages that different documents share inside paragraphs which are not in ``removed``
-    (``doc_id, paragraph``), with the columns of repeated_passages().
+    """Passages that different documents share outside the lines ``removed``, with the columns of
+    repeated_passages().
 
-    ``found`` has the rows of paragraph_signatures(). Overlapping runs are one passage."""
-    runs = found.select("doc_id", "paragraph", F.explode(F.arrays_zip("runs", "run_starts", "run_lengths")).alias("r")).select(
-        F.col("r.runs").alias("run"), "doc_id", "paragraph", F.col("r.run_starts").alias("start"), F.col("r.run_lengths").alias("length")
+    ``found`` has the rows of paragraph_signatures(), ``removed`` some of its lines. Overlapping runs are one passage."""
+    parts = {"runs": "run", "run_words": "word", "run_paragraphs": "paragraph", "run_starts": "start", "run_ends": "end"}
+    runs = found.where("runs IS NOT NULL").select("doc_id", F.explode(F.arrays_zip(*parts)).alias("r")).select(
+        "doc_id", *(F.col(f"r.{part}").alias(name) for part, name in parts.items())
     )
     several = F.min("doc_id") != F.max("doc_id")
     shared = runs.groupBy("run").agg(several.alias("several")).where("several").select("run")
-    runs = stored(runs.join(shared, "run").join(removed, ["doc_id", "paragraph"], "left_anti"), "runs")
+    runs = stored(outside_lines(runs.join(shared, "run"), removed), "runs")
     first = runs.groupBy("run").agg(
-        F.min(F.struct("doc_id", "paragraph")).alias("keep"), F.count(F.lit(1)).alias("group_size"), several.alias("several")
+        F.min(F.struct("doc_id", "word", "paragraph")).alias("keep"), F.count(F.lit(1)).alias("group_size"), several.alias("several")
     )
-    kept = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("paragraph") == F.col("keep.paragraph"))
-    met = runs.join(first.where("several"), "run").withColumn("kept", kept).withColumn("end", F.col("start") + F.col("length"))
-    line = Window.partitionBy("doc_id", "paragraph", "kept").orderBy("start", "end")
-    before = F.max("end").over(line.rowsBetween(Window.unboundedPreceding, -1))
-    met = met.withColumn("fresh", F.when(F.col("start") <= before, 0).otherwise(1)).withColumn("passage", F.sum("fresh").over(line))
+    kept = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("word") == F.col("keep.word"))
+    met = runs.join(first.where("several"), "run").withColumn("kept", kept)
+    text = Window.partitionBy("doc_id", "kept").orderBy("start", "end")
+    before = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
+    met = met.withColumn("fresh", F.when(F.col("start") <= before, 0).otherwise(1)).withColumn("passage", F.sum("fresh").over(text))
     return (
-        met.groupBy("doc_id", "paragraph", "kept", "passage")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("keep").alias("keep"), F.max("group_size").alias("group_size"))
+        met.groupBy("doc_id", "kept", "passage")
+        .agg(
+            F.min("paragraph").alias("paragraph"), F.min("start").alias("start"), F.max("end").alias("end"),
+            F.min("keep").alias("keep"), F.max("group_size").alias("group_size"),
+        )
         .select(
             "doc_id", "paragraph", "start", (F.col("end") - F.col("start")).alias("length"),
             F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.paragraph").alias("keep_paragraph"), "group_size", "kept",
@@ -218,10 +253,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
 
     Whole lines of ``min_words`` words or more are similar from a Jaccard similarity of ``threshold`` of
     their five-word shingles, lower-cased; groups are connected over similar lines. The first line by
-    (doc_id, paragraph) of a group is kept, the others are for removal. In lines that stay, words
-    that another document has in the same order are a passage of their own: each of more than
+    (doc_id, paragraph) of a group is kept, the others are for removal. Words that another document has
+    in the same order are a passage too, wherever lines break: each of more than
     ``min_words`` words is found, shorter ones from RUN words on may be. Its span is made of whole runs, so
-    some words at either end can be missing. ``start`` and ``length`` count code points of the text.
+    some words at either end can be missing, and leaves out lines that are removed whole. ``paragraph`` is the
+    line in which a passage starts; ``start`` and ``length`` count code points of the text.
 
     Documents without repeats do not appear. Null texts count as empty, rows with a null id
     are left out, and other columns are ignored."""
@@ -231,7 +267,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     found = stored(paragraph_signatures(docs, min_words, threshold), "paragraphs")
     at = F.struct("doc_id", "paragraph", "start", "length")
     distinct = stored(
-        found.groupBy("digest").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("bands").alias("bands")), "distinct"
+        found.where("digest IS NOT NULL").groupBy("digest").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("bands").alias("bands")), "distinct"
     )
     groups = distinct.drop("bands").join(
         similar_paragraphs(docs, distinct, threshold).withColumnRenamed("node", "digest"), "digest", "left"
@@ -239,10 +275,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     groups = stored(groups, "groups")
     kept = groups.groupBy("component").agg(F.min("first").alias("keep"), F.sum("n").alias("group_size")).where("group_size > 1")
     removal = groups.join(kept, "component").select("digest", "keep", "group_size")
-    lines = found.drop("bands", "runs", "run_starts", "run_lengths").join(removal, "digest").select(
-        "doc_id", "paragraph", "start", "length",
+    lines = found.select("doc_id", "paragraph", "start", "length", "word", "words", "digest").join(removal, "digest").select(
+        "doc_id", "paragraph", "start", "length", "word", "words",
         F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.paragraph").alias("keep_paragraph"), "group_size",
         ((F.col("doc_id") == F.col("keep.doc_id")) & (F.col("paragraph") == F.col("keep.paragraph"))).alias("kept"),
     )
     lines = stored(lines, "repeated")
-    return lines.unionByName(repeated_runs(found, lines.where("NOT kept").select("doc_id", "paragraph")))
+    return lines.drop("word", "words").unionByName(repeated_runs(found, lines.where("NOT kept")))

@@ -108,6 +108,32 @@ def test_passages_inside_other_paragraphs_are_found(spark):
         assert r["kept"] == (r["doc_id"] == r["keep_doc_id"]) and r["group_size"] == 5 and r["paragraph"] == 1
 
 
+def test_passages_over_short_lines_are_found(spark):
+    draw = random.Random(9)
+    line = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
+    wrap = lambda words, n: "\n".join(" ".join(words[i : i + n]) for i in range(0, len(words), n))
+    passage, long, short = line(70), line(60), line(20)
+    texts = {
+        0: wrap(line(30) + passage + line(30), 12),
+        1: wrap(line(25) + passage + line(40), 17),
+        2: " ".join(line(80) + passage),
+        3: "\n".join(map(" ".join, [line(9), long, short, long[::-1], line(9)])),
+        4: "\n".join(map(" ".join, [line(8), long, short, long[::-1], line(8)])),
+        5: wrap(line(200), 10),
+    }
+    found = paragraphs.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    cut = lambda r: texts[r["doc_id"]][r["start"] :][: r["length"]]
+    assert {(r["doc_id"], r["keep_doc_id"], r["kept"]) for r in found if r["doc_id"] < 3} == {(0, 0, True), (1, 0, False), (2, 0, False)}
+    for r in found:
+        assert texts[r["doc_id"]].count("\n", 0, r["start"]) == r["paragraph"]
+        if r["doc_id"] < 3:
+            assert len(cut(r).split()) >= 70 - 22 and " ".join(cut(r).split()) in " ".join(passage)
+    # the short line between two repeated ones goes with them, and no span meets another
+    removed = sorted((r["start"], cut(r)) for r in found if r["doc_id"] == 4 and not r["kept"])
+    assert " ".join(text for _, text in removed).split() == long + short + long[::-1]
+    assert all(a + len(text) <= b for (a, text), (b, _) in zip(removed, removed[1:]))
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     draw = random.Random(6)
     base = [f"w{i}" for i in range(80)]
