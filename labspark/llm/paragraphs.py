@@ -51,16 +51,14 @@ def word_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarra
     """First words and keys of runs of RUN words, given a text's shingle hashes in order.
 
     Any ``min_words + 1`` words in a row hold at least one whole run, chosen by these words alone.
-    Equal runs of one text count once."""
+    A run that stands several times in the text comes back once for each place."""
     starts = len(hashes) + SHINGLE - RUN
     reach = min(max(min_words + 2 - RUN, 1), starts)
     # a run starts where a hash is the least of some stretch of `reach` starts
     least = np.zeros(starts + reach - 1, np.uint64)
     least[reach - 1 : starts] = reduce(np.minimum, (hashes[i : starts - reach + 1 + i] for i in range(reach)))
     first = np.flatnonzero(hashes[:starts] == reduce(np.maximum, (least[i : i + starts] for i in range(reach))))
-    keys = (hashes[first[:, None] + RUN_PARTS] * RUN_FACTORS).sum(1, np.uint64)
-    keys, at = np.unique(keys, return_index=True)
-    return first[at], keys
+    return first, (hashes[first[:, None] + RUN_PARTS] * RUN_FACTORS).sum(1, np.uint64)
 
 
 def word_bounds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -229,8 +227,9 @@ def repeated_runs(found: DataFrame, removed: DataFrame) -> DataFrame:
     first = runs.groupBy("run").agg(
         F.min(F.struct("doc_id", "word", "paragraph")).alias("keep"), F.count(F.lit(1)).alias("group_size"), several.alias("several")
     )
-    kept = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("word") == F.col("keep.word"))
-    met = runs.join(first.where("several"), "run").withColumn("kept", kept)
+    same, ahead = F.col("doc_id") == F.col("keep.doc_id"), F.col("word") - F.col("keep.word")
+    met = runs.join(first.where("several"), "run").withColumn("kept", same & (ahead == 0))
+    met = met.where(~same | (ahead == 0) | (ahead >= RUN))  # in a repeated phrase, the next places overlap the kept one
     text = Window.partitionBy("doc_id", "kept").orderBy("start", "end")
     before = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
     met = met.withColumn("fresh", F.when(F.col("start") <= before, 0).otherwise(1)).withColumn("passage", F.sum("fresh").over(text))
@@ -254,7 +253,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     Whole lines of ``min_words`` words or more are similar from a Jaccard similarity of ``threshold`` of
     their five-word shingles, lower-cased; groups are connected over similar lines. The first line by
     (doc_id, paragraph) of a group is kept, the others are for removal. Words that another document has
-    in the same order are a passage too, wherever lines break: each of more than
+    in the same order are a passage too, wherever lines break and each time they stand there: each of more than
     ``min_words`` words is found, shorter ones from RUN words on may be. Its span is made of whole runs, so
     some words at either end can be missing, and leaves out lines that are removed whole. ``paragraph`` is the
     line in which a passage starts; ``start`` and ``length`` count code points of the text.

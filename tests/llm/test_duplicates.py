@@ -134,6 +134,24 @@ def test_passages_over_short_lines_are_found(spark):
     assert all(a + len(text) <= b for (a, text), (b, _) in zip(removed, removed[1:]))
 
 
+def test_every_copy_of_a_passage_in_a_text_is_found(spark):
+    draw = random.Random(10)
+    line = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
+    passage, phrase = line(60), line(3) * 400
+    texts = {
+        0: line(90) + passage + line(90) + passage + line(90),
+        1: line(80) + passage + line(70) + passage + line(60) + passage,
+        2: line(900) + phrase,
+        3: phrase + line(900),
+    }
+    found = paragraphs.repeated_passages(spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["kept"]) for r in found if r["doc_id"] < 2) == [(0, False), (0, True), (1, False), (1, False), (1, False)]
+    assert all(r["keep_doc_id"] == 0 and r["group_size"] == 5 for r in found if r["doc_id"] < 2)
+    # of the phrase, about one run stays in the first text and nothing in the second
+    words = {(r["doc_id"], r["kept"]): r["length"] / len(" ".join(phrase)) * len(phrase) for r in found if r["doc_id"] > 1}
+    assert words[2, True] < 60 and words[2, False] > 1100 and words[3, False] > 1170
+
+
 def test_large_groups_are_compared_in_blocks(spark):
     draw = random.Random(6)
     base = [f"w{i}" for i in range(80)]
