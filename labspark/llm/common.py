@@ -25,7 +25,12 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     )
 
 
-def without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is in ``dropped`` (rows with a null id stay)."""
-    ids = dropped.select(F.col(id_col).alias("dropped_id")).distinct()
-    return docs.join(ids, docs[id_col] == ids["dropped_id"], "left_anti")
+ROW = "labspark_row"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, written once with a key for each row in the column ROW.
+
+    Ids can be null, or repeated with the same or another text; a decision about one row
+    must not hold for others."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")

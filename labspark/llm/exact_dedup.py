@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labspark.llm.common import stored, texts, without
+from labspark.llm.common import ROW, stored, texts, with_row_keys
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -61,5 +61,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each distinct text."""
-    decisions = exact_duplicates(docs, id_col, text_col)
-    return without(docs, decisions.where(~F.col("kept")).withColumnRenamed("doc_id", id_col), id_col)
+    rows = with_row_keys(docs)
+    keys = rows.select(F.struct(F.col(id_col).alias("id"), ROW).alias("key"), F.col(text_col).alias("text"))
+    copies = exact_duplicates(keys, "key", "text").where(~F.col("kept")).select(f"doc_id.{ROW}")
+    return rows.join(copies, ROW, "left_anti").drop(ROW)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labspark.llm.common import stored, texts, without
+from labspark.llm.common import ROW, stored, texts, with_row_keys
 from labspark.llm.components import connected_components, merge_labels
 from labspark.session import ship_package
 
@@ -169,5 +169,8 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: s
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each component, the one with the smallest id."""
-    groups = simhash_groups(docs, shingle, radius, id_col, text_col)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")).withColumnRenamed("doc_id", id_col), id_col)
+    rows = with_row_keys(docs)
+    groups = simhash_groups(rows, shingle, radius, ROW, text_col).withColumnRenamed("doc_id", ROW)
+    first = F.min(F.struct(F.col("id"), F.col(ROW))).alias("first")
+    kept = groups.join(rows.select(ROW, F.col(id_col).alias("id")), ROW).groupBy("component_id").agg(first).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").drop(ROW)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labspark.llm.common import texts, without
+from labspark.llm.common import ROW, texts, with_row_keys
 from labspark.llm.learning import fit_in_one_task, labelled_sample, logistic, logistic_fit
 
 MAX_TRAINING_ROWS = 4000
@@ -250,5 +250,6 @@ def score_toxicity(docs: DataFrame, model: bytes, threshold: float = 0.5) -> Dat
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more."""
-    scores = score_toxicity(docs, train_toxicity(docs, labels))
-    return without(docs, scores.where(F.col("score") >= threshold))
+    rows = with_row_keys(docs)
+    scores = score_toxicity(rows.select(F.col(ROW).alias("doc_id"), "text"), train_toxicity(docs, labels))
+    return rows.join(scores.where(F.col("score") >= threshold).select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
