@@ -67,6 +67,7 @@ class SpanEncoder:
         self.rules = {k.decode(): v.decode() for k, v in rules.items()}
         self.longest = max(map(len, self.rules), default=0)
         self.mapped = re.compile("[" + re.escape("".join({k[0] for k in self.rules})) + "]") if rules else None
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)  # for decoding
         # the merges alone: normalising is done here
         spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces = b"", False, False
         self.merges = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
@@ -204,11 +205,11 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     model = _model(encoded, model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = encoder(model.value).merges
+        library = encoder(model.value).library
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                text = pa.array([merges.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in part["ids"]], pa.string())
+                text = pa.array([library.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in part["ids"]], pa.string())
                 yield pa.record_batch([part[c] if c != "ids" else text for c in names], names=[c if c != "ids" else "text" for c in names])
 
     names = encoded.columns
