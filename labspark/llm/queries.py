@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labspark.llm import exact_dedup, packing, paragraphs, pieces, pseudonyms, quality, simhash, toxicity, vector_join
+from labspark.llm import exact_dedup, forest, infill, packing, paragraphs, pieces, pseudonyms, quality, simhash, toxicity, vector_join, whitening
 from labspark.llm.learning import held_out
 from labspark.session import table
 
@@ -88,3 +88,25 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of more than 50 words that repeats, exactly or nearly, with the one to keep."""
     return paragraphs.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's 16 strongest uncorrelated components."""
+    vectors = table(spark, data_dir, "embeddings")
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests of the result and of the text
+    restored from it."""
+    found = infill.fill_in_middle(table(spark, data_dir, "documents"))
+    restored = infill.restored_text(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of documents that share most word shingles."""
+    return forest.similar_documents(table(spark, data_dir, "documents"))
