@@ -27,7 +27,7 @@ def collaboration_rank(members: DataFrame, group: str, member: str, damping: flo
     nodes = written(rows.join(sizes, "g").groupBy("m").agg(F.sum("others").alias("weight"), F.count(F.lit(1)).alias("n")), "nodes")
     total, single = nodes.agg(F.count(F.lit(1)), F.count_if(F.col("weight") == 0)).first()
     # members without links all have the same score, which is also what every other one starts from
-    base = (1 - damping) / max(total - damping * single, 1)
+    base = (1 - damping) / (total - damping * single) if total else 0.0
     linked = nodes.where("weight > 0")
     rows = rows.join(linked.select("m"), "m", "left_semi")
     # a score per unit of link weight; its error shrinks by the damping factor in every step

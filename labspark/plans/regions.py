@@ -24,7 +24,7 @@ from labspark.plans.common import (
     reports,
     sql_code,
 )
-from labspark.session import table
+from labspark.session import table, work_path
 
 
 def state_rollup_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,6 +273,33 @@ def positives_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000
     )
 
 
+def write_daily_sketches(spark: SparkSession, data_dir: str, uri: str, size: int = 1000) -> None:
+    """Store a small summary (KLL sketch) of the effective positives of each source and day."""
+    eff = effective(spark, data_dir, "source", "positives").where(F.col("positives").isNotNull())
+    eff.groupBy(source_name("source").alias("source"), F.col("report_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_bigint("positives", size).alias("sketch")
+    ).write.parquet(uri)
+
+
+def range_quantiles(sketches: DataFrame, first: str, last: str, days: int) -> DataFrame:
+    """Quantiles of the ``days`` days that end on each day from ``first`` to ``last``, from stored summaries alone."""
+    starts, ends = F.greatest("day", F.lit(first).cast("date")), F.least(F.date_add("day", days - 1), F.lit(last).cast("date"))
+    ranges = sketches.where(starts <= ends).select("source", F.explode(F.sequence(starts, ends)).alias("last_day"), "n", "sketch")
+    merged = ranges.groupBy("source", "last_day").agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    quantile = lambda q: F.kll_sketch_get_quantile_bigint("sketch", F.lit(q)).cast("double")
+    return merged.select("source", "last_day", "n", *(quantile(q).alias(f"p{q * 100:.0f}") for q in (0.5, 0.9, 0.99)))
+
+
+def positives_sketches(spark: SparkSession, data_dir: str, first: str = "2020-03-28", last: str = "2021-02-28", days: int = 28) -> DataFrame:
+    """Median, 90th and 99th percentile of each source's positives over every four weeks, from daily summaries.
+
+    Summaries are stored once, so any range of days can be answered later without the reports. Ranks are within
+    one percent."""
+    uri = work_path(spark, "positives_sketches", fresh=True)
+    write_daily_sketches(spark, data_dir, uri)
+    return range_quantiles(spark.read.parquet(uri), first, last, days)
+
+
 def mean_interval_bootstrap(spark: SparkSession, data_dir: str, replicates: int = 1000) -> DataFrame:
     """Mean daily positives per feed with a 95% Poisson-bootstrap interval."""
     eff = effective(spark, data_dir, "source", "positives").where(F.col("positives").isNotNull())

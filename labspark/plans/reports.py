@@ -118,7 +118,7 @@ def case_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = reports(spark, data_dir).select(*SNAPSHOT_COLUMNS)
     eff = latest_by_key(raw, EFFECTIVE_REPORT_KEY, EFFECTIVE_REPORT_ORDER)
     return eff.select(
-        "site_id", "report_date", "report_id", "reported_at", F.trim("region_code").alias("region_code"),
+        "site_id", "report_date", "report_id", "reported_at", F.regexp_replace("region_code", r"^\s+|\s+$", "").alias("region_code"),
         source_name("source").alias("source"), *MEASURES,
     )
 

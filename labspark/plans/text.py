@@ -19,6 +19,7 @@ from labspark.functions.articles import article_text, parse_articles, tokenize
 from labspark.functions.codes import utc_date
 from labspark.operators.latest import latest_by_key
 from labspark.operators.network import collaboration_rank
+from labspark.operators.related import related_documents
 from labspark.operators.search import search, write_search_index
 from labspark.operators.text import (
     embed_documents,
@@ -136,6 +137,12 @@ def article_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf(spark.read.parquet(tokens), "paper_id", "tokens")
 
 
+def related_articles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` other articles most similar to each article by the cosine of their word weights, for
+    reading recommendations."""
+    return related_documents(article_tfidf(spark, data_dir), "paper_id", k).withColumnRenamed("related", "related_id")
+
+
 def article_topics(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 0, top_terms: int = 10) -> DataFrame:
     """An 8-topic LDA on word counts: per-article topic weights, written under the shared folder
     beside a table of each topic's heaviest terms."""

@@ -11,6 +11,7 @@ import pytest
 
 import brute
 from conftest import data_dir, rows_of
+from labspark.operators.network import collaboration_rank
 from labspark.operators.text import embed_documents
 from labspark.plans import text
 
@@ -176,3 +177,10 @@ def test_author_collaboration_rank_solves_its_equation(spark, scale):
     assert sorted(found) == names
     assert [found[n]["n_coauthors"] for n in names] == (links > 0).sum(0).tolist()
     assert np.allclose([found[n]["score"] for n in names], want, rtol=0.001, atol=0)
+
+
+def test_authors_without_co_authors_share_the_score(spark):
+    for n in (1, 2, 5):
+        alone = spark.createDataFrame([(i, f"author {i}") for i in range(n)], "paper_id long, author string")
+        ranks = collaboration_rank(alone, "paper_id", "author").collect()
+        assert [round(r["score"], 9) for r in ranks] == [round(1 / n, 9)] * n
