@@ -3,7 +3,8 @@
 Each record's bytes are hashed once. Records are then hashed together in ordered ranges of
 byte offsets, ranges in larger ranges, and so on up to one root for each archive. To compare
 two replicas, their roots are joined, and only below ranges that differ are the next smaller
-ones looked at, so sound archives cost one comparison each, and damage is found record by record.
+ones looked at, so sound archives cost one comparison each. There, records are matched by content and
+order, so damage is found record by record, also where it shifts everything behind it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labspark.llm.common import stored
@@ -20,6 +21,22 @@ from labspark.session import ship_package
 
 RANGE_BYTES = 1 << 16
 FAN_OUT = 16
+SLICE_BYTES = 1 << 13
+
+
+def member_end(data: bytes, at: int) -> int:
+    """Where the gzip member that starts at ``at`` ends; 0 if it is damaged or cut short.
+
+    The data goes through in slices, so an archive is read once however many members it has."""
+    member, view = zlib.decompressobj(31), memoryview(data)
+    try:
+        while at < len(data) and not member.eof:
+            part = view[at : at + SLICE_BYTES]
+            member.decompress(part)
+            at += len(part)
+    except zlib.error:
+        return 0
+    return at - len(member.unused_data) if member.eof else 0
 
 
 def record_bounds(data: bytes) -> Iterator[tuple[int, int]]:
@@ -31,20 +48,17 @@ def record_bounds(data: bytes) -> Iterator[tuple[int, int]]:
     while at < len(data):
         end = 0
         if data[at : at + 2] == b"\x1f\x8b":
-            member = zlib.decompressobj(31)
-            try:
-                member.decompress(data[at:])
-                end = len(data) - len(member.unused_data) if member.eof else 0
-            except zlib.error:
-                end = 0
+            end = member_end(data, at)
         elif data.startswith(b"WARC/", at) and (body := data.find(b"\r\n\r\n", at)) > 0:
             for line in data[at:body].split(b"\r\n")[1:]:
                 name, _, value = line.partition(b":")
                 if name.strip().lower() == b"content-length" and value.strip().isdigit():
                     end = body + 4 + int(value) + 4
         if not at < end <= len(data):
-            starts = (data.find(b"\r\n\r\nWARC/", at) + 4, data.find(b"\x1f\x8b\x08", at + 1))
-            end = min((s for s in starts if s > max(at, 3)), default=len(data))
+            plain = data.find(b"\r\n\r\nWARC/", at)
+            end = plain + 4 if plain >= 0 else len(data)
+            packed = data.find(b"\x1f\x8b\x08", at + 1, end)
+            end = packed if packed >= 0 else end
         yield at, end
         at = end
 
@@ -77,20 +91,42 @@ def hash_tree(records: DataFrame, depth: int) -> list[DataFrame]:
     FAN_OUT ranges, or the records that start within RANGE_BYTES, in order of offset."""
     levels = [records]
     below, at = levels[0].withColumnRenamed("start", "at"), F.floor(F.col("at") / RANGE_BYTES)
-    for _ in range(depth):
-        joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "sha256"))), lambda x: F.concat_ws(":", x["at"], F.hex(x["sha256"]))), ";")
+    for level in range(depth):
+        name = lambda x: F.concat_ws(":", x["at"], F.hex(x["sha256"])) if level else F.hex(x["sha256"])
+        joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "sha256"))), name), ";")
         below = stored(below.groupBy("archive", at.alias("range")).agg(F.unhex(F.sha2(joined, 256)).alias("sha256")).withColumnRenamed("range", "at"), "ranges")
         levels.append(below)
         at = F.floor(F.col("at") / FAN_OUT)
     return levels
 
 
+def differing_records(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Records of two replicas (``archive, start, length, sha256``) that have no equal in the other one.
+
+    The n-th record with some content is matched with the other replica's n-th. What is left between the same two
+    matched records is paired in order, as one record that changed."""
+    copies = Window.partitionBy("archive", "sha256").orderBy("start")
+    left, right = (r.withColumn("copy", F.row_number().over(copies)) for r in (left, right))
+    key, in_order = ["archive", "sha256", "copy"], Window.partitionBy("archive").orderBy("start")
+
+    def alone(own: DataFrame, other: DataFrame, side: str) -> DataFrame:
+        marked = own.join(other.select(*key, F.lit(1).alias("met")), key, "left")
+        marked = marked.withColumn("gap", F.count("met").over(in_order)).where("met IS NULL")
+        place = F.row_number().over(Window.partitionBy("archive", "gap").orderBy("start"))
+        return marked.select("archive", "gap", place.alias("place"), F.col("start").alias(f"start_{side}"), F.col("length").alias(f"length_{side}"))
+
+    both = alone(left, right, "left").join(alone(right, left, "right"), ["archive", "gap", "place"], "full")
+    status = F.when(F.col("start_right").isNull(), "missing").when(F.col("start_left").isNull(), "added").otherwise("changed")
+    return both.select("archive", F.coalesce("start_left", "start_right").alias("start"), status.alias("status"), "length_left", "length_right")
+
+
 def compare_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
     """Records on which two replicas (``archive, start, length, sha256`` each) disagree.
 
     Returns ``archive, start, status, length_left, length_right``: status is 'changed', or
-    'missing' or 'added' for a record that only the left or only the right one has at that offset. Equal
-    replicas, and two empty ones, give no row. Rows without archive name are compared with each other."""
+    'missing' or 'added' for a record that only the left or only the right one has; ``start`` is the offset in the left
+    replica, for added records in the right one. Equal replicas, and two empty ones, give no row. Rows without archive name are
+    compared with each other, and files that share a name as one archive, by offset."""
     left, right = (stored(r.withColumn("archive", F.coalesce("archive", F.lit(""))), "records") for r in (left, right))
     farthest = left.select("start").union(right.select("start")).agg(F.max("start")).first()[0] or 0
     depth, width = 1, RANGE_BYTES
@@ -98,16 +134,11 @@ def compare_replicas(left: DataFrame, right: DataFrame) -> DataFrame:
         depth, width = depth + 1, width * FAN_OUT
     trees = [hash_tree(r, depth) for r in (left, right)]
     suspects = None
-    for level in range(depth, -1, -1):
-        a, b = (t[level].withColumnRenamed("start", "at") for t in trees)
+    for level in range(depth, 0, -1):
+        a, b = (t[level] for t in trees)
         if suspects is not None:
-            parent = F.floor(F.col("at") / (FAN_OUT if level else RANGE_BYTES))
-            a, b = (x.withColumn("parent", parent).join(suspects, ["archive", "parent"], "left_semi") for x in (a, b))
+            a, b = (x.withColumn("parent", F.floor(F.col("at") / FAN_OUT)).join(suspects, ["archive", "parent"], "left_semi") for x in (a, b))
         both = a.alias("a").join(b.alias("b"), ["archive", "at"], "full").where(~F.col("a.sha256").eqNullSafe(F.col("b.sha256")))
-        if level:
-            suspects = stored(both.select("archive", F.col("at").alias("parent")), "suspects")
-    status = F.when(F.col("b.sha256").isNull(), "missing").when(F.col("a.sha256").isNull(), "added").otherwise("changed")
-    return both.select(
-        "archive", F.col("at").alias("start"), status.alias("status"),
-        F.col("a.length").alias("length_left"), F.col("b.length").alias("length_right"),
-    )
+        suspects = stored(both.select("archive", F.col("at").alias("parent")), "suspects")
+    inside = lambda r: r.withColumn("parent", F.floor(F.col("start") / RANGE_BYTES)).join(suspects, ["archive", "parent"], "left_semi").drop("parent")
+    return differing_records(*(inside(r) for r in (left, right)))

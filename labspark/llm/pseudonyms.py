@@ -83,7 +83,7 @@ def card_pseudonym(value: Column, key: str) -> Column:
 
 
 def phone_pseudonym(value: Column, key: str) -> Column:
-    """The country code stays; the other digits are permuted."""
+    """A country code that is set apart by a space or sign stays; the other digits are permuted."""
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     number = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, filled(number, permuted_digits(only_digits(number), key, "phone")))
@@ -114,12 +114,23 @@ def parsed_date(value: Column) -> Column:
     return F.coalesce(*[F.try_to_date(value, f) for f in ("yyyy-MM-dd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")])
 
 
-def date_pseudonym(value: Column, key: str) -> Column:
-    """Another day of the years 1900 to 2099, which have 73,049 = 17 x 4,297 days."""
-    day = F.datediff(parsed_date(value), F.lit("1900-01-01").cast("date"))
+def permuted_day(day: Column, key: str) -> Column:
+    """A permutation of the days since 1900-01-01 up to 2099, which are 73,049 = 17 x 4,297."""
     out = feistel(F.floor(day / 4297), day % 4297, F.lit(17), F.lit(4297), key, "date")
-    new = F.date_add(F.lit("1900-01-01").cast("date"), (out["l"] * 4297 + out["r"]).cast("int"))
-    month_first = F.try_to_date(value, "dd/MM/yyyy").isNull()
+    return (out["l"] * 4297 + out["r"]).cast("int")
+
+
+def date_pseudonym(value: Column, key: str) -> Column:
+    """Another day of the years 1900 to 2099 in the same notation.
+
+    With slashes, a date that can only have its month first becomes another such date (a day after the 12th), by permuting
+    until one comes up. So it never meets a date with its day first."""
+    start = F.lit("1900-01-01").cast("date")
+    day = F.datediff(parsed_date(value), start)
+    late = lambda d: F.dayofmonth(F.date_add(start, d)) > 12
+    again = F.aggregate(F.sequence(F.lit(1), F.lit(60)), permuted_day(day, key), lambda d, _: F.when(late(d), d).otherwise(permuted_day(d, key)))
+    month_first = value.contains("/") & F.try_to_date(value, "dd/MM/yyyy").isNull()
+    new = F.date_add(start, F.when(month_first, again).otherwise(permuted_day(day, key)))
     return (
         F.when(value.contains("-"), F.date_format(new, "yyyy-MM-dd"))
         .when(value.contains("."), F.date_format(new, "dd.MM.yyyy"))

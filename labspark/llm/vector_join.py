@@ -1,9 +1,9 @@
 """Exact nearest vectors by inner product: a k-nearest-neighbour join over Voronoi cells.
 
-Every vector belongs to the cell of its closest pivot. A cell's summary (its pivot, its radius
-and its size) bounds from above what any of its vectors can score for a query, and the pivots'
-own scores bound from below what the query's k-th best result must reach. A query is sent
-only to the cells that can still matter, which are searched with matrix products, and the
+Every vector belongs to the cell of its closest pivot, and queries are grouped by the cell whose pivot they score
+highest with. That cell is searched first, and the k-th score found there bounds from below what any other result must
+reach. A cell's summary (its pivot, its radius and its size) bounds from above what its vectors can score. A query is
+then sent only to the other cells that can still matter. Cells are searched with matrix products, and the
 partial results are merged. The bounds only ever skip cells that cannot contribute.
 """
 
@@ -59,6 +59,14 @@ def best_scores(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, id
     return tuple(np.array(c, np.int64) for c in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
+def open_cells(queries: np.ndarray, centers: np.ndarray, radius: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """For each query and cell, whether a vector within ``radius`` of the cell's center can score ``least`` or more."""
+    scores = queries @ centers.T
+    most = scores + np.linalg.norm(queries, axis=1)[:, None] * radius
+    slack = 1e-9 * (np.abs(scores) + np.abs(most) + 1)  # for rounding
+    return most + slack >= least[:, None]
+
+
 def nearest_vectors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -88,7 +96,7 @@ def nearest_vectors(
     chosen = data.groupBy("v").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id")).limit(pivots).toPandas()
     if chosen.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    centers, center_ids = quantized(chosen["v"], scale, width), chosen["id"].to_numpy()
+    centers = quantized(chosen["v"], scale, width)
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         squares = (centers**2).sum(1)
@@ -107,17 +115,16 @@ def nearest_vectors(
     query_blocks = -(-asked.count() // block) or 1
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each query once for every block of every cell that may hold one of its results."""
+        """Each query once for every block of its own cell or, once it knows its ``least`` score, of the other open ones."""
         for frame in frames:
             for at in range(0, len(frame), 256):
-                ids = frame["id"].to_numpy()[at : at + 256]
-                x = quantized(frame["v"].iloc[at : at + 256], scale, width)
-                scores = x @ centers.T
-                known = np.where(ids[:, None] == center_ids, -np.inf, scores)
-                least = np.sort(known, 1)[:, -k] if known.shape[1] >= k else np.full(len(x), -np.inf)
-                most = scores + np.linalg.norm(x, axis=1)[:, None] * radius
-                slack = 1e-9 * (np.abs(scores) + np.abs(most) + 1)  # for rounding
-                row, cell = np.nonzero((most + slack >= least[:, None]) & (blocks > 0))
+                some = frame.iloc[at : at + 256]
+                ids, x = some["id"].to_numpy(), quantized(some["v"], scale, width)
+                own = np.where(blocks > 0, x @ centers.T, -np.inf).argmax(1)
+                wanted = np.arange(len(centers)) == own[:, None]
+                if "least" in some:
+                    wanted = ~wanted & open_cells(x, centers, radius, some["least"].fillna(-np.inf).to_numpy(float))
+                row, cell = np.nonzero(wanted & (blocks > 0))
                 times = blocks[cell]
                 row, cell = np.repeat(row, times), np.repeat(cell, times)
                 part = np.concatenate([np.arange(t) for t in times]) if len(times) else times
@@ -128,14 +135,19 @@ def nearest_vectors(
     searched = placed.select(
         "id", "cell", F.pmod(F.xxhash64("id"), sizes).cast("int").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(int(query_blocks) - 1))).alias("lot"), "x"
     )
-    sent = asked.mapInPandas(send, "id long, cell int, part int, lot int, x binary")
 
     def search(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         matrix = lambda f: np.frombuffer(b"".join(f["x"]), np.float64).reshape(len(f), width)
         found = best_scores(matrix(wanted), wanted["id"].to_numpy(), matrix(rows), rows["id"].to_numpy(), k)
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    key = ("cell", "part", "lot")
-    found = searched.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(search, "query_id long, vec_id long, score long")
+    def results(queries: DataFrame) -> DataFrame:
+        sent, key = queries.mapInPandas(send, "id long, cell int, part int, lot int, x binary"), ("cell", "part", "lot")
+        return searched.groupBy(*key).cogroup(sent.groupBy(*key)).applyInPandas(search, "query_id long, vec_id long, score long")
+
+    first = stored(results(asked), "own-cells")
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    least = first.withColumn("place", place).where(F.col("place") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+    found = first.union(results(asked.join(least, "id", "left").select("id", "v", "least")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -46,6 +46,10 @@ def test_permutations_are_one_to_one(spark):
     new = days.select(date_pseudonym(F.col("d"), "key").alias("d"))
     assert new.distinct().count() == 73049 and new.exceptAll(days).count() == 0
 
+    slashes = [f"{a:02d}/{b:02d}/{y}" for y in (1996, 2021) for a in range(1, 32) for b in range(1, 32) if min(a, b) <= 12]
+    dates = spark.createDataFrame([(d,) for d in slashes], "d string").where(F.coalesce(F.try_to_date("d", "dd/MM/yyyy"), F.try_to_date("d", "MM/dd/yyyy")).isNotNull())
+    assert dates.select(date_pseudonym(F.col("d"), "key")).distinct().count() == dates.count()
+
 
 def test_no_python_in_the_plan(spark):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, text string")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import time
 
 import numpy as np
 import pytest
 
 from labspark.llm.fixity import compare_replicas, record_bounds, warc_records
-from labspark.llm.vector_join import nearest_vectors
+from labspark.llm.vector_join import nearest_vectors, open_cells
 
 
 @pytest.mark.parametrize("scale", [0.3, 1e9])
@@ -62,3 +63,43 @@ def test_records_of_compressed_archives():
     ends = np.cumsum(list(map(len, members))).tolist()
     assert list(record_bounds(b"".join(members))) == list(zip([0, *ends], ends))
     assert list(record_bounds(b"no archive")) == [(0, 10)] and list(record_bounds(b"")) == []
+
+
+def test_most_cells_are_skipped_for_clustered_vectors(spark):
+    """Made-up vectors in tight clusters: the own cell's results rule out nearly all others, and none is lost."""
+    draw = np.random.default_rng(3)
+    centers = draw.normal(size=(20, 8))
+    centers /= np.linalg.norm(centers, axis=1)[:, None]
+    x = np.repeat(centers, 30, axis=0) + draw.normal(size=(600, 8)) * 0.01
+    own = np.sort((x.reshape(20, 30, 8) @ x.reshape(20, 30, 8).transpose(0, 2, 1)).reshape(600, 30), 1)[:, -6]
+    radius = np.linalg.norm(x - np.repeat(centers, 30, axis=0), axis=1).reshape(20, 30).max(1)
+    assert open_cells(x, centers, radius, own).mean() < 0.1
+    vectors = spark.createDataFrame([(i, v.tolist(), "extra", 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, cell string, least int")
+    found = nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), pivots=20).collect()
+    whole = np.floor(256 * x).astype(int)
+    for q in range(0, 600, 50):
+        best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:5]
+        assert sorted((r["rank"], r["vec_id"], -r["score"]) for r in found if r["query_id"] == q) == [(n + 1, i, s) for n, (s, i) in enumerate(best)]
+
+
+def test_an_added_byte_reports_one_record(spark):
+    """Made-up damage: a byte more near the front, a record lost and one gained further on."""
+    sound = [record(i) for i in range(1000)]
+    damaged = list(sound)
+    damaged[5] = damaged[5].replace(b"Content-Length: ", b"Content-Length:  ")
+    del damaged[500]
+    damaged.insert(800, record(5000))
+    tables = [spark.createDataFrame([("a", b"".join(x), 1)], "path string, content binary, start int") for x in (sound, damaged)]
+    found = {(r["start"], r["status"]) for r in compare_replicas(*map(warc_records, tables)).collect()}
+    place = lambda records, i: sum(map(len, records[:i]))
+    assert found == {(place(sound, 5), "changed"), (place(sound, 500), "missing"), (place(damaged, 800), "added")}
+
+
+def test_reading_takes_time_in_proportion():
+    member = gzip.compress(np.random.default_rng(1).bytes(3000))
+    times = []
+    for n in (2000, 8000):
+        start = time.process_time()
+        assert sum(1 for _ in record_bounds(member * n)) == n
+        times.append(time.process_time() - start)
+    assert times[1] < 8 * times[0]
