@@ -16,7 +16,7 @@ from labspark.plans.common import counties, reports
 from labspark.session import table, work_path
 from labspark.sources.geo import parse_polygons
 from labspark.sources.snapshots import publish_version, read_snapshot
-from labspark.streaming.merge import merge_latest, read_merged
+from labspark.streaming.merge import append_batch, read_latest
 
 MEASURES = ["tests", "positives", "deaths", "hospitalized"]
 ISSUES = ["late", "negative_count", "positives_exceed_tests", "unknown_region", "unknown_site"]
@@ -148,17 +148,15 @@ UPSERT_COLUMNS = ["site_id", "report_date", "report_id", "reported_at", "region_
 
 
 def site_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge report batches into a table keyed by (site_id, report_date) where a later
-    (reported_at, report_id) replaces the stored row: one batch per quarter of delivery,
-    in order. The merge gives the same table however the rows are batched."""
+    """Merge hourly report batches into a table keyed by (site_id, report_date) where a later
+    (reported_at, report_id) replaces the stored row.
+
+    Batches are appended, and the table is the latest row of each key, so neither their order nor a replay
+    matters; here the batches of all hours are appended at once."""
     target = work_path(spark, "site_report_upsert", fresh=True)
-    rows = reports(spark, data_dir).select(*UPSERT_COLUMNS)
-    month = F.date_format("report_date", "yyyy-MM")
-    quarter = F.date_trunc("quarter", "reported_at")
-    for (start,) in sorted(rows.select(quarter).distinct().collect()):
-        batch = rows.where(quarter == F.lit(start))
-        merge_latest(spark, target, batch, list(EFFECTIVE_REPORT_KEY), list(EFFECTIVE_REPORT_ORDER), month)
-    return read_merged(spark, target, rows.schema).select(*UPSERT_COLUMNS)
+    hour = F.floor(F.unix_timestamp("reported_at") / 3600)
+    append_batch(reports(spark, data_dir).select(*UPSERT_COLUMNS), target, hour)
+    return read_latest(spark, target, EFFECTIVE_REPORT_KEY, EFFECTIVE_REPORT_ORDER).select(*UPSERT_COLUMNS)
 
 
 UPSERT_SQL = """

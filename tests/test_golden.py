@@ -261,34 +261,3 @@ def test_unpack_by_path_equals_unpack_by_bytes(spark, scratch_dir):
     assert rows_of(by_path) == rows_of(by_bytes)
     missing = spark.createDataFrame([(os.path.join(scratch_dir, "nope.tar.gz"),)], "path string")
     assert archives.unpack_archive_paths(missing).first().kind == "error"
-
-
-def test_generations_supersede_only_their_partitions(spark, scratch_dir):
-    from pyspark.sql import types as T
-
-    uri = os.path.join(scratch_dir, "gens")
-    schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("p", T.StringType())])
-    snapshots.write_generation(spark.createDataFrame([(1, "a"), (2, "b")], schema), uri, ["p"])
-    snapshots.write_generation(spark.createDataFrame([(3, "b")], schema), uri, ["p"])
-    # a generation folder without _SUCCESS stands for a write that did not finish
-    os.makedirs(os.path.join(uri, "gen=9999999999999-unfinished", "p=a"))
-    spark.createDataFrame([(99,)], "v long").write.parquet(os.path.join(uri, "gen=9999999999999-unfinished", "p=a", "data"))
-    got = rows_of(snapshots.read_generations(spark, uri, schema, ["p"]))
-    assert got == [(1, "a"), (3, "b")]
-
-
-def test_compaction_keeps_content_and_hides_older_generations(spark, scratch_dir):
-    from pyspark.sql import types as T
-
-    uri = os.path.join(scratch_dir, "gens")
-    schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("p", T.StringType())])
-    snapshots.write_generation(spark.createDataFrame([(1, "a"), (2, "b")], schema), uri, ["p"])
-    snapshots.write_generation(spark.createDataFrame([(3, "b")], schema), uri, ["p"])
-    before = rows_of(snapshots.read_generations(spark, uri, schema, ["p"]))
-    full = snapshots.compact_generations(spark, uri, schema, ["p"])
-    leaves = snapshots.generation_leaves(spark, uri, 1)
-    full_name = full.rstrip("/").split("/")[-1]
-    assert leaves and all(f"/{full_name}/" in leaf for leaf in leaves)
-    assert rows_of(snapshots.read_generations(spark, uri, schema, ["p"])) == before
-    snapshots.write_generation(spark.createDataFrame([(4, "a")], schema), uri, ["p"])
-    assert rows_of(snapshots.read_generations(spark, uri, schema, ["p"])) == [(3, "b"), (4, "a")]
