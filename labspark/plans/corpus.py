@@ -267,6 +267,7 @@ def article_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_body_paragraphs",
         F.sha2("content", 256).alias("sha256"),
         article_text().alias("text"),
+        "authors",
     )
     arch = archives(spark, data_dir)
     members = regular_members(unpack_archives(arch, ["archive_id", "archive_path", "fetched_at"]))
@@ -286,6 +287,7 @@ def article_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_body_paragraphs",
         F.sha2("content", 256).alias("sha256"),
         article_text().alias("text"),
+        "authors",
     )
     return files.unionByName(from_arch)
 
@@ -305,6 +307,11 @@ def article_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot(spark, uri)
 
 
+def catalog_articles(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """``paper_id`` and ``fields`` of the document that :func:`article_catalog` chooses for each paper."""
+    return latest_by_key(article_candidates(spark, data_dir), ["paper_id"], ["time", "route_pref", "id", "pos"], cols=list(fields)).select("paper_id", *fields)
+
+
 def new_object_keys(spark: SparkSession, data_dir: str, cutoff: str = "2021-01-01T00:00:00Z") -> DataFrame:
     """Keys of uploads at or after ``cutoff`` that no earlier upload holds."""
     t = F.lit(dt.datetime.fromisoformat(cutoff.replace("Z", "+00:00"))).cast("timestamp")

@@ -1,9 +1,11 @@
-"""Jobs on the course of each region's epidemic: phases of steady growth, and regions with a similar course."""
+"""Jobs on the course of each region's epidemic: phases of steady growth, regions with a similar course, and the
+range of courses to expect."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labspark.operators.curves import nearest_curves, phases
-from labspark.plans.series import region_reproduction_number
-from labspark.session import ship_package, work_path
+from labspark.plans.common import SPAN_END
+from labspark.plans.series import INFECTIOUSNESS, daily_cases, region_reproduction_number
+from labspark.session import ship_package, table, work_path
 
 
 def weekly_case_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +88,43 @@ def similar_region_curves(spark: SparkSession, data_dir: str, k: int = 10, band:
     near.agg((F.sum("compared") / max(n * (n - 1), 1)).alias("share_compared")).write.parquet(f"{base}/share_compared")
     ranked = near.withColumn("rank", F.row_number().over(Window.partitionBy("region_code").orderBy("distance", "similar_code")))
     return ranked.where(F.col("rank") <= k).select("region_code", "rank", "similar_code", "distance")
+
+
+def simulated_cases(recent: np.ndarray, so_far: float, population: int, r: float, days: int, courses: int, seed: int) -> np.ndarray:
+    """New cases on each of ``days`` days (columns) in each of ``courses`` possible courses, after the ``recent`` ones."""
+    draw = np.random.default_rng(seed)
+    weights = np.array(INFECTIOUSNESS[::-1]) / sum(INFECTIOUSNESS)
+    cases = np.zeros((courses, len(weights) + days))
+    cases[:, : len(weights)] = recent[-len(weights) :]
+    left = np.full(courses, max(population - int(so_far), 0))
+    for day in range(days):
+        pressure = cases[:, day : day + len(weights)] @ weights
+        new = draw.binomial(left, -np.expm1(-r * pressure / population))
+        cases[:, len(weights) + day], left = new, left - new
+    return cases[:, len(weights) :]
+
+
+def region_case_simulation(spark: SparkSession, data_dir: str, days: int = 28, courses: int = 4000, seed: int = 0) -> DataFrame:
+    """The range of daily cases to expect in each county, from many simulated courses of its epidemic.
+
+    Every person not infected yet is infected by chance, which grows with the recent cases and the county's last
+    reproduction number. A county's draws depend on its code and ``seed`` alone."""
+    ship_package(spark)
+    history = F.sort_array(F.collect_list(F.struct("day", F.col("cases").cast("double").alias("n"))))
+    curves = daily_cases(spark, data_dir).groupBy("region_code").agg(history.alias("history"))
+    last = region_reproduction_number(spark, data_dir).where(F.col("day") == F.lit(SPAN_END)).select("region_code", "r")
+    people = table(spark, data_dir, "region_profiles").where("population > 0").select("region_code", "population")
+
+    def simulate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for code, cases, r, population in zip(frame["region_code"], frame["cases"], frame["r"], frame["population"]):
+                found = simulated_cases(cases, cases.sum(), population, r, days, courses, crc32(code.encode()) + seed)
+                low, middle, high = np.quantile(found, (0.05, 0.5, 0.95), axis=0)
+                ahead = range(1, days + 1)
+                yield pd.DataFrame({
+                    "region_code": code, "h": ahead, "day": [SPAN_END + dt.timedelta(days=h) for h in ahead],
+                    "mean": found.mean(0), "p05": low, "p50": middle, "p95": high,
+                })
+
+    known = people.join(curves, "region_code").join(last, "region_code").select("region_code", F.col("history.n").alias("cases"), "r", "population")
+    return known.repartition("region_code").mapInPandas(simulate, "region_code string, h int, day date, mean double, p05 double, p50 double, p95 double")

@@ -314,15 +314,20 @@ FROM pts GROUP BY region_code HAVING count(*) >= 2 AND count(DISTINCT x) >= 2
 INFECTIOUSNESS = [s * math.exp(-s / 2.5) for s in range(1, 15)]
 
 
+def daily_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``region_code, day, cases`` for every region and day of the span; days without positives, or fewer than none, have 0."""
+    daily = daily_by_region(spark, data_dir, "positives").select("region_code", "day", "positives")
+    full = fill_calendar(daily, "region_code", "day", SPAN_START, SPAN_DAYS)
+    return full.withColumn("cases", F.greatest(F.coalesce("positives", F.lit(0)), F.lit(0)))
+
+
 def region_reproduction_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effective reproduction number per region and day, from the eighth day of the span.
 
     New cases of a week are compared with the infection pressure of the cases before them;
     the estimate is the mean (and ``r_sd`` the standard deviation) under a gamma prior with
     shape 1 and mean 5, so a region without cases stays at 5."""
-    daily = daily_by_region(spark, data_dir, "positives").select("region_code", "day", "positives")
-    full = fill_calendar(daily, "region_code", "day", SPAN_START, SPAN_DAYS)
-    full = full.withColumn("cases", F.greatest(F.coalesce("positives", F.lit(0)), F.lit(0)))
+    full = daily_cases(spark, data_dir)
     by_day = Window.partitionBy("region_code").orderBy("day")
     week = by_day.rowsBetween(-6, Window.currentRow)
     scale = sum(INFECTIOUSNESS)

@@ -11,7 +11,7 @@ import hashlib
 import uuid
 
 from pyspark.ml.feature import Word2VecModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,11 +216,15 @@ def article_summary_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_documents(a, ["tokens", "n_paragraphs", "n_chars"], article_size_stats, SUMMARY_TYPE, ["paper_id"])
 
 
+def author_name(author: str) -> Column:
+    """First and last name of an author struct, trimmed and in lower case."""
+    return F.trim(F.concat_ws(" ", F.lower(F.trim(f"{author}.first")), F.lower(F.trim(f"{author}.last"))))
+
+
 def article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``paper_id, author, country`` for each named author of each article."""
     a = latest_articles(spark, data_dir, ("authors",)).select("paper_id", F.explode("authors").alias("au"))
-    name = F.trim(F.concat_ws(" ", F.lower(F.trim("au.first")), F.lower(F.trim("au.last"))))
-    return a.select("paper_id", name.alias("author"), F.col("au.affiliation.location.country").alias("country")).where(F.col("author") != "")
+    return a.select("paper_id", author_name("au").alias("author"), F.col("au.affiliation.location.country").alias("country")).where(F.col("author") != "")
 
 
 def author_collaboration_rank(spark: SparkSession, data_dir: str) -> DataFrame:

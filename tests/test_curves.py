@@ -81,3 +81,16 @@ def test_similar_regions_equal_the_full_comparison(spark, block):
         order = [j for j in np.lexsort((np.arange(len(codes)), distance)) if j != i][:10]
         want |= {(c, r + 1, codes[j], distance[j]) for r, j in enumerate(order)}
     assert {tuple(r) for r in curves.similar_region_curves(spark, data, block=block).collect()} == want
+
+
+def test_simulated_cases(spark):
+    found = curves.simulated_cases(np.full(20, 50.0), 1000, 100_000, 1.2, 28, 4000, 1)
+    chance = 1 - math.exp(-1.2 * 50 / 100_000)
+    mean, sd = 99_000 * chance, math.sqrt(99_000 * chance * (1 - chance))
+    assert abs(found[:, 0].mean() - mean) < 0.1 * sd and abs(found[:, 0].std() / sd - 1) < 0.1
+    assert found.shape == (4000, 28) and found[:, 27].mean() > found[:, 0].mean()
+    assert not curves.simulated_cases(np.zeros(20), 10, 100, 5.0, 28, 50, 1).any()
+    assert curves.simulated_cases(np.full(20, 90.0), 1800, 1000, 3.0, 28, 50, 1).sum() == 0
+    rows = curves.region_case_simulation(spark, data_dir("sf0.001"), courses=200).collect()
+    counties = {r["region_code"] for r in rows}
+    assert len(rows) == 28 * len(counties) > 0 and all(r["p05"] <= r["p50"] <= r["p95"] for r in rows)

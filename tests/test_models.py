@@ -195,3 +195,10 @@ def test_cross_validation_reports_each_setting(spark):
     got = models.classifier_cross_validation(spark, data_dir(SCALE)).collect()
     assert [r.reg_param for r in got] == [0.0, 0.001, 0.01, 0.1, 1.0]
     assert all(0 <= r.mean_auc <= 1 and not math.isnan(r.mean_auc) for r in got)
+
+
+def test_model_scores_equal_the_model_run_alone(spark):
+    data = data_dir("sf0.01")
+    rows = models.article_model_scoring(spark, data).collect()
+    features = np.array([[r["clinical_share"], r["n_tokens"]] for r in rows])
+    assert len(rows) > 50 and np.allclose([r["score"] for r in rows], np.ravel(models.clinical_share_model()(features)))

@@ -73,3 +73,17 @@ def test_saved_classifier_scores_new_articles(spark):
     saved = PipelineModel.load(os.path.join(folder, os.listdir(folder)[-1], "model"))
     new = spark.createDataFrame([(["clinical", "trial"],), ([],)], "tokens array<string>")
     assert saved.transform(new).select("probability").count() == 2
+
+
+def test_json_documents_and_groups(spark, scratch_dir):
+    from labspark.operators.groups import apply_by_group
+    from labspark.sources.tables import read_json
+
+    with open(f"{scratch_dir}/a.json", "w") as f:
+        f.write('{"kind": "a",\n "n": 1, "tags": ["x", "y"]}')
+    with open(f"{scratch_dir}/b.json", "w") as f:
+        f.write('[{"kind": "b", "n": 2}, {"kind": "b", "n": 5}]')
+    docs = read_json(spark, scratch_dir, "kind string, n long, tags array<string>")
+    assert sorted((r["kind"], r["n"], r["tags"]) for r in docs.collect()) == [("a", 1, ["x", "y"]), ("b", 2, None), ("b", 5, None)]
+    ranges = apply_by_group(docs, ["kind"], lambda g: g.groupby("kind", as_index=False)["n"].agg(lambda n: n.max() - n.min()), "kind string, n long")
+    assert sorted(map(tuple, ranges.collect())) == [("a", 0), ("b", 3)]
