@@ -77,17 +77,18 @@ def region_hot_spots(spark: SparkSession, data_dir: str, neighbours: int = 8, dr
     near = nearest_points(points, points, neighbours).join(scored.select(F.col("region_code").alias("oid"), F.col("z").alias("oz")), "oid")
     lags = near.groupBy(F.col("id").alias("region_code")).agg(F.avg("oz").alias("lag"), F.count("oz").cast("int").alias("k"))
     known = scored.join(lags, "region_code", "left").select("region_code", "per_100k", "z", "lag", "k")
-    every = known.agg(F.sort_array(F.collect_list(F.struct("region_code", "z"))).alias("every"))  # one row, as long as the list of counties
+    listed = F.sort_array(F.collect_list(F.struct("region_code", "z")))
+    every = known.agg(listed.alias("every"))  # one row, as long as the list of counties
+    own = (F.array_position("every.region_code", F.col("region_code")) - 1).cast("int").alias("own")
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            chances = []
-            for code, lag, k, all_ in zip(frame["region_code"], frame["lag"], frame["k"], frame["every"]):
-                codes, values = [r["region_code"] for r in all_], np.array([r["z"] for r in all_], float)
-                chances.append(None if pd.isna(lag) else chance_of_lag(values, codes.index(code), lag, int(k), draws, crc32(code.encode())))
-            yield frame.drop(columns="every").assign(p_value=pd.Series(chances, frame.index, float))
+            columns = (frame[c] for c in ("region_code", "own", "lag", "k", "values"))
+            chances = [None if pd.isna(lag) else chance_of_lag(z, i, lag, int(k), draws, crc32(code.encode())) for code, i, lag, k, z in zip(*columns)]
+            yield frame.drop(columns=["own", "values"]).assign(p_value=pd.Series(chances, frame.index, float))
 
-    judged = known.crossJoin(F.broadcast(every)).repartition("region_code").mapInPandas(judge, "region_code string, per_100k double, z double, lag double, k int, p_value double")
+    spread_out = known.repartition(16, "region_code").crossJoin(F.broadcast(every)).select(*known.columns, own, F.col("every.z").alias("values"))
+    judged = spread_out.mapInPandas(judge, "region_code string, per_100k double, z double, lag double, k int, p_value double")
     side = lambda c: F.when(F.col(c) > 0, "high").otherwise("low")
     return judged.select(
         "region_code", "per_100k", "lag", (F.col("z") * F.col("lag")).alias("local_i"),
