@@ -12,7 +12,7 @@ import pytest
 import brute
 from conftest import data_dir, rows_of
 from labspark.operators.network import collaboration_rank
-from labspark.operators.text import embed_documents
+from labspark.operators.text import embed_documents, topic_model, train_word2vec, word_vectors
 from labspark.plans import text
 
 SCALES = ["sf0.01", "odd"]
@@ -184,3 +184,26 @@ def test_authors_without_co_authors_share_the_score(spark):
         alone = spark.createDataFrame([(i, f"author {i}") for i in range(n)], "paper_id long, author string")
         ranks = collaboration_rank(alone, "paper_id", "author").collect()
         assert [round(r["score"], 9) for r in ranks] == [round(1 / n, 9)] * n
+
+
+def made_up_articles(spark, n: int = 60):
+    """Made-up token lists from three vocabularies without a common word."""
+    draw = np.random.default_rng(6)
+    rows = [(i, [f"{'abc'[i % 3]}{w}" for w in draw.integers(0, 30, 200)]) for i in range(n)]
+    return spark.createDataFrame(rows, "paper_id long, tokens array<string>").repartition(1).cache()
+
+
+def test_articles_with_the_same_words_share_a_topic(spark):
+    weights, terms = topic_model(made_up_articles(spark), "paper_id", "tokens", k=3, seed=1)
+    top = {r["paper_id"]: r["top_topic"] for r in weights.collect()}
+    pairs = [(i, j) for i in top for j in top if i < j and i % 3 == j % 3]
+    assert np.mean([top[i] == top[j] for i, j in pairs]) > 0.6
+    assert terms.count() == 30 and all(r["term"][0] in "abc" for r in terms.collect())
+
+
+def test_two_trainings_with_one_seed_agree(spark):
+    """In one part, to the last digit; parallel parts only promise the same words."""
+    docs = made_up_articles(spark)
+    train = lambda parts: {r["word"]: r["vector"] for r in word_vectors(train_word2vec(docs, "tokens", dim=10, partitions=parts)).collect()}
+    first = train(1)
+    assert first == train(1) and set(first) == set(train(4))
