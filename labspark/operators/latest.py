@@ -4,6 +4,9 @@ One hash-partitioned aggregation on the key: the winning row is the maximum of a
 struct that leads with the ordering columns, so exact repeats collapse in the
 map-side partial aggregate before anything is shuffled, and no key group is ever
 collected into a list.
+
+Rows with large texts or file contents take another way: the winners are chosen on their keys and places in
+the stored table alone, and then picked from it, so contents stay where they are read.
 """
 
 from __future__ import annotations
@@ -13,6 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labspark.session import work_path
+
+PLACE = "_place"
+BROADCAST_PLACES = 1_000_000  # about 200 MB with long file names
+
 
 def latest_by_key(
     df: DataFrame,
@@ -38,6 +46,31 @@ def latest_by_key(
     )
 
 
+def placed(stored: DataFrame) -> DataFrame:
+    """Rows of a table read from Parquet, with each one's file and row number there."""
+    return stored.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(PLACE))
+
+
+def pick_rows(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` (from :func:`placed`) whose places are in ``chosen``.
+
+    Up to ``BROADCAST_PLACES`` places go to every task, and the rows are not shuffled; more are joined by a shuffle."""
+    path = work_path(rows.sparkSession, "chosen_rows", fresh=True)
+    chosen.select(PLACE).write.parquet(path)
+    chosen = rows.sparkSession.read.schema(rows.select(PLACE).schema).parquet(path)
+    if chosen.count() <= BROADCAST_PLACES:
+        chosen = F.broadcast(chosen)
+    return rows.join(chosen, PLACE, "left_semi").drop(PLACE)
+
+
+def latest_stored_rows(stored: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """As :func:`latest_by_key` with all columns, for a table read from Parquet whose rows are large.
+
+    Of rows that tie in ``order_by``, the one stored last wins."""
+    rows = placed(stored)
+    return pick_rows(rows, latest_by_key(rows, key, [*order_by, PLACE], cols=[]))
+
+
 def last_by_key(df: DataFrame, key: str | Sequence[str], value: str, order_by: str | Sequence[str]) -> DataFrame:
     """Two columns to a lookup: per key, the value of the row that comes last in
     ``order_by`` (which must be unique within a key)."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labspark.functions.codes import object_key
-from labspark.operators.latest import latest_by_key
+from labspark.operators.latest import PLACE, latest_by_key, pick_rows, placed
 from labspark.sources.snapshots import publish_version, read_snapshot
 
 
@@ -97,14 +97,14 @@ def apply_events(puts: DataFrame, deletes: DataFrame) -> DataFrame:
 
     ``puts``: object_key, time, id, content. ``deletes``: object_key, time, id. At equal
     times a put precedes a delete, then the smaller id goes first. A key whose last
-    event is a delete is absent; a delete of an absent key does nothing.
+    event is a delete is absent; a delete of an absent key does nothing. ``puts`` is read from
+    a stored table; only keys and times are shuffled, not contents.
     """
-    p = puts.select("object_key", "time", F.lit(0).alias("phase"), "id", "content", F.lit(True).alias("is_put"))
-    d = deletes.select(
-        "object_key", "time", F.lit(1).alias("phase"), "id", F.lit(None).cast("binary").alias("content"), F.lit(False).alias("is_put")
-    )
-    last = latest_by_key(p.unionByName(d), ["object_key"], ["time", "phase", "id"], cols=["content", "is_put"])
-    return last.where("is_put").select(
+    puts = placed(puts)
+    p = puts.select("object_key", "time", F.lit(0).alias("phase"), "id", PLACE)
+    d = deletes.select("object_key", "time", F.lit(1).alias("phase"), "id", F.lit(None).alias(PLACE))
+    last = latest_by_key(p.unionByName(d), ["object_key"], ["time", "phase", "id", PLACE], cols=[])
+    return pick_rows(puts, last.where(F.col(PLACE).isNotNull())).select(
         "object_key", "content", F.length("content").cast("bigint").alias("size_bytes"), F.col("id").alias("last_upload_id")
     )
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from labspark.functions.articles import article_text, is_article, parse_articles, parse_json, utf8_text
 from labspark.functions.bytes import first_bad_byte
 from labspark.functions.codes import folder_of, object_key
-from labspark.operators.latest import latest_by_key
+from labspark.operators.latest import latest_by_key, latest_stored_rows
 from labspark.operators.store import apply_events, ingest_new, latest_puts, missing_keys, publish_objects, remove_objects, with_object_key
 from labspark.session import ship_package, table, work_path
 from labspark.sources.archives import peek_archives, regular_members, unpack_archives
@@ -349,7 +349,7 @@ WHERE rn = 1
 
 def object_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads applied as replacing puts, published as a new table version."""
-    puts = latest_puts(uploads(spark, data_dir), cols=["content", "source_path"])
+    puts = latest_stored_rows(with_object_key(uploads(spark, data_dir)), ["object_key"], ["uploaded_at", "upload_id"])
     table_df = puts.select(
         "object_key", "content", F.length("content").cast("bigint").alias("size_bytes"), "upload_id", "source_path"
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from labspark.functions.articles import article_text, parse_articles, tokenize
 from labspark.functions.codes import utc_date
-from labspark.operators.latest import latest_by_key
+from labspark.operators.latest import PLACE, latest_by_key, pick_rows, placed
 from labspark.operators.network import collaboration_rank
 from labspark.operators.related import related_documents
 from labspark.operators.search import search, write_search_index
@@ -41,9 +41,11 @@ TEXT_FIELDS = ("title", "authors", "abstract_texts", "body_texts")
 
 def latest_articles(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) -> DataFrame:
     """Latest parsable upload per paper: paper_id, uploaded_at and only the named fields."""
-    files = table(spark, data_dir, "article_files").select("upload_id", "uploaded_at", "content")
-    parsed = parse_articles(files, keep=["upload_id", "uploaded_at"]).where("parse_ok")
-    return latest_by_key(parsed, ["paper_id"], ["uploaded_at", "upload_id"], cols=list(fields))
+    order = ["uploaded_at", "upload_id"]
+    files = placed(table(spark, data_dir, "article_files").select(*order, "content"))
+    # broken files share the null id and go last: a filter before the choice would parse every file twice
+    last = latest_by_key(parse_articles(files, keep=[*order, PLACE]), ["paper_id"], [*order, PLACE], cols=["parse_ok"])
+    return parse_articles(pick_rows(files, last.where("parse_ok")), keep=order).select("paper_id", *order, *fields)
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +225,7 @@ def author_name(author: str) -> Column:
 
 def article_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """``paper_id, author, country`` for each named author of each article."""
-    a = latest_articles(spark, data_dir, ("authors",)).select("paper_id", F.explode("authors").alias("au"))
+    a = latest_articles(spark, data_dir, ("authors",)).select("paper_id", F.explode_outer("authors").alias("au"))
     return a.select("paper_id", author_name("au").alias("author"), F.col("au.affiliation.location.country").alias("country")).where(F.col("author") != "")
 
 
@@ -245,7 +247,7 @@ def cited_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Titles are compared by their words and numbers, so case, punctuation and spacing do not
     split a work; references without a title are left out."""
-    refs = latest_articles(spark, data_dir, ("references",)).select("paper_id", F.explode("references").alias("r"))
+    refs = latest_articles(spark, data_dir, ("references",)).select("paper_id", F.explode_outer("references").alias("r"))
     words = F.regexp_extract_all(F.lower("r.title"), F.lit(r"[\p{L}\p{Nd}]+"), 0)
     refs = refs.select("paper_id", F.array_join(words, " ").alias("work"), "r.year", F.lower(F.trim("r.venue")).alias("venue"))
     return refs.where(F.col("work") != "").groupBy("work").agg(

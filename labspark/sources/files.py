@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labspark.functions.codes import base_name
-from labspark.operators.latest import latest_by_key
+from labspark.operators.latest import latest_stored_rows
 
 
 def read_blobs(spark: SparkSession, uri: str, glob: str | None = None, recursive: bool = True) -> DataFrame:
@@ -38,10 +38,10 @@ def list_files(spark: SparkSession, uri: str, prefix: str | None = None, recursi
 
 
 def as_file_table(df: DataFrame, path: str, content: str, modified: str, tie_break: str | None = None) -> DataFrame:
-    """View a table of stored file bytes as a folder: per path, the latest write
+    """View a stored table of file bytes as a folder: per path, the latest write
     (``modified``, then ``tie_break``) is the file's content."""
     order = [modified] + ([tie_break] if tie_break else [])
-    latest = latest_by_key(df.select(path, content, *order), [path], order, cols=[content])
+    latest = latest_stored_rows(df.select(path, content, *order), [path], order)
     out = latest.select(
         F.col(path).alias("path"),
         F.col(modified).alias("modificationTime"),

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
-from labspark.plans import indicators, regions, reports, series
+from labspark.operators.latest import latest_by_key, latest_stored_rows
+from labspark.plans import corpus, indicators, regions, reports, series, text
 
 PY_NODES = re.compile(r"ArrowEvalPython|BatchEvalPython|MapInPandas|FlatMapGroupsInPandas")
 
@@ -148,3 +149,22 @@ def test_every_site_is_looked_up(spark):
         for code in got[s["site_id"]].located_codes or []:
             b = boxes[code]
             assert b.min_lon <= s["longitude"] <= b.max_lon and b.min_lat <= s["latitude"] <= b.max_lat
+
+
+@pytest.mark.parametrize("job", [text.article_tokens, corpus.article_text_lines])
+def test_texts_and_contents_are_not_shuffled(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("bound", [0, 1_000_000])
+def test_latest_stored_rows_equal_the_latest_by_key(spark, tmp_path, monkeypatch, bound):
+    monkeypatch.setattr("labspark.operators.latest.BROADCAST_PLACES", bound)
+    rows = [("a", 1, "old"), ("a", 2, "new"), ("a", 2, "new"), (None, 1, "x"), (None, None, "y"), ("b", None, None)]
+    spark.createDataFrame(rows, "k string, t int, content string").repartition(3).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    found = latest_stored_rows(stored, ["k"], ["t"]).select("k", "t", "content").collect()
+    assert sorted(found, key=str) == sorted(latest_by_key(stored, ["k"], ["t"]).collect(), key=str)
+    assert len(found) == 3
+    assert latest_stored_rows(stored.where("false"), ["k"], ["t"]).count() == 0
