@@ -8,7 +8,8 @@ links are kept as spanning forests, so a passage in a third of all documents is
 A passage can also stand in the middle of paragraphs that are otherwise different, or go over several
 short lines. Runs of words are therefore compared too, over the whole text and across its line breaks. They
 start where a shingle's hash is the smallest of its neighbourhood, so copies of a passage have the
-same runs wherever they stand and however their lines are wrapped.
+same runs wherever they stand and however their lines are wrapped. Runs are shorter than a passage: where
+neighbouring runs do not show that a match is long enough, the words around them are compared too.
 """
 
 from __future__ import annotations
@@ -20,17 +21,16 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from labspark.llm.common import stored, texts
 from labspark.llm.components import connected_components, merge_labels
 from labspark.session import ship_package
 
 SHINGLE = 5
-RUN = 40  # words, a multiple of SHINGLE
-RUN_PARTS = np.arange(0, RUN, SHINGLE)
-RUN_FACTORS = np.random.default_rng(11).integers(1, 2**63, len(RUN_PARTS), np.uint64) * np.uint64(2) + np.uint64(1)
+RUN = 40  # words
 SPACE = np.array([chr(i).isspace() for i in range(0x3002)])  # no white space comes after U+3000
 
 
@@ -47,6 +47,13 @@ def shingle_hashes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, map(" ".join, parts)), np.uint64)
 
 
+def stretch_keys(hashes: np.ndarray, first: np.ndarray, words: int) -> np.ndarray:
+    """One key for each stretch of ``words`` words from ``first`` on, given a text's shingle hashes in order."""
+    parts = np.append(np.arange(0, words - SHINGLE, SHINGLE), words - SHINGLE)
+    factors = np.random.default_rng(11).integers(1, 2**63, len(parts), np.uint64) * np.uint64(2) + np.uint64(1)
+    return (hashes[first[:, None] + parts] * factors).sum(1, np.uint64)
+
+
 def word_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First words and keys of runs of RUN words, given a text's shingle hashes in order.
 
@@ -58,7 +65,7 @@ def word_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarra
     least = np.zeros(starts + reach - 1, np.uint64)
     least[reach - 1 : starts] = reduce(np.minimum, (hashes[i : starts - reach + 1 + i] for i in range(reach)))
     first = np.flatnonzero(hashes[:starts] == reduce(np.maximum, (least[i : i + starts] for i in range(reach))))
-    return first, (hashes[first[:, None] + RUN_PARTS] * RUN_FACTORS).sum(1, np.uint64)
+    return first, stretch_keys(hashes, first, RUN)
 
 
 def word_bounds(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,13 +139,13 @@ def paragraph_signatures(docs: DataFrame, min_words: int, threshold: float, rows
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
     docs = texts(docs)
-    kind = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "long"
+    kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "paragraph", "start", "length", "word", "words", "digest", "bands", "runs", "run_words", "run_paragraphs", "run_starts", "run_ends"]
     kinds = [
-        pa.string() if kind == "string" else pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(),
+        to_arrow_type(docs.schema["doc_id"].dataType), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(),
         *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 4,
     ]
-    return docs.withColumn("doc_id", F.col("doc_id").cast(kind)).mapInArrow(
+    return docs.mapInArrow(
         run,
         f"doc_id {kind}, paragraph int, start long, length long, word int, words int, digest binary, bands array<long>, "
         "runs array<long>, run_words array<int>, run_paragraphs array<int>, run_starts array<int>, run_ends array<int>",
@@ -212,23 +219,84 @@ def outside_lines(runs: DataFrame, removed: DataFrame) -> DataFrame:
     )
 
 
-def repeated_runs(found: DataFrame, removed: DataFrame) -> DataFrame:
-    """Passages that different documents share outside the lines ``removed``, with the columns of
-    repeated_passages().
+def with_totals(rows: DataFrame, key: str, share: float = 1 / 1024, **totals: Column) -> DataFrame:
+    """``rows`` with aggregates over all rows of the same ``key``.
+
+    Keys with more than ``share`` of all rows, at most ``1 / share`` of them, are aggregated first and
+    broadcast, so their rows stay where they are. Only rows of the other keys are brought together."""
+    frequent = rows.freqItems([key], share).select(F.explode(f"{key}_freqItems").alias(key))
+    settled = rows.join(F.broadcast(frequent), key, "left_semi").groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    settled = F.broadcast(stored(settled, "frequent"))
+    same = Window.partitionBy(key)
+    rest = rows.join(settled, key, "left_anti").select("*", *(total.over(same).alias(name) for name, total in totals.items()))
+    return rows.join(settled, key).unionByName(rest)
+
+
+def shared_runs(runs: DataFrame) -> DataFrame:
+    """The ``runs`` that different documents have, with the first place ``keep`` and the number of places of each."""
+    place = F.struct("doc_id", "word", "paragraph")
+    return with_totals(runs, "run", keep=F.min(place), group_size=F.count(F.lit(1)), high=F.max("doc_id")).where(
+        F.col("keep.doc_id") != F.col("high")
+    ).drop("high")
+
 
-    ``found`` has the rows of paragraph_signatures(), ``removed`` some of its lines. Overlapping runs are one passage."""
+def in_long_matches(docs: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """Those of the ``runs`` of ``docs`` that stand inside more than ``min_words`` words in a row that another document has too."""
+    words = min_words + 1
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, firsts, keys = [], [], []
+            for i, (text, at) in enumerate(zip(batch["text"], batch["at"])):
+                hashes = shingle_hashes(text.as_py().lower().split())
+                first = np.array(at.as_py())[:, None] - np.arange(words - RUN + 1)
+                inside = (first >= 0) & (first <= len(hashes) + SHINGLE - 1 - words)
+                ids.append(np.full(inside.sum(), i))
+                firsts.append(np.broadcast_to(first[:, :1], first.shape)[inside])
+                keys.append(stretch_keys(hashes, first[inside], words).view(np.int64))
+            if ids:
+                yield pa.record_batch(
+                    [batch["doc_id"].take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(firsts), pa.int32()), pa.array(np.concatenate(keys))],
+                    ["doc_id", "word", "stretch"],
+                )
+
+    wanted = stored(runs.groupBy("doc_id").agg(F.collect_set("word").alias("at")), "wanted")
+    kind = runs.schema["doc_id"].dataType.simpleString()
+    found = texts(docs).join(wanted, "doc_id").select("doc_id", "text", "at").mapInArrow(stretches, f"doc_id {kind}, word int, stretch long")
+    found = with_totals(stored(found, "stretches"), "stretch", low=F.min("doc_id"), high=F.max("doc_id")).where("low != high")
+    return runs.join(found.select("doc_id", "word").distinct(), ["doc_id", "word"], "left_semi")
+
+
+def repeated_runs(docs: DataFrame, found: DataFrame, removed: DataFrame, min_words: int) -> DataFrame:
+    """Passages of more than ``min_words`` words that different documents share, without what lies in the lines
+    ``removed``, with the columns of repeated_passages().
+
+    ``found`` has the rows of paragraph_signatures() for ``docs``, ``removed`` some of its lines. Overlapping runs are one passage."""
     parts = {"runs": "run", "run_words": "word", "run_paragraphs": "paragraph", "run_starts": "start", "run_ends": "end"}
     runs = found.where("runs IS NOT NULL").select("doc_id", F.explode(F.arrays_zip(*parts)).alias("r")).select(
         "doc_id", *(F.col(f"r.{part}").alias(name) for part, name in parts.items())
     )
-    several = F.min("doc_id") != F.max("doc_id")
-    shared = runs.groupBy("run").agg(several.alias("several")).where("several").select("run")
-    runs = stored(outside_lines(runs.join(shared, "run"), removed), "runs")
-    first = runs.groupBy("run").agg(
-        F.min(F.struct("doc_id", "word", "paragraph")).alias("keep"), F.count(F.lit(1)).alias("group_size"), several.alias("several")
+    runs = with_totals(runs, "run", low=F.min("doc_id"), high=F.max("doc_id")).where("low != high").drop("low", "high")
+    met = shared_runs(stored(outside_lines(runs, removed), "runs"))
+
+    # runs that match the first place's text at one distance, without a gap, are one match
+    ahead = F.col("word") - F.col("keep.word")
+    match = Window.partitionBy("doc_id", "keep.doc_id", "ahead")
+    gap = F.col("word") > F.lag("word").over(match.orderBy("word")) + RUN
+    met = met.withColumn("ahead", ahead).withColumn("gap", F.coalesce(gap.cast("int"), F.lit(0)))
+    met = met.withColumn("part", F.sum("gap").over(match.orderBy("word")))
+    part = Window.partitionBy("doc_id", "keep.doc_id", "ahead", "part")
+    first_place = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("ahead") == 0)
+    long = F.max("word").over(part) - F.min("word").over(part) + RUN > min_words
+    met = stored(met.withColumn("settled", first_place | long).drop("gap", "part", "ahead"), "met")
+    open_runs = stored(met.where("NOT settled").select("run").distinct(), "open")
+    compared = met.join(open_runs, "run", "left_semi").select(*runs.columns)
+    met = met.join(open_runs, "run", "left_anti").drop("settled").unionByName(
+        shared_runs(stored(in_long_matches(docs, compared, min_words), "compared"))
     )
-    same, ahead = F.col("doc_id") == F.col("keep.doc_id"), F.col("word") - F.col("keep.word")
-    met = runs.join(first.where("several"), "run").withColumn("kept", same & (ahead == 0))
+
+    same = F.col("doc_id") == F.col("keep.doc_id")
+    met = met.withColumn("kept", same & (ahead == 0))
     met = met.where(~same | (ahead == 0) | (ahead >= RUN))  # in a repeated phrase, the next places overlap the kept one
     text = Window.partitionBy("doc_id", "kept").orderBy("start", "end")
     before = F.max("end").over(text.rowsBetween(Window.unboundedPreceding, -1))
@@ -246,6 +314,14 @@ def repeated_runs(found: DataFrame, removed: DataFrame) -> DataFrame:
     )
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each id: equal rows become one, and where ids repeat with other texts, every id
+    becomes a pair of the id and a hash of the text."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    return docs.distinct().withColumn("doc_id", F.struct("doc_id", F.xxhash64("text").alias("version")))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0.8) -> DataFrame:
     """Every passage of more than ``min_words`` words that repeats, exactly or nearly:
     ``doc_id, paragraph, start, length, keep_doc_id, keep_paragraph, group_size, kept``.
@@ -253,16 +329,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     Whole lines of ``min_words`` words or more are similar from a Jaccard similarity of ``threshold`` of
     their five-word shingles, lower-cased; groups are connected over similar lines. The first line by
     (doc_id, paragraph) of a group is kept, the others are for removal. Words that another document has
-    in the same order are a passage too, wherever lines break and each time they stand there: each of more than
-    ``min_words`` words is found, shorter ones from RUN words on may be. Its span is made of whole runs, so
-    some words at either end can be missing, and leaves out lines that are removed whole. ``paragraph`` is the
-    line in which a passage starts; ``start`` and ``length`` count code points of the text.
+    in the same order are a passage too, wherever lines break and each time they stand there, if they are more than
+    ``min_words``. Its span is made of whole runs, so some words at either end can be missing, and leaves out
+    lines that are removed whole. ``paragraph`` is the line in which a passage starts; ``start`` and ``length``
+    count code points of the text.
 
     Documents without repeats do not appear. Null texts count as empty, rows with a null id
-    are left out, and other columns are ignored."""
+    are left out, and other columns are ignored. Rows with the same id and text count as one document, rows
+    with the same id and other texts as several."""
     if min_words < RUN:
         raise ValueError(f"min_words must be {RUN} or more")
-    docs = docs.where(F.col("doc_id").isNotNull())
+    kind = "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "long"
+    docs = told_apart(texts(docs).where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast(kind)))
     found = stored(paragraph_signatures(docs, min_words, threshold), "paragraphs")
     at = F.struct("doc_id", "paragraph", "start", "length")
     distinct = stored(
@@ -280,4 +358,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
         ((F.col("doc_id") == F.col("keep.doc_id")) & (F.col("paragraph") == F.col("keep.paragraph"))).alias("kept"),
     )
     lines = stored(lines, "repeated")
-    return lines.drop("word", "words").unionByName(repeated_runs(found, lines.where("NOT kept")))
+    passages = lines.drop("word", "words").unionByName(repeated_runs(docs, found, lines.where("NOT kept"), min_words))
+    if docs.schema["doc_id"].dataType.simpleString() != kind.replace("long", "bigint"):
+        passages = passages.withColumns({"doc_id": F.col("doc_id.doc_id"), "keep_doc_id": F.col("keep_doc_id.doc_id")})
+    return passages

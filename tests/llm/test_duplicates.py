@@ -134,6 +134,33 @@ def test_passages_over_short_lines_are_found(spark):
     assert all(a + len(text) <= b for (a, text), (b, _) in zip(removed, removed[1:]))
 
 
+def test_only_passages_over_the_least_length_are_reported(spark):
+    draw = random.Random(12)
+    line = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
+    texts, wanted = {}, set()
+    for i in range(0, 240, 3):
+        n = (40, 45, 49, 50, 51, 52)[i // 3 % 6]
+        passage = line(n)
+        # the third text has only 45 of these words
+        for j, part in enumerate((passage, passage, passage[-45:])):
+            texts[i + j] = " ".join(line(draw.randrange(30, 90)) + part + line(draw.randrange(30, 90)))
+            if n > 50 and j < 2:
+                wanted.add((i + j, i, 2, j == 0))
+    found = paragraphs.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["keep_doc_id"], r["group_size"], r["kept"]) for r in found} == wanted and len(found) == len(wanted)
+
+
+def test_repeated_ids_are_told_apart(spark):
+    draw = random.Random(13)
+    line = lambda n: " ".join(f"w{draw.randrange(5000)}" for _ in range(n))
+    copied, passage = line(60), line(70)
+    rows = [(1, copied), (1, copied), (1, line(90)), (2, copied), (3, f"{line(80)} {passage}"), (3, f"{passage} {line(50)}"), (4, line(80)), (4, line(80))]
+    found = paragraphs.repeated_passages(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["keep_doc_id"], r["group_size"], r["kept"]) for r in found) == [
+        (1, 1, 2, True), (2, 1, 2, False), (3, 3, 2, False), (3, 3, 2, True)
+    ]
+
+
 def test_every_copy_of_a_passage_in_a_text_is_found(spark):
     draw = random.Random(10)
     line = lambda n: [f"w{draw.randrange(5000)}" for _ in range(n)]
