@@ -31,6 +31,7 @@ from labspark.session import ship_package
 
 SHINGLE = 5
 RUN = 40  # words
+FEW_IDS = 1_000_000  # at most so many document ids are broadcast
 SPACE = np.array([chr(i).isspace() for i in range(0x3002)])  # no white space comes after U+3000
 
 
@@ -262,7 +263,10 @@ def in_long_matches(docs: DataFrame, runs: DataFrame, min_words: int) -> DataFra
 
     wanted = stored(runs.groupBy("doc_id").agg(F.collect_set("word").alias("at")), "wanted")
     kind = runs.schema["doc_id"].dataType.simpleString()
-    found = texts(docs).join(wanted, "doc_id").select("doc_id", "text", "at").mapInArrow(stretches, f"doc_id {kind}, word int, stretch long")
+    docs = texts(docs)
+    if wanted.count() <= FEW_IDS:  # then only the texts that have these ids are shuffled
+        docs = docs.join(F.broadcast(wanted.select("doc_id")), "doc_id", "left_semi")
+    found = docs.join(wanted, "doc_id").select("doc_id", "text", "at").mapInArrow(stretches, f"doc_id {kind}, word int, stretch long")
     found = with_totals(stored(found, "stretches"), "stretch", low=F.min("doc_id"), high=F.max("doc_id")).where("low != high")
     return runs.join(found.select("doc_id", "word").distinct(), ["doc_id", "word"], "left_semi")
 
