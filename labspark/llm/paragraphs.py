@@ -287,7 +287,7 @@ def repeated_runs(docs: DataFrame, found: DataFrame, removed: DataFrame, min_wor
     ahead = F.col("word") - F.col("keep.word")
     match = Window.partitionBy("doc_id", "keep.doc_id", "ahead")
     gap = F.col("word") > F.lag("word").over(match.orderBy("word")) + RUN
-    met = met.withColumn("ahead", ahead).withColumn("gap", F.coalesce(gap.cast("int"), F.lit(0)))
+    met = met.repartition("doc_id").withColumn("ahead", ahead).withColumn("gap", F.coalesce(gap.cast("int"), F.lit(0)))
     met = met.withColumn("part", F.sum("gap").over(match.orderBy("word")))
     part = Window.partitionBy("doc_id", "keep.doc_id", "ahead", "part")
     first_place = (F.col("doc_id") == F.col("keep.doc_id")) & (F.col("ahead") == 0)
