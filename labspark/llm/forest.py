@@ -1,20 +1,19 @@
-"""Near-duplicate documents by a MinHash forest: neighbours in several sorted orders of signatures.
-
-Each tree of the forest is a sorted order of the distinct documents by its own sequence of minima. Documents with
-a long common prefix lie side by side there, so a document's neighbours are its best candidates, however many
-others share its first minima: in a crowded region only deeper prefixes bring two together, in an empty one a short
-prefix is enough. Orders are sorted by range over all tasks, so no prefix, however common, lands in one
-task, and pairs across the borders between tasks are found by sorting the rows near these borders once more.
-
-Candidates whose signatures are alike are confirmed on their full shingle sets. The first pass confirms each
-document's nearest neighbours, which connects large groups by chains. The second pass looks only at what is not
-connected yet: a much finer signature tells each document's closest partners in other groups. Where all of them are
-confirmed there may be more, so the pass is repeated with the groups grown. Equal shingle sets are one row throughout.
+"""Near-duplicate documents by a MinHash forest: texts that agree in the first minima of their signatures.
+
+Each tree of the forest orders the distinct documents by its own sequence of minima. Documents that share its first
+minima are a region, and every two documents of a region are compared, however many it holds: a large region
+is cut into blocks, and each two blocks are compared on their own, so none has to fit into one task.
+
+The first pass looks for one partner of each document whose signature is alike, and confirms it on the full shingle
+sets, which connects large groups by chains. The second pass looks at what is not connected yet: a much finer signature
+tells which documents may be similar to one of another group, and these are compared by their full shingle sets,
+pair by pair, until they are connected or no pair is left. Equal shingle sets are one row throughout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labspark.llm.common import stored, texts
-from labspark.llm.components import connected_components
+from labspark.llm.components import connected_components, merge_labels
 from labspark.session import ship_package
 
 TREES, DEPTH = 10, 8
-LEAST_DEPTH = 3  # neighbours share at least so many minima
-REACH = 128  # places between neighbours in an order
+REGION_DEPTH = 3  # documents of a region share so many minima
+BLOCK = 2048  # larger regions are cut
 TASK_ROWS = 50_000
+TASK_SETS = 5_000
 BUCKET_BITS = 9
-PARTNERS = 3
 DRAWS = np.random.default_rng(5).integers(1, 2**63, TREES * DEPTH, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -106,8 +105,8 @@ def tree_rows(distinct: DataFrame) -> DataFrame:
     return distinct.select("digest", "minima").mapInArrow(run, "tree int, path binary, marks binary, digest binary")
 
 
-def alike(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which pairs of rows of marks can belong to sets with a similarity of ``threshold``, and their shares of equal marks.
+def alike(x: np.ndarray, y: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs of rows of marks can belong to sets with a similarity of ``threshold``.
 
     The share of equal marks, without those that are 0 in both, may stay 3.1 standard deviations below it, which
     misses 1 pair in 1,000 at the threshold. Where many ranges are empty, the marks are a large
@@ -116,82 +115,124 @@ def alike(x: np.ndarray, y: np.ndarray, threshold: float) -> tuple[np.ndarray, n
     equal = ((x == y) & (x > 0)).sum(1)
     filled = used / x.shape[1]
     sampled = np.where(filled < 1, filled / -np.log1p(-np.minimum(filled, 1 - 1e-9)), 0)
-    close = np.flatnonzero(equal >= used * threshold - 3.1 * np.sqrt(used * threshold * (1 - threshold) * (1 - sampled)) - 1)
-    return close, equal[close] / used[close]
-
-
-def closest(row: np.ndarray, group: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """Positions of each row's highest ``share`` in each of its PARTNERS closest groups."""
-    order = np.lexsort((-share, group, row))
-    order = order[(np.diff(row[order], prepend=-1) != 0) | (np.diff(group[order], prepend=-1) != 0)]
-    order = order[np.lexsort((-share[order], row[order]))]
-    starts = np.flatnonzero(np.diff(row[order], prepend=-1))
-    place = np.arange(len(order)) - np.repeat(starts, np.diff(starts, append=len(order)))
-    return order[place < PARTNERS]
-
-
-def alike_neighbours(region: np.ndarray, marks: np.ndarray, group: np.ndarray, threshold: float, nearest: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Positions (i, j) of neighbours in one sorted order that share a region and not yet a group, and
-    whose marks are alike. ``nearest`` keeps of each i the next such j, and one i for a j without any; otherwise each
-    row keeps its partners in the closest other groups."""
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    i = np.arange(len(region))
-    followed, met = np.zeros(len(region), bool), np.zeros(len(region), bool)
-    for step in range(1, REACH + 1):
-        i = i[: np.searchsorted(i, len(region) - step)]
-        i = i[region[i] == region[i + step]]
+    return np.flatnonzero(equal >= used * threshold - 3.1 * np.sqrt(used * threshold * (1 - threshold) * (1 - sampled)) - 1)
+
+
+def alike_pairs(cell: np.ndarray, marks: np.ndarray, threshold: float, wanted: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions (i, j) of rows in the same cell with alike marks, nearest first. ``cell`` is sorted, and
+    ``wanted(i, j)`` tells before each comparison which pairs still matter."""
+    i = np.arange(len(cell))
+    for step in count(1):
+        i = i[: np.searchsorted(i, len(cell) - step)]
+        i = i[cell[i] == cell[i + step]]
         if not len(i):
-            break
-        a = i[group[i] != group[i + step]]
-        if nearest:
-            a = a[~followed[a] | ~met[a + step]]
+            return
+        a = i[wanted(i, i + step)]
         for part in np.array_split(a, len(a) // 8192 + 1):
-            close, share = alike(marks[part], marks[part + step], threshold)
-            part = part[close]
-            followed[part] = met[part] = met[part + step] = True
-            found.append((part, part + step, share))
-    a, b, share = (np.concatenate(x) for x in zip(*found))
-    if not nearest:
-        kept = np.union1d(closest(a, group[b], share), closest(b, group[a], share))
-        a, b = a[kept], b[kept]
-    return a, b
+            part = part[alike(marks[part], marks[part + step], threshold)]
+            if len(part):
+                yield part, part + step
+
+
+def partners(cell: np.ndarray, marks: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the next alike one in its cell, and an earlier one for a row that has no other."""
+    followed, met = np.zeros(len(cell), bool), np.zeros(len(cell), bool)
+    found = [(np.zeros(0, np.int64),) * 2]
+    for i, j in alike_pairs(cell, marks, threshold, lambda i, j: ~followed[i] | ~met[j]):
+        followed[i] = met[i] = met[j] = True
+        found.append((i, j))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def doubtful(cell: np.ndarray, marks: np.ndarray, group: np.ndarray, threshold: float) -> np.ndarray:
+    """Which rows have an alike one of another group in their cell."""
+    found = np.zeros(len(cell), bool)
+    for i, j in alike_pairs(cell, marks, threshold, lambda i, j: (group[i] != group[j]) & ~(found[i] & found[j])):
+        found[i] = found[j] = True
+    return found
+
+
+def linking_pairs(cell: np.ndarray, marks: np.ndarray, group: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of one cell with similar ``sets`` that connect all groups which such pairs can connect."""
+    first, inverse = np.unique(group, return_index=True, return_inverse=True)[1:]
+    label, found = first[inverse], [(np.zeros(0, np.int64),) * 2]
+    for i, j in alike_pairs(cell, marks, percent / 100, lambda i, j: label[i] != label[j]):
+        common = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(i, j)])
+        every = np.array([len(sets[a]) + len(sets[b]) for a, b in zip(i, j)]) - common
+        similar = 100 * common >= percent * every
+        if similar.any():
+            found.append((i[similar], j[similar]))
+            label = merge_labels(label, *found[-1])
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+CELL = ["tree", "region", "blocks"]
+
+
+def in_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` (``tree, path, digest`` and others) with the cells where they are compared, in the columns CELL.
+
+    A region is one cell. One with more than BLOCK rows has a cell for each two of its blocks."""
+    rows = rows.withColumn("region", F.substring("path", 1, 4 * REGION_DEPTH))
+    large = rows.groupBy("tree", "region").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+    large = large.select("tree", "region", F.ceil(F.col("n") / BLOCK).alias("parts"))
+    own = F.pmod(F.xxhash64("digest"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: F.least(own, other) * F.col("parts") + F.greatest(own, other))
+    blocks = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long"))).otherwise(pairs)
+    return rows.join(F.broadcast(large), ["tree", "region"], "left").withColumn("blocks", F.explode(blocks)).drop("parts")
+
+
+def compare_cells(rows: DataFrame, compare: Callable, schema: str, task_rows: int) -> DataFrame:
+    """What ``compare(table, cell, marks)`` returns for whole cells of ``rows`` (from :func:`in_cells`, with ``marks``)."""
+    order = [*CELL, "path", "digest"]
+    names = rows.columns
+    parts = -(-rows.count() // task_rows) or 1
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [batch for batch in batches if len(batch)]
+        if batches:
+            held = pa.Table.from_batches(batches).rename_columns(names)
+            region = np.frombuffer(b"".join(held["region"].to_pylist()), ">u4").reshape(len(held), -1)
+            place = np.column_stack([held["tree"].to_numpy(), held["blocks"].to_numpy(), region])
+            cell = np.concatenate([[0], np.cumsum((place[1:] != place[:-1]).any(1))])
+            marks = np.frombuffer(b"".join(held["marks"].to_pylist()), np.uint8).reshape(len(held), -1)
+            yield from compare(held, cell, marks).combine_chunks().to_batches()
 
-def candidates(rows: DataFrame, threshold: float, nearest: bool) -> DataFrame:
-    """``tree, a, b``: digests of alike neighbours in the orders of ``rows`` (``tree, path, marks, digest, group``)."""
+    return rows.repartition(parts, *CELL).sortWithinPartitions(*order).mapInArrow(run, schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.Table.from_batches(batches, pa.schema(list(zip(names, kinds))))
-        if not len(held):
-            return
-        matrix = lambda name, kind: np.frombuffer(b"".join(held[name].to_pylist()), kind).reshape(len(held), -1)
-        start = np.column_stack([held["tree"].to_numpy(), matrix("path", ">u4")[:, :LEAST_DEPTH]])
-        region = np.concatenate([[0], np.cumsum((start[1:] != start[:-1]).any(1))])
-        group = np.unique(matrix("group", "V16")[:, 0], return_inverse=True)[1]
-        a, b = alike_neighbours(region, matrix("marks", np.uint8), group, threshold, nearest)
-        digests = held["digest"].combine_chunks()
-        pairs = held.take(a).append_column("b", digests.take(pa.array(b)))
-        place = np.arange(len(held))
-        edge = ((region == region[0]) & (place < REACH)) | ((region == region[-1]) & (place >= len(held) - REACH))
-        borders = held.filter(pa.array(edge)).append_column("b", pa.nulls(int(edge.sum()), pa.binary()))
-        yield from pa.concat_tables([pairs, borders]).combine_chunks().to_batches()
-
-    names, kinds = ["tree", "path", "marks", "digest", "group"], [pa.int32(), *[pa.binary()] * 4]
-    order, found = ["tree", "path", "digest"], []
-    rows, n = rows.select(names), rows.count()
-    while True:
-        parts = -(-n // TASK_ROWS) or 1
-        ordered = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-        scanned = stored(ordered.mapInArrow(run, "tree int, path binary, marks binary, digest binary, group binary, b binary"), "neighbours")
-        found.append(scanned.where("b IS NOT NULL").select("tree", F.least("digest", "b").alias("a"), F.greatest("digest", "b").alias("b")))
-        if parts == 1:
-            break
-        rows = scanned.where("b IS NULL").select(names)
-        n = rows.count()
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+
+def pair_table(held: pa.Table, i: np.ndarray, j: np.ndarray) -> pa.Table:
+    """``tree, a, b``: the digests of the rows ``i`` and ``j``, the smaller one first."""
+    digests = held["digest"].to_pylist()
+    ends = [sorted((digests[a], digests[b])) for a, b in zip(i, j)]
+    a, b = (pa.array([pair[side] for pair in ends], pa.binary()) for side in (0, 1))
+    return pa.table([held["tree"].take(pa.array(i)), a, b], ["tree", "a", "b"])
+
+
+def candidates(rows: DataFrame, threshold: float) -> DataFrame:
+    """``tree, a, b``: digests of ``rows`` (``tree, path, marks, digest``) with alike marks, a partner for each that has one."""
+    compare = lambda held, cell, marks: pair_table(held, *partners(cell, marks, threshold))
+    return compare_cells(in_cells(rows), compare, "tree int, a binary, b binary", TASK_ROWS)
+
+
+def missing_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: similar sets in different groups, enough of them to connect all groups with such a pair.
+
+    ``rows`` has ``tree, path, digest, marks, group`` and ``sets`` has ``digest, shingles``. Only sets that may be similar
+    to one of another group are brought to the cells."""
+    groups = lambda held: np.unique(np.frombuffer(b"".join(held["group"].to_pylist()), "V16"), return_inverse=True)[1]
+    in_doubt = lambda held, cell, marks: held.filter(pa.array(doubtful(cell, marks, groups(held), percent / 100)))
+    placed = in_cells(rows)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in placed.schema)
+    left = stored(compare_cells(placed, in_doubt, schema, TASK_ROWS), "doubtful")
+
+    def link(held: pa.Table, cell: np.ndarray, marks: np.ndarray) -> pa.Table:
+        shingles = [s.values.to_numpy() for s in held["shingles"]]
+        return pair_table(held, *linking_pairs(cell, marks, groups(held), shingles, percent))
+
+    full = left.join(sets.select("digest", "shingles"), "digest")
+    return compare_cells(full, link, "tree int, a binary, b binary", TASK_SETS).select("a", "b").distinct()
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -207,7 +248,7 @@ def similar_sets(docs: DataFrame, distinct: DataFrame, shingle: int, percent: in
     """``node, component`` over the digests of ``distinct`` (``digest, minima, first``) that are similar to another
     one; ``first`` is the id in ``docs`` of a text with this digest."""
     rows = stored(tree_rows(distinct), "trees")
-    near = stored(candidates(rows.withColumn("group", F.col("digest")), percent / 100, True), "candidates")
+    near = stored(candidates(rows, percent / 100), "candidates")
     involved = stored(near.select(F.col("a").alias("digest")).union(near.select("b")).distinct(), "involved")
     wanted = distinct.join(involved, "digest", "left_semi").select(F.col("first").alias("doc_id")).distinct()
     full = lambda found: (found.view(np.int64), bucket_marks(found).tobytes())
@@ -216,22 +257,11 @@ def similar_sets(docs: DataFrame, distinct: DataFrame, shingle: int, percent: in
     # three orders connect large groups by chains; one more pair each is for those that only other orders bring together
     chains = near.where("tree < 3").select("a", "b")
     others = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").union(near.groupBy("a").agg(F.min("b").alias("b")))
-    tried = stored(chains.union(others).distinct(), "tried")
-    groups = stored(connected_components(confirmed(tried, sets, percent)), "groups")
-    rows = stored(rows.drop("marks").join(sets.select("digest", "marks"), "digest"), "involved-trees")
-    while True:
-        group = groups.select(F.col("node").alias("digest"), F.col("component").alias("group"))
-        apart = stored(rows.join(group, "digest", "left").withColumn("group", F.coalesce("group", "digest")), "apart")
-        near = candidates(apart, percent / 100, False).select("a", "b").distinct()
-        rest = stored(near.join(tried, ["a", "b"], "left_anti"), "rest")
-        links = stored(confirmed(rest, sets, percent), "links")
-        groups = stored(merged_groups(groups, links), "groups")
-        ends = lambda df: df.select(F.col("a").alias("end")).union(df.select("b"))
-        tries = ends(rest).groupBy("end").agg(F.count(F.lit(1)).alias("tries")).where(F.col("tries") >= PARTNERS)
-        found = ends(links).groupBy("end").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= PARTNERS)
-        if found.join(tries, "end").where("found = tries").isEmpty():
-            return groups
-        tried = stored(tried.union(rest), "tried")
+    groups = stored(connected_components(confirmed(chains.union(others).distinct(), sets, percent)), "groups")
+    group = groups.select(F.col("node").alias("digest"), F.col("component").alias("group"))
+    rows = rows.drop("marks").join(sets.select("digest", "marks"), "digest").join(group, "digest", "left")
+    rows = stored(rows.withColumn("group", F.coalesce("group", "digest")), "involved-trees")
+    return merged_groups(groups, stored(missing_links(rows, sets, percent), "links"))
 
 
 def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:

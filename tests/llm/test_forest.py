@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from conftest import data_dir
 
@@ -70,3 +71,11 @@ def test_large_families_over_many_tasks(spark, monkeypatch):
     found, expected = found_in(spark.createDataFrame(list(texts.items()), "doc_id long, text string")), all_pairs(texts)
     assert sum(found[i] != expected[i] for i in texts) <= 3
     assert {found[i][1] for i in range(300)} == {0} and found[6003] == (1, 6002) and found[6000] == (0, 6000)
+
+
+def test_partner_far_away_in_its_region():
+    marks = np.random.default_rng(3).integers(1, 256, (400, 80)).astype(np.uint8)
+    marks[399] = marks[0]
+    cell = np.zeros(400, int)
+    assert [x.tolist() for x in forest.partners(cell, marks, 0.85)] == [[0], [399]]
+    assert np.flatnonzero(forest.doubtful(cell, marks, np.arange(400), 0.85)).tolist() == [0, 399]
