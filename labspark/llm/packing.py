@@ -158,10 +158,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, blocks: int = 256) -> DataFram
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Tokenize ``docs`` and pack them: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """Tokenize ``docs`` and pack them: ``doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset``.
 
-    Ids themselves are not kept (see :func:`token_pieces`); their CRC-32 tells whether a
-    reader that tokenizes again has the same ones."""
+    The rows of a sequence lie together in order of offset, so their ``ids`` (little-endian unsigned 32-bit numbers),
+    one after the other, are the training sequence. ``ids_crc32`` is their checksum."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = token_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity)
-    return pack(stored(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), "pieces"), capacity)
+    packed = pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces"), capacity)
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")

@@ -58,7 +58,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of 2,048 tokens."""
-    return packing.pack_documents(table(spark, data_dir, "documents"))
+    return packing.pack_documents(table(spark, data_dir, "documents")).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,15 @@ def test_packed_pieces_hold_the_tokenizer_s_ids(spark):
     assert (rows["offset"] == rows.groupby("sequence_id")["length"].cumsum() - rows["length"]).all()
 
 
+def test_packed_sequences_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(i, "word " * (i * 40)) for i in range(100)], "doc_id long, text string")
+    rows = pack_documents(docs).collect()
+    places = [(r["sequence_id"], r["offset"]) for r in rows]
+    assert all(b[0] != a[0] or b[1] > a[1] for a, b in zip(places, places[1:]))
+    assert len({s for s, _ in places}) == sum(a[0] != b[0] for a, b in zip(places, places[1:])) + 1
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
+
+
 def test_pieces_equal_the_library_s(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
