@@ -63,31 +63,49 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _crowd(placed: DataFrame) -> float:
+    """How many points share a cube with a point, on average."""
+    sizes = placed.groupBy(*CELL).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return sizes.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 0.0
+
+
 def nearest_points(points: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     """``id, rank, oid, km``: the ``k`` nearest ``targets`` of each of ``points`` (:func:`positions`), ties to the
     smaller id. A target with the point's own id is no result; if there are fewer than ``k``, all are returned.
 
     A point looks in the cubes around its own and is settled once its k-th find is nearer than what could lie
-    outside; the few that are not look again in cubes twice as large."""
-    points, targets = _written(points, "points"), _written(targets, "targets")
+    outside; those that are not look again in cubes twice as large. Cubes are small enough at first that the targets in
+    crowded places are spread over many, and a point meets the targets around its cube as one list, so no
+    table of pairs is sorted or shuffled."""
+    place, nearest = Window.partitionBy("x", "y", "z").orderBy("id"), Window.partitionBy("id").orderBy("gap", "oid")
+    points = _written(points.select("id", "x", "y", "z").distinct(), "points")
+    # of the targets at one place, only those with the smallest ids can be results
+    first = targets.withColumn("_n", F.row_number().over(place)).where(F.col("_n") <= k + 1).drop("_n")
+    targets = _written(first, "targets")
     side = min(2.0, 3 * math.sqrt((k + 1) / max(targets.count(), 1)))
-    found, nearest = [], Window.partitionBy("id").orderBy("gap", "oid")
+    while _crowd(in_cells(targets, side)) > 8 * (k + 1):
+        side /= 2
+    found = []
     while True:
-        near = to_cells_around(in_cells(points, side), 1).join(others(in_cells(targets, side)), CELL).where("id != oid")
-        near = near.select("id", "oid", squared_gap().alias("gap")).withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-        near = _written(near, "near")
-        if side >= 2:
-            found.append(near)
-            break
-        settled = near.where((F.col("rank") == k) & (F.col("gap") <= side * side)).select("id")
-        found.append(near.join(settled, "id", "left_semi"))
-        points = _written(points.join(settled, "id", "left_anti"), "points")
-        if points.isEmpty():
+        placed = in_cells(points, side)
+        around = to_cells_around(in_cells(targets, side), 1).join(placed.select(*CELL).distinct(), CELL, "left_semi")
+        around = others(around).groupBy(*CELL).agg(F.collect_list(F.struct("oid", "ox", "oy", "oz")).alias("near"))
+        gap = lambda t: sum((F.col(c) - t["o" + c]) * (F.col(c) - t["o" + c]) for c in "xyz")
+        finds = F.transform(F.filter("near", lambda t: t["oid"] != F.col("id")), lambda t: F.struct(gap(t).alias("gap"), t["oid"].alias("oid")))
+        best = F.array_min(finds) if k == 1 else F.slice(F.array_sort(finds), 1, k)
+        best = F.filter(F.array(best), lambda t: t.isNotNull()) if k == 1 else best
+        near = placed.join(around, CELL, "left").select("id", "x", "y", "z", best.alias("best"))
+        settled = (F.size("best") == k) & (F.try_element_at("best", F.lit(k))["gap"] <= side * side)
+        near = _written(near.withColumn("settled", F.coalesce(settled, F.lit(False)) | F.lit(side >= 2)), "near")
+        found.append(near.where("settled").select("id", F.explode("best").alias("t")).select("id", "t.gap", "t.oid"))
+        points = near.where("NOT settled").select("id", "x", "y", "z")
+        if side >= 2 or points.isEmpty():
             break
         side = min(2.0, 2 * side)
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
+    out = out.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return out.select("id", "rank", "oid", kilometres(F.col("gap")).alias("km"))
 
 
