@@ -31,11 +31,14 @@ def missing_keys(incoming: DataFrame, existing: DataFrame, key: str | Sequence[s
 def first_arrivals(uploads: DataFrame, batch: str = "drop_id", prefer: Sequence[str] = ("source_path", "upload_id")) -> DataFrame:
     """Per object key, the upload that an add-if-absent run per ``batch`` (in
     ascending order) would store: the earliest batch holding the key, and in it the
-    greatest ``prefer`` tuple. Equal to running the batches one after another."""
-    ranked = uploads.withColumn("_first", -F.col(batch))
-    cols = [c for c in uploads.columns if c not in ("object_key", batch, *prefer)]
+    greatest ``prefer`` tuple. Equal to running the batches one after another.
+
+    Uploads from :func:`placed` are chosen by key and place alone, so their contents are not shuffled."""
+    stored = PLACE in uploads.columns
+    ranked = (uploads.select("object_key", batch, *prefer, PLACE) if stored else uploads).withColumn("_first", -F.col(batch))
+    cols = [c for c in ranked.columns if c not in ("object_key", batch, "_first", *prefer)]
     out = latest_by_key(ranked, ["object_key"], ["_first", *prefer], cols=[batch, *cols])
-    return out.drop("_first")
+    return pick_rows(uploads, out) if stored else out.drop("_first")
 
 
 def ingest_new(spark: SparkSession, uploads: DataFrame, table_uri: str, batch: str = "drop_id") -> DataFrame:
