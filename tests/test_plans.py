@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
+from labspark.operators import latest, store
 from labspark.operators.latest import latest_by_key, latest_stored_rows
 from labspark.plans import corpus, indicators, regions, reports, series, text
 
@@ -151,6 +152,11 @@ def test_every_site_is_looked_up(spark):
             assert b.min_lon <= s["longitude"] <= b.max_lon and b.min_lat <= s["latitude"] <= b.max_lat
 
 
+def test_contents_of_first_arrivals_are_not_shuffled(spark):
+    files = latest.placed(spark.read.parquet(f"{data_dir('sf0.01')}/article_files.parquet"))
+    assert "hashpartitioning" not in _plan(store.first_arrivals(store.with_object_key(files)))
+
+
 @pytest.mark.parametrize("job", [text.article_tokens, corpus.article_text_lines])
 def test_texts_and_contents_are_not_shuffled(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))
