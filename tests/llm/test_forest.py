@@ -79,3 +79,18 @@ def test_partner_far_away_in_its_region():
     cell = np.zeros(400, int)
     assert [x.tolist() for x in forest.partners(cell, marks, 0.85)] == [[0], [399]]
     assert np.flatnonzero(forest.doubtful(cell, marks, np.arange(400), 0.85)).tolist() == [0, 399]
+
+
+def test_partner_in_a_crowd_of_almost_similar_texts(spark, monkeypatch):
+    """Made-up texts: 200 with a similarity of 0.84 to all others and of exactly 0.85 to one."""
+    monkeypatch.setattr(forest, "BLOCK", 60)
+    base = [f"w{i}" for i in range(150)]
+    texts = {}
+    for i in range(100):
+        own = [f"own{i}x{j}" if j in (10, 20, 30, 40, 41) else w for j, w in enumerate(base)]
+        texts[i] = " ".join(own)
+        texts[1000 + i] = " ".join(f"twin{i}x{j}" if j in (70, 80, 90, 100) else w for j, w in enumerate(own))
+    expected = all_pairs({i: t for i, t in texts.items() if i % 1000 < 5})
+    assert expected[1003] == (148, 3) and expected[4] == (148, 4)
+    found = found_in(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert sum(found[i] != (148, i % 1000) for i in texts) == 0
