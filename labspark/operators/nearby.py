@@ -83,7 +83,7 @@ def nearest_points(points: DataFrame, targets: DataFrame, k: int) -> DataFrame:
     first = targets.withColumn("_n", F.row_number().over(place)).where(F.col("_n") <= k + 1).drop("_n")
     targets = _written(first, "targets")
     side = min(2.0, 3 * math.sqrt((k + 1) / max(targets.count(), 1)))
-    while _crowd(in_cells(targets, side)) > 8 * (k + 1):
+    while side > 1e-6 and _crowd(in_cells(targets, side)) > 8 * (k + 1):
         side /= 2
     found = []
     while True:
