@@ -126,35 +126,42 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 def pack(pieces: DataFrame, capacity: int = 2048, blocks: int = 256) -> DataFrame:
     """``pieces`` (``doc_id, piece, length`` and any other columns) with ``sequence_id`` and ``offset``.
 
-    Pieces in one sequence lie side by side from offset 0. Pieces are numbered within
+    Pieces in one sequence lie side by side from offset 0, and their rows together in that order. A piece
+    that fills a sequence is one already and stays where it was read. Shorter ones are numbered within
     (length, hash block) and the blocks' sizes are summed up, so a length that many documents
     share is no single task's work. An empty table gives an empty result."""
     block = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)).cast("int")
-    pieces = pieces.withColumn("_block", block)
-    sizes = stored(pieces.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n")), "lengths")
+    short = pieces.where(F.col("length") < capacity).withColumn("_block", block)
+    sizes = stored(short.groupBy("length", "_block").agg(F.count(F.lit(1)).alias("_n")), "lengths")
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    slots = plan_best_fit(counts, capacity)
+    made = max((first + -(-(end - rank) // each) for _, rank, end, first, each, _ in slots), default=0)
     plan = pieces.sparkSession.createDataFrame(
-        plan_best_fit(counts, capacity) or [(0, 0, 0, 0, 1, 0)],
+        slots or [(0, 0, 0, 0, 1, 0)],
         "_length long, _first long, _end long, _sequence long, _each long, _offset long",
     )
     before = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     within = Window.partitionBy("length", "_block").orderBy("doc_id", "piece")
     ranked = (
-        pieces.withColumn("_row", F.row_number().over(within) - 1)
+        short.withColumn("_row", F.row_number().over(within) - 1)
         .join(starts, ["length", "_block"])
         .withColumn("_rank", F.col("_start") + F.col("_row"))
     )
     slot = F.col("_rank") - F.col("_first")
-    return (
+    placed = (
         ranked.join(
             F.broadcast(plan),
             (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end")),
         )
         .withColumn("sequence_id", F.col("_sequence") + F.floor(slot / F.col("_each")))
         .withColumn("offset", F.col("_offset") + slot % F.col("_each") * F.col("length"))
-        .select(*[c for c in pieces.columns if c != "_block"], "sequence_id", "offset")
+        .select(*pieces.columns, "sequence_id", "offset")
     )
+    full = pieces.where(F.col("length") == capacity).select(
+        *pieces.columns, (F.monotonically_increasing_id() + made).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
+    )
+    return full.union(placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048) -> DataFrame:
@@ -164,5 +171,4 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     one after the other, are the training sequence. ``ids_crc32`` is their checksum."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = token_pieces(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity)
-    packed = pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces"), capacity)
-    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces"), capacity)

@@ -21,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from labspark.llm.common import ROW, texts, with_row_keys
+from labspark.llm.common import texts
 from labspark.llm.learning import fit_in_one_task, labelled_sample, logistic, logistic_fit
 
 MAX_TRAINING_ROWS = 4000
@@ -241,15 +242,14 @@ def score_toxicity(docs: DataFrame, model: bytes, threshold: float = 0.5) -> Dat
 
     kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("probability", pa.float64())]))
     docs = texts(docs)
-    return docs.mapInArrow(
-        run,
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double, "
-        "spans array<struct<start:bigint,length:bigint,probability:double>>",
-    )
+    found = T.StructType.fromDDL("score double, spans array<struct<start:bigint,length:bigint,probability:double>>")
+    return docs.mapInArrow(run, T.StructType([docs.schema["doc_id"], *found.fields]))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose text scores ``threshold`` or more."""
-    rows = with_row_keys(docs)
-    scores = score_toxicity(rows.select(F.col(ROW).alias("doc_id"), "text"), train_toxicity(docs, labels))
-    return rows.join(scores.where(F.col("score") >= threshold).select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    """``docs`` without the rows whose text scores ``threshold`` or more.
+
+    Each row goes along with its own score, so none is written or shuffled for the choice."""
+    rows = docs.select(F.struct("*").alias("doc_id"), "text")
+    scores = score_toxicity(rows, train_toxicity(docs, labels))
+    return scores.where(F.col("score") < threshold).select("doc_id.*")

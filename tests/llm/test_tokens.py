@@ -73,6 +73,16 @@ def test_packed_sequences_hold_their_tokens(spark):
     assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in rows)
 
 
+def test_full_sequences_are_not_shuffled(spark):
+    """Made-up texts of several sequences each: only what is left of them is brought together with others."""
+    docs = spark.createDataFrame([(i, "word " * (3000 + i)) for i in range(9)], "doc_id long, text string")
+    packed = pack_documents(docs)
+    full = packed.where("length = 2048")
+    assert "Exchange" not in full._jdf.queryExecution().executedPlan().toString()
+    assert full.count() == full.select("sequence_id").distinct().count() == 9
+    assert packed.where("length < 2048").join(full, "sequence_id").count() == 0
+
+
 def test_pieces_equal_the_library_s(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
