@@ -158,6 +158,13 @@ def test_document_vectors_are_means_over_all_tokens(spark):
         assert r["n_known"] == len(known) and np.allclose(r["vector"], want)
 
 
+def test_document_vectors_shuffle_only_tokens(spark):
+    docs = spark.createDataFrame([("a", ["virus", "mask"])], "id string, tokens array<string>")
+    vectors = spark.createDataFrame([("virus", [1.0, 2.0])], "word string, vector array<double>")
+    plan = embed_documents(docs, "id", "tokens", vectors)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "BroadcastHashJoin" in plan
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_author_collaboration_rank_solves_its_equation(spark, scale):
     papers: dict[str, set] = {}
