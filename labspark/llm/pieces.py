@@ -209,7 +209,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                text = pa.array([library.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in part["ids"]], pa.string())
+                text = pa.array([library.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in part["ids"]], pa.string())
                 yield pa.record_batch([part[c] if c != "ids" else text for c in names], names=[c if c != "ids" else "text" for c in names])
 
     names = encoded.columns
