@@ -62,3 +62,11 @@ def test_blocks_and_copies(spark):
     assert whole == split and len(whole) == 120
     assert [(r["related"], r["similarity"]) for r in whole[:2]] == [(1, 1.0), (2, 1.0)] and whole[2]["related"] == 3
     assert related_documents(weights.limit(0), "doc").collect() == []
+
+
+def test_documents_that_share_only_light_words(spark):
+    """Made-up weights: the only common word is lighter than twelve others of each document."""
+    rows = [(d, f"own{d}-{i}", 5.0) for d in range(3) for i in range(12)] + [(0, "common", 1.0), (1, "common", 2.0)]
+    found = related_documents(spark.createDataFrame(rows, "doc long, term string, weight double"), "doc").collect()
+    assert sorted((r["doc"], r["rank"], r["related"]) for r in found) == [(0, 1, 1), (1, 1, 0)]
+    assert all(math.isclose(r["similarity"], 2 / math.sqrt(301 * 304), abs_tol=1e-9) for r in found)
