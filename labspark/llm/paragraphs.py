@@ -52,7 +52,7 @@ def stretch_keys(hashes: np.ndarray, first: np.ndarray, words: int) -> np.ndarra
     """One key for each stretch of ``words`` words from ``first`` on, given a text's shingle hashes in order."""
     parts = np.append(np.arange(0, words - SHINGLE, SHINGLE), words - SHINGLE)
     factors = np.random.default_rng(11).integers(1, 2**63, len(parts), np.uint64) * np.uint64(2) + np.uint64(1)
-    return (hashes[first[:, None] + parts] * factors).sum(1, np.uint64)
+    return hashes[first[:, None] + parts] @ factors
 
 
 def word_runs(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +130,7 @@ def paragraph_signatures(docs: DataFrame, min_words: int, threshold: float, rows
                 first = np.searchsorted(begins, lines)
                 for i in np.flatnonzero(np.diff(first) >= min_words):
                     a, b = first[i], first[i + 1]
-                    keys = band_keys(np.unique(hashes[a : b - SHINGLE + 1]), draws, rows).view(np.int64)
+                    keys = band_keys(hashes[a : b - SHINGLE + 1], draws, rows).view(np.int64)
                     digest = xxhash.xxh3_128_digest(" ".join(words[a:b]))
                     out.append((doc_id, i, lines[i], lines[i + 1] - 1 - lines[i], a, b - a, digest, keys, *[None] * 5))
                 at, runs = word_runs(hashes, min_words)
@@ -155,7 +155,8 @@ def paragraph_signatures(docs: DataFrame, min_words: int, threshold: float, rows
 
 def similar_paragraphs(docs: DataFrame, distinct: DataFrame, threshold: float, block: int = 2048) -> DataFrame:
     """``node, component`` over the digests of ``distinct`` (``digest, first, bands``) that are
-    similar to another one. ``first`` says where a digest's text stands in ``docs``."""
+    similar to another one. ``first`` says where a digest's text stands in ``docs``. Any key can stand for the
+    digests; numbers are grouped and joined fastest."""
     banded = distinct.select("digest", F.posexplode("bands").alias("band", "key"))
     shared = banded.groupBy("band", "key").agg(F.min("digest").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = banded.join(shared, ["band", "key"]).select(F.col("digest").alias("a"), "b")
@@ -193,7 +194,8 @@ def similar_paragraphs(docs: DataFrame, distinct: DataFrame, threshold: float, b
             found.append(pd.DataFrame({"a": names[x + a], "b": names[x + b]}))
         return pd.concat(found)
 
-    links = tasks.join(lines, "digest").groupBy("task").applyInPandas(compare, "a binary, b binary")
+    kind = distinct.schema["digest"].dataType.simpleString()
+    links = tasks.join(lines, "digest").groupBy("task").applyInPandas(compare, f"a {kind}, b {kind}")
     return connected_components(links)
 
 
@@ -348,11 +350,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, threshold: float = 0
     found = stored(paragraph_signatures(docs, min_words, threshold), "paragraphs")
     at = F.struct("doc_id", "paragraph", "start", "length")
     distinct = stored(
-        found.where("digest IS NOT NULL").groupBy("digest").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("bands").alias("bands")), "distinct"
+        found.where("digest IS NOT NULL").groupBy("digest").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"), F.any_value("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id()), "distinct"
     )
     groups = distinct.drop("bands").join(
-        similar_paragraphs(docs, distinct, threshold).withColumnRenamed("node", "digest"), "digest", "left"
-    ).withColumn("component", F.coalesce("component", "digest"))
+        similar_paragraphs(docs, distinct.select(F.col("node").alias("digest"), "first", "bands"), threshold), "node", "left"
+    ).withColumn("component", F.coalesce("component", "node"))
     groups = stored(groups, "groups")
     kept = groups.groupBy("component").agg(F.min("first").alias("keep"), F.sum("n").alias("group_size")).where("group_size > 1")
     removal = groups.join(kept, "component").select("digest", "keep", "group_size")
